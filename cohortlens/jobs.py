@@ -347,3 +347,33 @@ def coding_quality_report(spark, tables_dir):
 def cohort_profile_run(spark, tables_dir):
     """Runs every analysis into a folder fixed per input folder, resuming a stopped run."""
     return reports.cohort_profile_run(_t(spark, tables_dir), _outputs(spark, "cohort_profile", stable_for=tables_dir), CFG)
+
+
+# --- streams ----------------------------------------------------------------
+
+
+def _stream_folder(spark, name: str) -> str:
+    return run_folder(spark, os.path.join("streams", name, uuid.uuid4().hex))
+
+
+def death_coverage_stream(spark, tables_dir):
+    """Streams the registrations file of ``tables_dir`` to completion; returns the final yearly table."""
+    from cohortlens.streaming.coverage import run_death_coverage_stream
+
+    t = _t(spark, tables_dir)
+    work = _stream_folder(spark, "death_coverage")
+    q = run_death_coverage_stream(
+        spark, tables_dir, t.postcodes(), t.census(), work, CFG, glob="death_registrations.parquet"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(work, "result"))
+
+
+def coding_missingness_stream(spark, tables_dir):
+    """Streams the episodes file of ``tables_dir`` to completion; returns the final 22-row table."""
+    from cohortlens.streaming.coverage import run_coding_missingness_stream
+
+    work = _stream_folder(spark, "coding_missingness")
+    q = run_coding_missingness_stream(spark, tables_dir, work, CFG, glob="hospital_episodes.parquet")
+    q.awaitTermination()
+    return spark.read.parquet(os.path.join(work, "result"))
