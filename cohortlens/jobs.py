@@ -142,15 +142,19 @@ def hospital_contacts(spark, tables_dir):
 
 
 def patient_year_age(spark, tables_dir):
-    return hospital.patient_year_age(hospital_contacts(spark, tables_dir), CFG)
+    return hospital.patient_year_age_from_episodes(_t(spark, tables_dir).episodes(), CFG)
+
+
+def _studied_episodes(spark, tables_dir):
+    return _t(spark, tables_dir).episodes().where(hospital.in_table_family(CFG))
 
 
 def patients_by_type(spark, tables_dir):
-    return hospital.patients_by_type(patient_year_age(spark, tables_dir))
+    return hospital.patients_by_type(_studied_episodes(spark, tables_dir))
 
 
 def patients_by_year_type(spark, tables_dir):
-    return hospital.patients_by_year_type(patient_year_age(spark, tables_dir))
+    return hospital.patients_by_year_type(_studied_episodes(spark, tables_dir))
 
 
 def patients_by_type_approx(spark, tables_dir):
@@ -165,22 +169,23 @@ def hospital_cohort_link(spark, tables_dir):
     return hospital.hospital_cohort_link(patient_year_age(spark, tables_dir), _t(spark, tables_dir).census(), CFG)
 
 
-def _patient_flags(spark, tables_dir):
-    return hospital.hospital_cohort_link(
-        patient_year_age(spark, tables_dir), _t(spark, tables_dir).census(), CFG, distinct_cohort=True
-    )
+def _coverage_by(spark, tables_dir, keys):
+    t = _t(spark, tables_dir)
+    flagged = hospital.flag_patients(hospital.identified_patients(t.episodes(), keys, CFG), t.census(), CFG)
+    return hospital.coverage_of_patients(flagged, keys)
 
 
 def hospital_coverage(spark, tables_dir):
-    return hospital.hospital_coverage(_patient_flags(spark, tables_dir))
+    return _coverage_by(spark, tables_dir, ["type"])
 
 
-def hospital_coverage_by_age(spark, tables_dir):
-    return hospital.hospital_coverage_by_age(_patient_flags(spark, tables_dir), CFG)
+def hospital_coverage_by_year(spark, tables_dir):
+    return _coverage_by(spark, tables_dir, ["year", "type"])
 
 
-def hospital_coverage_by_year(spark, tables_dir):
-    return hospital.hospital_coverage_by_year(_patient_flags(spark, tables_dir))
+def hospital_coverage_by_age(spark, tables_dir):
+    link = hospital.hospital_cohort_link(patient_year_age(spark, tables_dir), _t(spark, tables_dir).census(), CFG, distinct_cohort=True)
+    return hospital.hospital_coverage_by_age(link, CFG)
 
 
 def episode_duplicate_rate(spark, tables_dir):

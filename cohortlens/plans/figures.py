@@ -52,3 +52,40 @@ def population_figures(by_year: DataFrame, by_band: DataFrame, by_band_sex: Data
 
 def figure_series(death_parts: DataFrame, population_parts: DataFrame) -> DataFrame:
     return death_parts.unionByName(population_parts)
+
+
+# Reference SQL (DuckDB over the raw tables), built from the death and
+# population statements.
+
+def _figure_series_sql() -> str:
+    from cohortlens.plans.deaths import CELLS_CTE
+    from cohortlens.plans.population import MIDYEAR_CTE, _PCT
+
+    death = """
+sexband AS (SELECT sex_label, age_grp, coalesce(sum(deaths_in_census), 0) / sum(deaths) AS c FROM banded WHERE sex < 3 GROUP BY sex_label, age_grp),
+months AS (SELECT dodyr, dodmt, CASE WHEN dodmt BETWEEN 1 AND 12 THEN make_date(dodyr, dodmt, 1) END AS dodym,
+                  coalesce(sum(deaths_in_census), 0) / sum(deaths) AS c FROM cells GROUP BY dodyr, dodmt),
+years AS (SELECT dodyr, coalesce(sum(deaths_in_census), 0) / sum(deaths) AS c FROM cells GROUP BY dodyr)"""
+    pop = f"""
+pyear AS (SELECT year, {_PCT} AS c FROM eng GROUP BY year),
+pband AS (SELECT year, age_grp, {_PCT} AS c FROM eng GROUP BY year, age_grp UNION ALL SELECT year, 'All', c FROM pyear),
+pbandsex AS (
+  SELECT year, age_grp, CASE WHEN sex = 1 THEN 'Male' WHEN sex IS NOT NULL THEN 'Female' END AS sex_label, {_PCT} AS c
+  FROM eng GROUP BY year, age_grp, sex
+  UNION ALL
+  SELECT year, 'All', CASE WHEN sex = 1 THEN 'Male' WHEN sex IS NOT NULL THEN 'Female' END, {_PCT} FROM eng GROUP BY year, sex
+),
+points AS (
+  SELECT 1 AS figure, age_grp AS x, sex_label AS series, c * 100 AS pct FROM sexband
+  UNION ALL SELECT 2, strftime(dodym, '%Y-%m-%d'), 'All', c * 100 FROM months WHERE NOT coalesce(dodyr = 2011 AND dodmt = 3, false)
+  UNION ALL SELECT 3, CAST(dodyr AS VARCHAR), 'All', c * 100 FROM years
+  UNION ALL SELECT 4, CAST(year AS VARCHAR), 'All', c FROM pyear
+  UNION ALL SELECT 5, CAST(year AS VARCHAR), age_grp, c FROM pband WHERE age_grp IS NOT NULL AND age_grp <> '0-9'
+  UNION ALL SELECT 6, age_grp, 'All', c FROM pband WHERE year = 2011
+  UNION ALL SELECT 7, age_grp, sex_label, c FROM pbandsex WHERE year = 2011
+)"""
+    return f"""WITH {CELLS_CTE}, {death}, {MIDYEAR_CTE.strip()}, {pop}
+SELECT CAST(figure AS INTEGER) AS figure, x, series, CAST(pct AS DOUBLE) AS pct, round_even(pct, 1) AS label FROM points"""
+
+
+FIGURE_SERIES_SQL = _figure_series_sql()

@@ -51,16 +51,38 @@ def patient_year_age(contacts: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
     )
 
 
-def patients_by_type(pya: DataFrame) -> DataFrame:
-    """Distinct identified patient numbers per type over all years."""
-    ident = pya.where(F.col("newnhsno_hes").isNotNull())
+def patient_year_age_from_episodes(episodes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """:func:`patient_year_age` computed from the raw episodes in one aggregation.
+
+    A repeated contact cannot change a minimum, so de-duplicating contacts
+    first is unnecessary; skipping it saves a full shuffle of the episodes.
+    """
+    return patient_year_age(hospital_contacts_undeduplicated(episodes, cfg), cfg)
+
+
+def hospital_contacts_undeduplicated(episodes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    anchor = anchor_date("year", cfg.age_anchor_month, cfg.age_anchor_day, year_offset=1)
+    return episodes.where(in_table_family(cfg)).select(
+        *CONTACT_KEYS, days_between(anchor, parse_iso_date_prefix("dob_hes")).alias("age")
+    )
+
+
+def identified_patients(episodes: DataFrame, keys: list[str], cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Distinct non-NULL patient numbers per ``keys`` over the studied hospital tables."""
+    nhs = F.col("newnhsno_hes")
+    return episodes.where(in_table_family(cfg) & nhs.isNotNull()).select("newnhsno_hes", *keys).distinct()
+
+
+def patients_by_type(rows: DataFrame) -> DataFrame:
+    """Distinct identified patient numbers per type, from patient-year rows or raw studied episodes."""
+    ident = rows.where(F.col("newnhsno_hes").isNotNull())
     return ident.groupBy("type").agg(F.count_distinct("newnhsno_hes").alias("n"))
 
 
-def patients_by_year_type(pya: DataFrame) -> DataFrame:
-    """Distinct identified patient numbers per year and type (one ``pya`` row each by construction)."""
-    ident = pya.where(F.col("newnhsno_hes").isNotNull())
-    return ident.groupBy("year", "type").agg(F.count(F.lit(1)).alias("n"))
+def patients_by_year_type(rows: DataFrame) -> DataFrame:
+    """Distinct identified patient numbers per year and type."""
+    ident = rows.where(F.col("newnhsno_hes").isNotNull())
+    return ident.groupBy("year", "type").agg(F.count_distinct("newnhsno_hes").alias("n"))
 
 
 def patients_by_type_approx(episodes: DataFrame, cfg: StudyConfig = DEFAULT, rsd: float = 0.01) -> DataFrame:
@@ -112,6 +134,28 @@ def hospital_cohort_link(pya: DataFrame, census: DataFrame, cfg: StudyConfig = D
     )
 
 
+def flag_patients(patients: DataFrame, census: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Add ``in_census`` (1/0) to distinct patient rows, joining the distinct cohort numbers.
+
+    Both sides are distinct on the number, so the result stays distinct and
+    needs no de-duplication before counting.
+    """
+    cohort = hospital_cohort(census, cfg).where(F.col("cohort_nhsno").isNotNull()).distinct()
+    joined = patients.join(cohort, patients["newnhsno_hes"] == cohort["cohort_nhsno"], "left")
+    return joined.withColumn("in_census", F.when(F.col("cohort_nhsno").isNotNull(), F.lit(1)).otherwise(F.lit(0))).drop(
+        "cohort_nhsno"
+    )
+
+
+def coverage_of_patients(flagged: DataFrame, keys: list[str]) -> DataFrame:
+    """Patients, patients in the cohort and their share per ``keys``, over already-distinct rows."""
+    return (
+        flagged.groupBy(*keys)
+        .agg(F.sum("in_census").cast("long").alias("hosp_in_census"), F.count(F.lit(1)).alias("hosp"))
+        .withColumn("coverage", ratio("hosp_in_census", "hosp"))
+    )
+
+
 def _coverage(link: DataFrame, keys: list[str]) -> DataFrame:
     distinct = link.select("newnhsno_hes", "in_census", *keys).distinct()
     return (

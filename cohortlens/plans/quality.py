@@ -110,3 +110,55 @@ SELECT year, type, CAST(count(*) AS BIGINT) AS n,
        count_if(NOT coalesce(regexp_full_match(substr(dob_hes, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                              AND try_strptime(substr(dob_hes, 1, 10), '%Y-%m-%d') IS NOT NULL, false)) / count(*) AS missing_rate
 FROM hospital_episodes GROUP BY year, type"""
+
+JOIN_AUDIT_SQL = """
+WITH win AS (
+  SELECT replace(pcdr, ' ', '') AS k FROM death_registrations
+  WHERE regexp_full_match(DOD, '[0-9]{8}')
+    AND CAST(try_strptime(DOD, '%Y%m%d') AS DATE) >= DATE '2011-03-27'
+    AND CAST(try_strptime(DOD, '%Y%m%d') AS DATE) < DATE '2021-12-31'
+),
+dir AS (SELECT replace(pcd, ' ', '') AS k FROM postcode_directory),
+geo AS (
+  SELECT r.NHSNO AS nhsno, d.ctry FROM (
+    SELECT NHSNO, replace(pcdr, ' ', '') AS k FROM death_registrations
+    WHERE regexp_full_match(DOD, '[0-9]{8}')
+      AND CAST(try_strptime(DOD, '%Y%m%d') AS DATE) >= DATE '2011-03-27'
+      AND CAST(try_strptime(DOD, '%Y%m%d') AS DATE) < DATE '2021-12-31'
+  ) r
+  LEFT JOIN (SELECT replace(pcd, ' ', '') AS k, ctry FROM postcode_directory) d ON r.k = d.k
+),
+eng AS (SELECT nhsno AS k FROM geo WHERE ctry = 'E92000001'),
+contacts AS (
+  SELECT DISTINCT year, newnhsno_hes AS k, type FROM hospital_episodes
+  WHERE newnhsno_hes IS NOT NULL AND year BETWEEN 2011 AND 2021 AND (type IN ('apc', 'op') OR (type = 'ae' AND year < 2020))
+),
+hcohort AS (
+  SELECT final_nhs_number AS k FROM census_persons
+  WHERE region_code_census IS NOT NULL AND region_code_census <> 'W92000004'
+    AND uresindpuk11_census = 1 AND present_in_census = 1 AND present_in_cenmortlink = 1
+),
+members AS (
+  SELECT census_person_id AS k FROM census_persons
+  WHERE uresindpuk11_census = 1 AND present_in_census = 1 AND present_in_cenmortlink = 1 AND cen_pr_flag = 1
+),
+lk AS (SELECT census_person_id AS k FROM person_linkage)
+SELECT 'postcode' AS join_name,
+       (SELECT CAST(count(*) AS BIGINT) FROM win) AS rows_before,
+       (SELECT CAST(count(*) AS BIGINT) FROM win l LEFT JOIN dir r ON l.k = r.k) AS rows_after,
+       (SELECT CAST(count(*) AS BIGINT) FROM win l WHERE NOT EXISTS (SELECT 1 FROM dir r WHERE r.k = l.k)) AS n_unmatched
+UNION ALL
+SELECT 'death_cohort',
+       (SELECT count(*) FROM eng),
+       (SELECT count(*) FROM eng l LEFT JOIN census_persons c ON l.k = c.nhsno_deaths),
+       (SELECT count(*) FROM eng l WHERE NOT EXISTS (SELECT 1 FROM census_persons c WHERE c.nhsno_deaths = l.k))
+UNION ALL
+SELECT 'hospital_cohort',
+       (SELECT count(*) FROM contacts),
+       (SELECT count(*) FROM contacts l LEFT JOIN hcohort r ON l.k = r.k),
+       (SELECT count(*) FROM contacts l WHERE NOT EXISTS (SELECT 1 FROM hcohort r WHERE r.k = l.k))
+UNION ALL
+SELECT 'linkage',
+       (SELECT count(*) FROM members),
+       (SELECT count(*) FROM members l LEFT JOIN lk r ON l.k = r.k),
+       (SELECT count(*) FROM members l WHERE NOT EXISTS (SELECT 1 FROM lk r WHERE r.k = l.k))"""

@@ -3,7 +3,7 @@
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import coding, cohort, deaths, extracts, hospital, population, quality
+from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population, quality
 from tests.conftest import data_dir, duck
 from tests.util import bag
 
@@ -56,6 +56,8 @@ CASES = {
     "population_coverage_by_band_sex": (jobs.population_coverage_by_band_sex, population.POPULATION_COVERAGE_BY_BAND_SEX_SQL),
     "population_coverage_by_band": (jobs.population_coverage_by_band, population.POPULATION_COVERAGE_BY_BAND_SQL),
     "population_estimates_check": (jobs.population_estimates_check, population.POPULATION_ESTIMATES_CHECK_SQL),
+    "figure_series": (jobs.figure_series, figures.FIGURE_SERIES_SQL),
+    "join_audit": (jobs.join_audit, quality.JOIN_AUDIT_SQL),
     "death_coverage_report": (jobs.death_coverage_report, deaths.DEATH_COVERAGE_SUMMARY_SQL),
     "hospital_coverage_report": (jobs.hospital_coverage_report, hospital.HOSPITAL_COVERAGE_SQL),
     "sample_flow_report": (jobs.sample_flow_report, cohort.SAMPLE_FLOW_SQL),
