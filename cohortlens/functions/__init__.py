@@ -7,6 +7,7 @@ from cohortlens.functions.columns import (
     capped,
     country_from_region,
     days_between,
+    in_window,
     is_missing_code,
     month_start,
     nullable_flag,
@@ -28,6 +29,7 @@ __all__ = [
     "capped",
     "country_from_region",
     "days_between",
+    "in_window",
     "is_missing_code",
     "month_start",
     "nullable_flag",

@@ -48,6 +48,12 @@ def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
     return F.when(m.between(1, 12), F.make_date(_c(year), m, F.lit(1)))
 
 
+def in_window(c: ColumnOrName, start, end) -> Column:
+    """True for ``start <= c < end`` (the end is excluded); NULL for a NULL value."""
+    x = _c(c)
+    return (x >= F.lit(start)) & (x < F.lit(end))
+
+
 def days_between(end: ColumnOrName, start: ColumnOrName) -> Column:
     """Whole days from ``start`` to ``end``."""
     return F.datediff(_c(end), _c(start))

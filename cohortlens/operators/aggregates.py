@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions import ratio
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,3 +60,49 @@ def repeated_values(df: DataFrame, columns: Sequence[str], min_rows: int = 2) ->
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= min_rows)
     )
+
+
+def flag_rate(
+    df: DataFrame,
+    keys: Sequence[Column | str],
+    hits: Column,
+    total: Column,
+    names: tuple[str, str, str],
+    total_first: bool = False,
+) -> DataFrame:
+    """Per group: a count of hits, a total and their ratio, named ``(hits, total, rate)``.
+
+    ``hits`` and ``total`` are aggregate expressions (e.g. a flag sum and a
+    row count); the rate is NULL when either is NULL or the total is 0.
+    """
+    h, t, r = names
+    cols = [total.alias(t), hits.alias(h)] if total_first else [hits.alias(h), total.alias(t)]
+    return df.groupBy(*keys).agg(*cols).withColumn(r, ratio(h, t))
+
+
+def margins(
+    df: DataFrame,
+    dims: Sequence[str],
+    sets: Sequence[Sequence[str]],
+    aggs: Sequence[Column],
+    label: str = "All",
+    drop_null_groups_of: Sequence[str] = (),
+) -> DataFrame:
+    """Several grains of one table in one ``GROUPING SETS`` aggregation, margins labelled.
+
+    A dimension left out of a set is labelled ``label`` in that set's rows;
+    a NULL value that was grouped on stays NULL, since margins are told
+    apart with ``grouping()``, never by NULL. Dimensions left out of some
+    set must be text. ``drop_null_groups_of`` lists dimensions whose NULL
+    groups are removed wherever they were grouped on.
+    """
+    flags = {d: f"_grouping_{d}" for d in dims}
+    agg = df.groupingSets([list(s) for s in sets], *dims).agg(*aggs, *[F.grouping(d).alias(g) for d, g in flags.items()])
+    for d in drop_null_groups_of:
+        agg = agg.where(~((F.col(flags[d]) == 0) & F.col(d).isNull()))
+    marginal = {d for d in dims if any(d not in s for s in sets)}
+    labelled = [
+        F.when(F.col(flags[d]) == 1, F.lit(label)).otherwise(F.col(d)).alias(d) if d in marginal else F.col(d)
+        for d in dims
+    ]
+    return agg.select(*labelled, *[c for c in agg.columns if c not in dims and c not in flags.values()])

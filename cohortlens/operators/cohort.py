@@ -65,6 +65,11 @@ def population_cohort(census: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFram
     )
 
 
+def alive_on(dod: Column, day: Column) -> Column:
+    """Alive on ``day``: no readable death date, or a death strictly after that day."""
+    return dod.isNull() | (dod > day)
+
+
 def alive_years(dod: Column, cfg: StudyConfig = DEFAULT) -> Column:
     """Array of the snapshot years at whose mid-year a person with death date ``dod`` is alive.
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
-from cohortlens.functions import age_band, month_start, parse_compact_date, ratio, sex_label, strip_spaces
-from cohortlens.operators.aggregates import count_where, lenient_sum
+from cohortlens.functions import age_band, in_window, month_start, parse_compact_date, ratio, sex_label, strip_spaces
+from cohortlens.operators.aggregates import count_where, flag_rate, lenient_sum, margins
 from cohortlens.operators.cohort import in_death_cohort
 from cohortlens.operators.linkage import attach_weights, key_weights
 
@@ -43,7 +43,7 @@ def deaths_in_window(deaths: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame
             "sex",
             strip_spaces("pcdr").alias("pcd"),
         )
-        .where((F.col("dod") >= F.lit(start)) & (F.col("dod") < F.lit(end)))
+        .where(in_window("dod", start, end))
     )
 
 
@@ -64,11 +64,8 @@ def deaths_geocoded(deaths: DataFrame, postcodes: DataFrame, cfg: StudyConfig =
 
 def postcode_linkage_rate(geocoded: DataFrame) -> DataFrame:
     """Per year of death: deaths, deaths whose postcode matched, and the match rate."""
-    return (
-        geocoded.groupBy("dodyr")
-        .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("linked_pcd") == 1).alias("linked"))
-        .withColumn("linkage_rate", ratio("linked", "n"))
-    )
+    linked = count_where(F.col("linked_pcd") == 1)
+    return flag_rate(geocoded, ["dodyr"], linked, F.count(F.lit(1)), ("linked", "n", "linkage_rate"), total_first=True)
 
 
 def england_deaths_linked(geocoded: DataFrame, census: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
@@ -88,11 +85,8 @@ def england_deaths_linked(geocoded: DataFrame, census: DataFrame, cfg: StudyConf
 
 def _coverage_by(linked: DataFrame, keys: list[str], null_numerator_is_zero: bool = True) -> DataFrame:
     num = lenient_sum("in_census") if null_numerator_is_zero else F.sum("in_census").cast("long")
-    return (
-        linked.groupBy(*keys)
-        .agg(F.sum("pairs").cast("long").alias("deaths"), num.alias("deaths_in_census"))
-        .withColumn("coverage", ratio("deaths_in_census", "deaths"))
-    )
+    total = F.sum("pairs").cast("long")
+    return flag_rate(linked, keys, num, total, ("deaths_in_census", "deaths", "coverage"), total_first=True)
 
 
 def death_coverage_cells(linked: DataFrame) -> DataFrame:
@@ -102,11 +96,8 @@ def death_coverage_cells(linked: DataFrame) -> DataFrame:
 
 
 def _rollup(cells: DataFrame, keys: list) -> DataFrame:
-    return (
-        cells.groupBy(*keys)
-        .agg(F.sum("deaths").cast("long").alias("deaths"), lenient_sum("deaths_in_census").alias("deaths_in_census"))
-        .withColumn("coverage", ratio("deaths_in_census", "deaths"))
-    )
+    total = F.sum("deaths").cast("long")
+    return flag_rate(cells, keys, lenient_sum("deaths_in_census"), total, ("deaths_in_census", "deaths", "coverage"), total_first=True)
 
 
 def death_coverage_overall(cells: DataFrame) -> DataFrame:
@@ -164,22 +155,15 @@ def death_coverage_summary(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> Data
         label.alias("sex_label"), "age_grp", F.col("dodyr").cast("string").alias("year"), "deaths", "deaths_in_census"
     )
     sets = [[], ["sex_label"], ["year"], ["sex_label", "age_grp"]]
-    agg = base.groupingSets(sets, "sex_label", "age_grp", "year").agg(
-        F.sum("deaths").cast("long").alias("deaths"),
-        lenient_sum("deaths_in_census").alias("deaths_in_census"),
-        F.grouping("sex_label").alias("g_sex"),
-        F.grouping("age_grp").alias("g_band"),
-        F.grouping("year").alias("g_year"),
-    )
-    all_ = F.lit(cfg.margin_label)
-    return agg.where(~((F.col("g_sex") == 0) & F.col("sex_label").isNull())).select(
-        F.when(F.col("g_sex") == 1, all_).otherwise(F.col("sex_label")).alias("sex_label"),
-        F.when(F.col("g_band") == 1, all_).otherwise(F.col("age_grp")).alias("age_grp"),
-        F.when(F.col("g_year") == 1, all_).otherwise(F.col("year")).alias("year"),
-        "deaths",
-        "deaths_in_census",
-        ratio("deaths_in_census", "deaths").alias("coverage"),
+    out = margins(
+        base,
+        ["sex_label", "age_grp", "year"],
+        sets,
+        [F.sum("deaths").cast("long").alias("deaths"), lenient_sum("deaths_in_census").alias("deaths_in_census")],
+        cfg.margin_label,
+        drop_null_groups_of=["sex_label"],
     )
+    return out.withColumn("coverage", ratio("deaths_in_census", "deaths"))
 
 
 def death_coverage_by_area(linked: DataFrame, area: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
-from cohortlens.functions import anchor_date, days_between, nullable_flag, parse_iso_date_prefix, ratio, whole_years
+from cohortlens.functions import anchor_date, days_between, nullable_flag, parse_iso_date_prefix, whole_years
+from cohortlens.operators.aggregates import flag_rate
 from cohortlens.operators.cohort import in_hospital_cohort
 
 CONTACT_KEYS = ["newnhsno_hes", "dob_hes", "year", "type"]
@@ -149,20 +150,12 @@ def flag_patients(patients: DataFrame, census: DataFrame, cfg: StudyConfig = DEF
 
 def coverage_of_patients(flagged: DataFrame, keys: list[str]) -> DataFrame:
     """Patients, patients in the cohort and their share per ``keys``, over already-distinct rows."""
-    return (
-        flagged.groupBy(*keys)
-        .agg(F.sum("in_census").cast("long").alias("hosp_in_census"), F.count(F.lit(1)).alias("hosp"))
-        .withColumn("coverage", ratio("hosp_in_census", "hosp"))
-    )
+    hits = F.sum("in_census").cast("long")
+    return flag_rate(flagged, keys, hits, F.count(F.lit(1)), ("hosp_in_census", "hosp", "coverage"))
 
 
 def _coverage(link: DataFrame, keys: list[str]) -> DataFrame:
-    distinct = link.select("newnhsno_hes", "in_census", *keys).distinct()
-    return (
-        distinct.groupBy(*keys)
-        .agg(F.sum("in_census").cast("long").alias("hosp_in_census"), F.count(F.lit(1)).alias("hosp"))
-        .withColumn("coverage", ratio("hosp_in_census", "hosp"))
-    )
+    return coverage_of_patients(link.select("newnhsno_hes", "in_census", *keys).distinct(), keys)
 
 
 def hospital_coverage(link: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.functions import age_band, capped, days_between, percentage, sex_label, whole_years
-from cohortlens.operators.aggregates import strict_sum
+from cohortlens.operators.aggregates import margins, strict_sum
 from cohortlens.operators.cohort import alive_years
 from cohortlens.plans.cohort import LINKED_COHORT_CTE
 
@@ -122,42 +122,23 @@ def population_coverage_by_year(pve: DataFrame) -> DataFrame:
     return _coverage(out)
 
 
+def _band_margins(pve: DataFrame, dims: list[str], sets: list[list[str]], cfg: StudyConfig) -> DataFrame:
+    base = _england(pve).withColumn("age_grp", age_band("age", cfg.band_width, cfg.band_top))
+    sums = [F.sum("census").cast("long").alias("census"), strict_sum("population").alias("population")]
+    return margins(base, dims, sets, sums, cfg.margin_label)
+
+
 def population_coverage_by_band_sex(pve: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """By year, band and sex, plus each year and sex as band ``All``, in one grouping-sets pass."""
-    base = _england(pve).withColumn("age_grp", age_band("age", cfg.band_width, cfg.band_top))
-    agg = base.groupingSets([["year", "age_grp", "sex"], ["year", "sex"]], "year", "age_grp", "sex").agg(
-        F.sum("census").cast("long").alias("census"),
-        strict_sum("population").alias("population"),
-        F.grouping("age_grp").alias("g_band"),
-    )
-    return _coverage(
-        agg.select(
-            "year",
-            F.when(F.col("g_band") == 1, F.lit(cfg.margin_label)).otherwise(F.col("age_grp")).alias("age_grp"),
-            "sex",
-            sex_label("sex").alias("sex_label"),
-            "census",
-            "population",
-        )
+    out = _band_margins(pve, ["year", "age_grp", "sex"], [["year", "age_grp", "sex"], ["year", "sex"]], cfg)
+    return _coverage(out.withColumn("sex_label", sex_label("sex"))).select(
+        "year", "age_grp", "sex", "sex_label", "census", "population", "coverage"
     )
 
 
 def population_coverage_by_band(pve: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """By year and band, plus each year as band ``All``, in one grouping-sets pass."""
-    base = _england(pve).withColumn("age_grp", age_band("age", cfg.band_width, cfg.band_top))
-    agg = base.groupingSets([["year", "age_grp"], ["year"]], "year", "age_grp").agg(
-        F.sum("census").cast("long").alias("census"),
-        strict_sum("population").alias("population"),
-        F.grouping("age_grp").alias("g_band"),
-    )
-    return _coverage(
-        agg.select(
-            "year",
-            F.when(F.col("g_band") == 1, F.lit(cfg.margin_label)).otherwise(F.col("age_grp")).alias("age_grp"),
-            "census",
-            "population",
-        )
-    )
+    return _coverage(_band_margins(pve, ["year", "age_grp"], [["year", "age_grp"], ["year"]], cfg))
 
 
 def population_estimates_check(estimates: DataFrame) -> DataFrame:

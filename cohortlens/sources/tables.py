@@ -125,19 +125,26 @@ def read_table_family(
     locate: Callable[[str, int], str],
     years: Iterable[int],
     types: Iterable[str],
-    columns: list[str],
+    columns: list[str] | Callable[[str, int], dict[str, str]],
     present: Callable[[str, int], bool] = lambda t, y: True,
 ) -> DataFrame:
     """Stack a family of per-type, per-year tables into one tagged DataFrame.
 
     ``locate(type, year)`` gives the path of one Parquet table; ``present``
     says whether that table exists (emergency data, for instance, stops in
-    2019). Each table contributes ``columns`` plus literal ``year`` and
-    ``type`` columns, and the union is a single plan: later filters on
-    ``year`` or ``type`` prune whole tables.
+    2019). ``columns`` is either the list of columns every table has, or,
+    when names drift between eras, a function giving for one table a map
+    from the common output name to that table's own column name. Each table
+    contributes those columns plus literal ``year`` and ``type`` columns,
+    and the union is one plan: later filters on ``year`` or ``type`` prune
+    whole tables before they are read.
     """
+    def pick(t: str, y: int) -> list:
+        names = columns(t, y) if callable(columns) else {c: c for c in columns}
+        return [F.col(src).alias(out) for out, src in names.items()]
+
     parts = [
-        spark.read.parquet(locate(t, y)).select(*columns).withColumns({"year": F.lit(y).cast("int"), "type": F.lit(t)})
+        spark.read.parquet(locate(t, y)).select(*pick(t, y)).withColumns({"year": F.lit(y).cast("int"), "type": F.lit(t)})
         for y in years
         for t in types
         if present(t, y)

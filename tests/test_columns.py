@@ -58,3 +58,15 @@ def test_alive_years(spark):
     )
     got = [r[0] for r in df.select(alive_years(F.col("d"))).collect()]
     assert got == [list(range(2011, 2022)), list(range(2011, 2015)), list(range(2011, 2016)), [], []]
+
+
+def test_alive_years_agree_with_alive_on_each_midyear(spark):
+    from cohortlens.operators.cohort import alive_on
+
+    dates = [None] + [dt.date(2010, 12, 31) + dt.timedelta(days=k * 37) for k in range(0, 130)]
+    df = spark.createDataFrame([(d,) for d in dates], "d date")
+    expected = df.select(
+        "d", F.array(*[F.when(alive_on(F.col("d"), F.make_date(F.lit(y), F.lit(6), F.lit(30))), F.lit(y)) for y in range(2011, 2022)]).alias("a")
+    ).select("d", F.filter("a", lambda x: x.isNotNull()).alias("a"))
+    got = df.select("d", alive_years(F.col("d")).alias("a"))
+    assert sorted(map(tuple, expected.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
