@@ -56,6 +56,8 @@ class StudyConfig:
     band_top: int = 90
     # Death sex codes kept for the by-sex tables (codes below this value).
     sex_code_limit: int = 3
+    # A registration this many days or more after the death counts as late.
+    late_registration_days: int = 183
     # Label used for a margin in stacked summary tables.
     margin_label: str = "All"
 

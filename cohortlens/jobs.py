@@ -134,6 +134,15 @@ def death_duplicate_registrations(spark, tables_dir):
     return quality.death_duplicate_registrations(_t(spark, tables_dir).deaths())
 
 
+def death_registration_delay(spark, tables_dir):
+    return quality.death_registration_delay(_t(spark, tables_dir).deaths(), CFG)
+
+
+def census_deaths_registered(spark, tables_dir):
+    t = _t(spark, tables_dir)
+    return quality.census_deaths_registered(t.census(), t.deaths())
+
+
 # --- hospital -------------------------------------------------------------
 
 
@@ -192,6 +201,10 @@ def episode_duplicate_rate(spark, tables_dir):
     return quality.episode_duplicate_rate(_t(spark, tables_dir).episodes())
 
 
+def episode_admission_outside_year(spark, tables_dir):
+    return quality.episode_admission_outside_year(_t(spark, tables_dir).episodes(), CFG)
+
+
 def hospital_dob_sentinel_rate(spark, tables_dir):
     return quality.hospital_dob_sentinel_rate(_t(spark, tables_dir).episodes(), CFG)
 
@@ -231,6 +244,10 @@ def linkage_by_match_key(spark, tables_dir):
     return cohort.linkage_by_match_key(linked_cohort(spark, tables_dir))
 
 
+def linkage_by_method(spark, tables_dir):
+    return cohort.linkage_by_method(linked_cohort(spark, tables_dir))
+
+
 def cohort_definitions(spark, tables_dir):
     return _cohort_definitions(_t(spark, tables_dir).census(), CFG)
 

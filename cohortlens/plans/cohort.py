@@ -46,6 +46,22 @@ def linkage_by_match_key(cohort: DataFrame) -> DataFrame:
     return eng.groupBy("key_seq").agg(F.count(F.lit(1)).alias("n"))
 
 
+def linkage_by_method(cohort: DataFrame) -> DataFrame:
+    """English linked-cohort rows per matching method (case and outer spaces ignored), with match scores.
+
+    Deterministic matches carry no score, so ``n_scored`` says how many
+    rows the score figures rest on.
+    """
+    eng = cohort.where(F.col("country") == "England")
+    method = F.lower(F.trim(F.col("matching_method")))
+    return eng.groupBy(method.alias("matching_method")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("prob_score").alias("n_scored"),
+        F.avg("prob_score").alias("mean_prob_score"),
+        F.min("prob_score").alias("min_prob_score"),
+    )
+
+
 # Reference SQL (DuckDB over the raw tables).
 
 COUNTRY_SQL = "CASE WHEN region_code_census = 'W92000004' THEN 'Wales' WHEN region_code_census IS NOT NULL THEN 'England' END"
@@ -84,3 +100,8 @@ SELECT census_person_id, {COUNTRY_SQL} AS country,
                  AND region_code_census IS NOT NULL AND region_code_census <> 'W92000004' THEN 1 ELSE 0 END AS in_hospital_cohort,
        CASE WHEN uresindpuk11_census = 1 AND present_in_census = 1 AND present_in_cenmortlink = 1 AND cen_pr_flag = 1 THEN 1 ELSE 0 END AS in_population_cohort
 FROM census_persons"""
+
+LINKAGE_BY_METHOD_SQL = f"""WITH {LINKED_COHORT_CTE}
+SELECT lower(trim(matching_method, ' ')) AS matching_method, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(prob_score) AS BIGINT) AS n_scored, avg(prob_score) AS mean_prob_score, min(prob_score) AS min_prob_score
+FROM lc WHERE country = 'England' GROUP BY lower(trim(matching_method, ' '))"""

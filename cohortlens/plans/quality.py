@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
-from cohortlens.functions import parse_compact_date, parse_iso_date_prefix, ratio
+from cohortlens.functions import anchor_date, days_between, parse_compact_date, parse_iso_date_prefix, ratio
 from cohortlens.operators.aggregates import count_where, repeated_values
+from cohortlens.operators.linkage import attach_weights, key_weights
 
 CENSUS_KEYS = ["census_person_id", "nhsno_deaths", "final_nhs_number"]
 
@@ -74,6 +75,68 @@ def hospital_dob_sentinel_rate(episodes: DataFrame, cfg: StudyConfig = DEFAULT)
     )
 
 
+def death_registration_delay(deaths: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per year of death: how long registration took, and how many registrations came late.
+
+    Late registrations are why an extract by date of registration differs
+    from one by date of death. Only registrations with a readable date of
+    death count; an unreadable registration date has no delay.
+    """
+    dod = parse_compact_date("DOD")
+    delay = days_between(parse_compact_date("DOR"), dod)
+    return (
+        deaths.where(dod.isNotNull())
+        .select(F.year(dod).alias("dod_year"), delay.alias("delay"))
+        .groupBy("dod_year")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            count_where(F.col("delay") >= cfg.late_registration_days).alias("n_late"),
+            F.avg("delay").alias("mean_delay_days"),
+            F.max("delay").alias("max_delay_days"),
+            count_where(F.col("delay").isNull()).alias("n_dor_unreadable"),
+        )
+        .withColumn("late_rate", ratio("n_late", "n"))
+        .select("dod_year", "n", "n_late", "late_rate", "mean_delay_days", "max_delay_days", "n_dor_unreadable")
+    )
+
+
+def episode_admission_outside_year(episodes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Per year and type: episodes admitted before or after the table's financial year.
+
+    A financial year runs from 1 April of ``year`` to 31 March of the next;
+    admissions before it are late submissions carried in a later table.
+    """
+    adm = parse_iso_date_prefix("admidate_hes")
+    start = anchor_date("year", 4, 1)
+    end = anchor_date("year", cfg.age_anchor_month, cfg.age_anchor_day, year_offset=1)
+    return (
+        episodes.groupBy("year", "type")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            count_where(adm < start).alias("n_before"),
+            count_where(adm > end).alias("n_after"),
+            count_where(adm.isNull()).alias("n_unreadable"),
+        )
+        .withColumn("before_rate", ratio("n_before", "n"))
+    )
+
+
+def census_deaths_registered(census: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Per year of death in the census file: linked deaths whose number has a death registration.
+
+    The reverse of death coverage: it shows deaths the census file knows of
+    that the registrations lack. Registrations are reduced to one row per
+    number first, so repeated registrations change nothing.
+    """
+    linked = census.where(F.col("nhsno_deaths").isNotNull()).select(F.col("dodyr_deaths").alias("dodyr"), "nhsno_deaths")
+    flagged = attach_weights(linked, "nhsno_deaths", key_weights(deaths, "NHSNO"))
+    return (
+        flagged.groupBy("dodyr")
+        .agg(F.count(F.lit(1)).alias("n"), count_where(F.col("link_rows").isNotNull()).alias("n_registered"))
+        .withColumn("registered_rate", ratio("n_registered", "n"))
+    )
+
+
 # Reference SQL (DuckDB over the raw tables).
 
 CENSUS_DUPLICATE_KEYS_SQL = """
@@ -162,3 +225,34 @@ SELECT 'linkage',
        (SELECT count(*) FROM members),
        (SELECT count(*) FROM members l LEFT JOIN lk r ON l.k = r.k),
        (SELECT count(*) FROM members l WHERE NOT EXISTS (SELECT 1 FROM lk r WHERE r.k = l.k))"""
+
+DEATH_REGISTRATION_DELAY_SQL = """
+WITH d AS (
+  SELECT CAST(try_strptime(DOD, '%Y%m%d') AS DATE) AS dod,
+         CASE WHEN regexp_full_match(DOR, '[0-9]{8}') THEN CAST(try_strptime(DOR, '%Y%m%d') AS DATE) END AS dor
+  FROM death_registrations WHERE regexp_full_match(DOD, '[0-9]{8}') AND try_strptime(DOD, '%Y%m%d') IS NOT NULL
+), x AS (SELECT year(dod) AS dod_year, date_diff('day', dod, dor) AS delay FROM d)
+SELECT CAST(dod_year AS INTEGER) AS dod_year, CAST(count(*) AS BIGINT) AS n, CAST(count_if(delay >= 183) AS BIGINT) AS n_late,
+       count_if(delay >= 183) / count(*) AS late_rate, avg(delay) AS mean_delay_days, CAST(max(delay) AS INTEGER) AS max_delay_days,
+       CAST(count_if(delay IS NULL) AS BIGINT) AS n_dor_unreadable
+FROM x GROUP BY dod_year"""
+
+EPISODE_ADMISSION_OUTSIDE_YEAR_SQL = """
+WITH e AS (
+  SELECT year, type,
+         CASE WHEN regexp_full_match(substr(admidate_hes, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN CAST(try_strptime(substr(admidate_hes, 1, 10), '%Y-%m-%d') AS DATE) END AS adm
+  FROM hospital_episodes
+)
+SELECT year, type, CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(adm < make_date(year, 4, 1)) AS BIGINT) AS n_before,
+       CAST(count_if(adm > make_date(year + 1, 3, 31)) AS BIGINT) AS n_after,
+       CAST(count_if(adm IS NULL) AS BIGINT) AS n_unreadable,
+       count_if(adm < make_date(year, 4, 1)) / count(*) AS before_rate
+FROM e GROUP BY year, type"""
+
+CENSUS_DEATHS_REGISTERED_SQL = """
+SELECT dodyr_deaths AS dodyr, CAST(count(*) AS BIGINT) AS n,
+       CAST(count_if(EXISTS (SELECT 1 FROM death_registrations d WHERE d.NHSNO = c.nhsno_deaths)) AS BIGINT) AS n_registered,
+       count_if(EXISTS (SELECT 1 FROM death_registrations d WHERE d.NHSNO = c.nhsno_deaths)) / count(*) AS registered_rate
+FROM census_persons c WHERE nhsno_deaths IS NOT NULL GROUP BY dodyr_deaths"""

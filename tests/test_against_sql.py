@@ -58,6 +58,10 @@ CASES = {
     "population_estimates_check": (jobs.population_estimates_check, population.POPULATION_ESTIMATES_CHECK_SQL),
     "figure_series": (jobs.figure_series, figures.FIGURE_SERIES_SQL),
     "join_audit": (jobs.join_audit, quality.JOIN_AUDIT_SQL),
+    "death_registration_delay": (jobs.death_registration_delay, quality.DEATH_REGISTRATION_DELAY_SQL),
+    "census_deaths_registered": (jobs.census_deaths_registered, quality.CENSUS_DEATHS_REGISTERED_SQL),
+    "episode_admission_outside_year": (jobs.episode_admission_outside_year, quality.EPISODE_ADMISSION_OUTSIDE_YEAR_SQL),
+    "linkage_by_method": (jobs.linkage_by_method, cohort.LINKAGE_BY_METHOD_SQL),
     "death_coverage_report": (jobs.death_coverage_report, deaths.DEATH_COVERAGE_SUMMARY_SQL),
     "hospital_coverage_report": (jobs.hospital_coverage_report, hospital.HOSPITAL_COVERAGE_SQL),
     "sample_flow_report": (jobs.sample_flow_report, cohort.SAMPLE_FLOW_SQL),
