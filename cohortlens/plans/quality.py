@@ -50,9 +50,16 @@ def linkage_duplicate_persons(linkage: DataFrame, census: DataFrame) -> DataFram
     return joined.select("census_person_id", "n", F.coalesce("known", F.lit(0)).alias("in_census"))
 
 
-def episode_duplicate_rate(episodes: DataFrame) -> DataFrame:
-    """Exact duplicate episode rows per year and type (NULL equal to NULL)."""
-    per_row = episodes.groupBy(*episodes.columns).agg(F.count(F.lit(1)).alias("copies"))
+def episode_duplicate_rate(episodes: DataFrame, row_key: str | None = "epikey") -> DataFrame:
+    """Exact duplicate episode rows per year and type (NULL equal to NULL).
+
+    Episodes sharing an episode key are whole-row copies, so distinct rows
+    are distinct keys and only ``(year, type, key)`` is shuffled rather than
+    whole rows. With ``row_key=None`` every column is compared instead, for
+    data that carries no such key.
+    """
+    cols = [row_key] if row_key else [c for c in episodes.columns if c not in ("year", "type")]
+    per_row = episodes.groupBy("year", "type", *cols).agg(F.count(F.lit(1)).alias("copies"))
     return (
         per_row.groupBy("year", "type")
         .agg(F.sum("copies").cast("long").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))

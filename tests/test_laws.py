@@ -101,3 +101,12 @@ def test_approximate_patient_counts_within_five_percent(spark, scale):
     exact_t = by_key(jobs.patients_by_type(spark, d), "type")
     for k, r in by_key(jobs.patients_by_type_approx(spark, d), "type").items():
         assert abs(r["n_approx"] - exact_t[k]["n"]) <= 0.05 * exact_t[k]["n"]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_duplicate_rate_by_key_equals_whole_row_comparison(spark, scale):
+    from cohortlens.plans.quality import episode_duplicate_rate
+    from cohortlens.sources.tables import CohortTables
+
+    ep = CohortTables(spark, data_dir(scale)).episodes()
+    assert bag(episode_duplicate_rate(ep).collect()) == bag(episode_duplicate_rate(ep, row_key=None).collect())
