@@ -147,7 +147,10 @@ def census_deaths_registered(spark, tables_dir):
 
 
 def hospital_contacts(spark, tables_dir):
-    return hospital.hospital_contacts(_t(spark, tables_dir).episodes(), CFG)
+    """Writes table ``hes_contacts`` (replacing it), returns it with the contract's column order."""
+    name = "hes_contacts"
+    hospital.save_hospital_contacts(_t(spark, tables_dir).episodes(), name, os.path.join(run_folder(spark, "tables"), name), CFG)
+    return spark.table(name).select(*hospital.CONTACT_KEYS, "age")
 
 
 def patient_year_age(spark, tables_dir):

@@ -21,6 +21,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.functions import anchor_date, days_between, nullable_flag, parse_iso_date_prefix, whole_years
 from cohortlens.operators.aggregates import flag_rate
 from cohortlens.operators.cohort import in_hospital_cohort
+from cohortlens.sources.sinks import replace_table
 
 CONTACT_KEYS = ["newnhsno_hes", "dob_hes", "year", "type"]
 
@@ -41,6 +42,15 @@ def hospital_contacts(episodes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
     return distinct.withColumn("age", days_between(anchor, parse_iso_date_prefix("dob_hes")))
 
 
+def save_hospital_contacts(episodes: DataFrame, name: str, path: str | None = None, cfg: StudyConfig = DEFAULT) -> str:
+    """Write the contacts as catalog table ``name`` partitioned by year, dropping any previous one first.
+
+    Partitioning by year lets later reads of some years skip the others.
+    A rerun after a stop drops the partial table and writes it whole again.
+    """
+    return replace_table(hospital_contacts(episodes, cfg), name, path=path, partition_by=["year"])
+
+
 def patient_year_age(contacts: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Youngest age in whole 365-day years per year, patient number and type.
 

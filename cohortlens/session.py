@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -19,6 +20,33 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(
+    input_bytes: int,
+    total_cores: int,
+    shuffled_fraction: float = 0.1,
+    partition_bytes: int = 256 * 1024**2,
+    max_partitions: int = 50_000,
+) -> dict[str, str]:
+    """Scan and shuffle settings for reading ``input_bytes`` on ``total_cores`` cores.
+
+    The largest shuffle of these analyses carries a few narrow columns of the
+    biggest table (patient number, birth date, year, type), about
+    ``shuffled_fraction`` of its bytes before map-side de-duplication. The
+    initial partition count aims at ``partition_bytes`` per shuffle partition
+    (so a task's share fits executor memory without spilling much), at least
+    three per core; adaptive execution then coalesces small partitions to the
+    advisory size and splits skewed ones. Scans are split at the same size.
+    """
+    shuffled = input_bytes * shuffled_fraction
+    parts = min(max_partitions, max(3 * total_cores, math.ceil(shuffled / partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 2),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cohortlens", conf: dict[str, str] | None = None) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF` plus ``conf``; ``master`` only for local runs."""
     b = SparkSession.builder.appName(app_name)

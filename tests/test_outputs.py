@@ -71,3 +71,31 @@ def test_profile_run_resumes(spark, tmp_path):
     rows = again.collect()
     assert all(r.reused for r in rows)
     assert {r.output: r.rows for r in rows} == {r.output: r.rows for r in first.collect()}
+
+
+def test_csv_written_by_r_drops_row_names(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    # A file in the layout R's write.csv produces: a quoted, unnamed row-number column first.
+    path = tmp_path / "estimates.csv"
+    path.write_text('"","age","sex","year","country","population"\n"1",0,1,2011,"England",41\n"2",90,2,2011,"Wales",NA\n')
+    schema = T.StructType([T.StructField("row", T.StringType())] + ESTIMATES_SCHEMA.fields)
+    df = read_csv_table(spark, str(path), schema, row_name_column="row")
+    assert df.columns == ["age", "sex", "year", "country", "population"]
+    assert sorted(map(tuple, df.collect())) == [(0, 1, 2011, "England", 41), (90, 2, 2011, "Wales", None)]
+
+
+def test_replace_table_drops_then_recreates(spark, tmp_path):
+    from cohortlens.sources.sinks import replace_table
+
+    replace_table(spark.range(5), "replaced_example", path=str(tmp_path / "t"))
+    replace_table(spark.range(3), "replaced_example", path=str(tmp_path / "t"))
+    assert spark.table("replaced_example").count() == 3
+
+
+def test_command_line_lists_every_analysis(capsys):
+    from cohortlens.__main__ import main
+
+    assert main(["list"]) == 0
+    names = {ln.split()[0] for ln in capsys.readouterr().out.splitlines()}
+    assert {"death_coverage_by_year", "cohort_profile_run", "hospital_coverage", "midyear_population"} <= names
