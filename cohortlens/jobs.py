@@ -23,7 +23,7 @@ from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population, quality, reports
 from cohortlens.session import run_folder
-from cohortlens.sources.tables import CohortTables
+from cohortlens.sources.tables import CohortTables, table_path
 
 CFG: StudyConfig = DEFAULT
 
@@ -381,15 +381,28 @@ def _stream_folder(spark, name: str) -> str:
     return run_folder(spark, os.path.join("streams", name, uuid.uuid4().hex))
 
 
+def _stream_source(spark, tables_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream and file-name filter for one input table.
+
+    A table stored as a folder of part files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, filtered to
+    that file name.
+    """
+    path = table_path(tables_dir, table)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
+        return tables_dir, os.path.basename(path)
+    return path, None
+
+
 def death_coverage_stream(spark, tables_dir):
     """Streams the registrations file of ``tables_dir`` to completion; returns the final yearly table."""
     from cohortlens.streaming.coverage import run_death_coverage_stream
 
     t = _t(spark, tables_dir)
     work = _stream_folder(spark, "death_coverage")
-    q = run_death_coverage_stream(
-        spark, tables_dir, t.postcodes(), t.census(), work, CFG, glob="death_registrations.parquet"
-    )
+    source, glob = _stream_source(spark, tables_dir, "death_registrations")
+    q = run_death_coverage_stream(spark, source, t.postcodes(), t.census(), work, CFG, glob=glob)
     q.awaitTermination()
     return spark.read.parquet(os.path.join(work, "result"))
 
@@ -399,6 +412,7 @@ def coding_missingness_stream(spark, tables_dir):
     from cohortlens.streaming.coverage import run_coding_missingness_stream
 
     work = _stream_folder(spark, "coding_missingness")
-    q = run_coding_missingness_stream(spark, tables_dir, work, CFG, glob="hospital_episodes.parquet")
+    source, glob = _stream_source(spark, tables_dir, "hospital_episodes")
+    q = run_coding_missingness_stream(spark, source, work, CFG, glob=glob)
     q.awaitTermination()
     return spark.read.parquet(os.path.join(work, "result"))

@@ -57,3 +57,19 @@ def test_coding_stream_restart(spark, tmp_path):
     run_coding_missingness_stream(spark, str(source), str(work)).awaitTermination()
     final = spark.read.parquet(str(work / "result"))
     assert bag(final.collect()) == bag(jobs.coding_missingness(spark, d).collect())
+
+
+def test_stream_jobs_read_single_files_and_part_folders(spark, tmp_path):
+    # The test tables are single files; tables written by Spark are folders of part files.
+    from tests.tables import write_tables
+
+    d = data_dir("odd")
+    t = CohortTables(spark, d)
+    folder = write_tables(
+        spark,
+        str(tmp_path / "folders"),
+        {n: [r.asDict() for r in t.read(n).collect()] for n in ("census_persons", "death_registrations", "postcode_directory", "hospital_episodes")},
+    )
+    for tables in (d, folder):
+        assert bag(jobs.death_coverage_stream(spark, tables).collect()) == bag(jobs.death_coverage_by_year(spark, tables).collect())
+        assert bag(jobs.coding_missingness_stream(spark, tables).collect()) == bag(jobs.coding_missingness(spark, tables).collect())
