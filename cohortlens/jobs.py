@@ -36,11 +36,13 @@ def _t(spark: SparkSession, tables_dir: str) -> CohortTables:
 
 
 def deaths_geocoded(spark, tables_dir):
+    """Deaths from census day to 30 December 2021 with the postcode directory's geography and a matched-postcode flag."""
     t = _t(spark, tables_dir)
     return deaths.deaths_geocoded(t.deaths(), t.postcodes(), CFG)
 
 
 def postcode_linkage_rate(spark, tables_dir):
+    """Per year of death: deaths in the window, those whose postcode matched the directory, and the share."""
     return deaths.postcode_linkage_rate(deaths_geocoded(spark, tables_dir))
 
 
@@ -50,54 +52,67 @@ def _england_linked(spark, tables_dir):
 
 
 def death_coverage_cells(spark, tables_dir):
+    """Base cube of English deaths by age, sex, year and month, with how many were found in the cohort."""
     return deaths.death_coverage_cells(_england_linked(spark, tables_dir))
 
 
 def death_coverage_overall(spark, tables_dir):
+    """Share of English deaths found in the cohort, over all years and sex codes."""
     return deaths.death_coverage_overall(death_coverage_cells(spark, tables_dir))
 
 
 def death_coverage_by_year(spark, tables_dir):
+    """Share of English deaths found in the cohort, per year of death (the flagship result)."""
     return deaths.death_coverage_by_year(death_coverage_cells(spark, tables_dir))
 
 
 def death_coverage_by_sex_year_band(spark, tables_dir):
+    """Death coverage per sex code, year of death and ten-year age band."""
     return deaths.death_coverage_by_sex_year_band(death_coverage_cells(spark, tables_dir), CFG)
 
 
 def death_coverage_by_sex_band(spark, tables_dir):
+    """Death coverage per sex and age band over all years, male and female codes only."""
     return deaths.death_coverage_by_sex_band(death_coverage_cells(spark, tables_dir), CFG)
 
 
 def death_coverage_by_sex(spark, tables_dir):
+    """Death coverage per sex over all years and ages, male and female codes only."""
     return deaths.death_coverage_by_sex(death_coverage_cells(spark, tables_dir), CFG)
 
 
 def death_coverage_summary(spark, tables_dir):
+    """Overall, by-sex, by-year and by-sex-and-band death coverage in one table, 'All' on each margin."""
     return deaths.death_coverage_summary(death_coverage_cells(spark, tables_dir), CFG)
 
 
 def death_coverage_by_month(spark, tables_dir):
+    """Monthly series of death coverage, one row per year and month of death."""
     return deaths.death_coverage_by_month(death_coverage_cells(spark, tables_dir))
 
 
 def death_coverage_by_sex_year(spark, tables_dir):
+    """Death coverage per sex code and year of death, all sex codes kept."""
     return deaths.death_coverage_by_sex_year(death_coverage_cells(spark, tables_dir))
 
 
 def death_coverage_by_region(spark, tables_dir):
+    """Death coverage per region of the death's postcode."""
     return deaths.death_coverage_by_area(_england_linked(spark, tables_dir), "rgn")
 
 
 def death_coverage_by_rurality(spark, tables_dir):
+    """Death coverage per rural-urban class of the death's postcode."""
     return deaths.death_coverage_by_area(_england_linked(spark, tables_dir), "ru11ind")
 
 
 def death_postcode_unmatched(spark, tables_dir):
+    """Cleaned death postcodes in the window that match no directory postcode, with their deaths."""
     return deaths.death_postcode_unmatched(deaths_geocoded(spark, tables_dir))
 
 
 def postcode_key_collisions(spark, tables_dir):
+    """Directory postcodes that coincide once spaces are removed (they would repeat deaths)."""
     return deaths.postcode_key_collisions(_t(spark, tables_dir).postcodes())
 
 
@@ -127,18 +142,22 @@ def mortality_extract_by_registration(spark, tables_dir):
 
 
 def death_date_parse_failures(spark, tables_dir):
+    """Registrations whose date of death is missing or not a real yyyyMMdd date, unchanged."""
     return quality.death_date_parse_failures(_t(spark, tables_dir).deaths())
 
 
 def death_duplicate_registrations(spark, tables_dir):
+    """Patient numbers registered dead more than once, with their number of distinct death dates."""
     return quality.death_duplicate_registrations(_t(spark, tables_dir).deaths())
 
 
 def death_registration_delay(spark, tables_dir):
+    """Per year of death: registration delays, late registrations and unreadable registration dates."""
     return quality.death_registration_delay(_t(spark, tables_dir).deaths(), CFG)
 
 
 def census_deaths_registered(spark, tables_dir):
+    """Per year of death in the census file: linked deaths whose number has a registration."""
     t = _t(spark, tables_dir)
     return quality.census_deaths_registered(t.census(), t.deaths())
 
@@ -154,6 +173,7 @@ def hospital_contacts(spark, tables_dir):
 
 
 def patient_year_age(spark, tables_dir):
+    """Youngest age in whole years per patient number, hospital year and type."""
     return hospital.patient_year_age_from_episodes(_t(spark, tables_dir).episodes(), CFG)
 
 
@@ -162,22 +182,27 @@ def _studied_episodes(spark, tables_dir):
 
 
 def patients_by_type(spark, tables_dir):
+    """Distinct identified patients per hospital type over all years."""
     return hospital.patients_by_type(_studied_episodes(spark, tables_dir))
 
 
 def patients_by_year_type(spark, tables_dir):
+    """Distinct identified patients per hospital year and type."""
     return hospital.patients_by_year_type(_studied_episodes(spark, tables_dir))
 
 
 def patients_by_type_approx(spark, tables_dir):
+    """HyperLogLog estimate of distinct identified patients per type (within 5%)."""
     return hospital.patients_by_type_approx(_t(spark, tables_dir).episodes(), CFG)
 
 
 def patients_by_year_type_approx(spark, tables_dir):
+    """HyperLogLog estimate of distinct identified patients per year and type (within 5%)."""
     return hospital.patients_by_year_type_approx(_t(spark, tables_dir).episodes(), CFG)
 
 
 def hospital_cohort_link(spark, tables_dir):
+    """Identified patient-year rows flagged 1 when the number is in the non-Welsh cohort, else 0."""
     return hospital.hospital_cohort_link(patient_year_age(spark, tables_dir), _t(spark, tables_dir).census(), CFG)
 
 
@@ -188,27 +213,33 @@ def _coverage_by(spark, tables_dir, keys):
 
 
 def hospital_coverage(spark, tables_dir):
+    """Share of distinct identified patients found in the non-Welsh cohort, per hospital type."""
     return _coverage_by(spark, tables_dir, ["type"])
 
 
 def hospital_coverage_by_year(spark, tables_dir):
+    """Share of distinct identified patients found in the non-Welsh cohort, per year and type."""
     return _coverage_by(spark, tables_dir, ["year", "type"])
 
 
 def hospital_coverage_by_age(spark, tables_dir):
+    """Hospital patient coverage per type, split into ages up to 10 and over 10."""
     link = hospital.hospital_cohort_link(patient_year_age(spark, tables_dir), _t(spark, tables_dir).census(), CFG, distinct_cohort=True)
     return hospital.hospital_coverage_by_age(link, CFG)
 
 
 def episode_duplicate_rate(spark, tables_dir):
+    """Exact duplicate episode rows per hospital year and type."""
     return quality.episode_duplicate_rate(_t(spark, tables_dir).episodes())
 
 
 def episode_admission_outside_year(spark, tables_dir):
+    """Episodes admitted before or after their table's financial year, per year and type."""
     return quality.episode_admission_outside_year(_t(spark, tables_dir).episodes(), CFG)
 
 
 def hospital_dob_sentinel_rate(spark, tables_dir):
+    """Episodes whose birth date is the missing-value sentinel or unusable, per year and type."""
     return quality.hospital_dob_sentinel_rate(_t(spark, tables_dir).episodes(), CFG)
 
 
@@ -216,14 +247,17 @@ def hospital_dob_sentinel_rate(spark, tables_dir):
 
 
 def episode_coding_unified(spark, tables_dir):
+    """Admitted and outpatient episodes with diagnosis and procedure status under one name each."""
     return coding.episode_coding_unified(_t(spark, tables_dir).episodes(), CFG)
 
 
 def coding_missingness(spark, tables_dir):
+    """Missing diagnosis and procedure status counts and rates for every year 2011-2021 and type."""
     return coding.coding_missingness(episode_coding_unified(spark, tables_dir), CFG)
 
 
 def coding_validity(spark, tables_dir):
+    """Share of validly coded diagnoses and procedures per type, pooled over the years."""
     return coding.coding_validity(coding_missingness(spark, tables_dir))
 
 
@@ -231,35 +265,43 @@ def coding_validity(spark, tables_dir):
 
 
 def sample_flow(spark, tables_dir):
+    """Inclusion funnel of the census cohort by country."""
     return cohort.sample_flow(_t(spark, tables_dir).census(), CFG)
 
 
 def linked_cohort(spark, tables_dir):
+    """Census persons passing all four inclusion criteria, with parsed dates, country and linkage rows."""
     t = _t(spark, tables_dir)
     return cohort.linked_cohort(t.census(), t.linkage(), CFG)
 
 
 def linkage_by_priority(spark, tables_dir):
+    """Linked English cohort rows per linkage priority, sorted, NULL last."""
     return cohort.linkage_by_priority(linked_cohort(spark, tables_dir))
 
 
 def linkage_by_match_key(spark, tables_dir):
+    """Linked English cohort rows per match key."""
     return cohort.linkage_by_match_key(linked_cohort(spark, tables_dir))
 
 
 def linkage_by_method(spark, tables_dir):
+    """Linked English cohort rows per matching method, with match-score figures."""
     return cohort.linkage_by_method(linked_cohort(spark, tables_dir))
 
 
 def cohort_definitions(spark, tables_dir):
+    """Each census person's membership of the death, hospital and population cohorts."""
     return _cohort_definitions(_t(spark, tables_dir).census(), CFG)
 
 
 def census_duplicate_keys(spark, tables_dir):
+    """Repeated values of the census link keys, which would inflate joined counts."""
     return quality.census_duplicate_keys(_t(spark, tables_dir).census())
 
 
 def linkage_duplicate_persons(spark, tables_dir):
+    """Persons with more than one linkage row, and whether they are in the census."""
     t = _t(spark, tables_dir)
     return quality.linkage_duplicate_persons(t.linkage(), t.census())
 
@@ -268,38 +310,47 @@ def linkage_duplicate_persons(spark, tables_dir):
 
 
 def midyear_population(spark, tables_dir):
+    """Cohort members alive on 30 June of 2011-2021, by age at that date, sex and country."""
     return population.midyear_population(linked_cohort(spark, tables_dir), CFG)
 
 
 def cohort_size_by_year(spark, tables_dir):
+    """Total cohort members alive at each mid-year."""
     return population.cohort_size_by_year(midyear_population(spark, tables_dir))
 
 
 def population_vs_estimates(spark, tables_dir):
+    """Mid-year cohort counts, top-coded at 90 and before 2021, beside the matching estimate."""
     return population.population_vs_estimates(midyear_population(spark, tables_dir), _t(spark, tables_dir).estimates(), CFG)
 
 
 def population_join_audit(spark, tables_dir):
+    """Rows before and after the estimates join, and joined rows without an estimate."""
     return population.population_join_audit(midyear_population(spark, tables_dir), _t(spark, tables_dir).estimates(), CFG)
 
 
 def population_coverage_by_sex(spark, tables_dir):
+    """Cohort as a percentage of England's estimated population, per year and sex."""
     return population.population_coverage_by_sex(population_vs_estimates(spark, tables_dir))
 
 
 def population_coverage_by_year(spark, tables_dir):
+    """Cohort as a percentage of England's estimated population, per year."""
     return population.population_coverage_by_year(population_vs_estimates(spark, tables_dir))
 
 
 def population_coverage_by_band_sex(spark, tables_dir):
+    """Cohort percentage per year, age band and sex, with each year and sex also as band 'All'."""
     return population.population_coverage_by_band_sex(population_vs_estimates(spark, tables_dir), CFG)
 
 
 def population_coverage_by_band(spark, tables_dir):
+    """Cohort percentage per year and age band, with each year also as band 'All'."""
     return population.population_coverage_by_band(population_vs_estimates(spark, tables_dir), CFG)
 
 
 def population_estimates_check(spark, tables_dir):
+    """Estimate cells that repeat or lack a figure."""
     return population.population_estimates_check(_t(spark, tables_dir).estimates())
 
 
@@ -307,6 +358,7 @@ def population_estimates_check(spark, tables_dir):
 
 
 def figure_series(spark, tables_dir):
+    """Data behind the seven report charts, as percentages with one-decimal labels."""
     cells = death_coverage_cells(spark, tables_dir)
     pve = population_vs_estimates(spark, tables_dir)
     return figures.figure_series(
@@ -350,22 +402,27 @@ def _outputs(spark, name: str, stable_for: str | None = None) -> reports.Outputs
 
 
 def death_coverage_report(spark, tables_dir):
+    """Writes the death-coverage tables (match rate, cells, summary, months, years, figures 1-3); returns the summary."""
     return reports.death_coverage_report(_t(spark, tables_dir), _outputs(spark, "death_coverage"), CFG)
 
 
 def hospital_coverage_report(spark, tables_dir):
+    """Writes contacts, patient counts, a preview and coverage by type and age; returns coverage by type."""
     return reports.hospital_coverage_report(_t(spark, tables_dir), _outputs(spark, "hospital_coverage"), CFG)
 
 
 def sample_flow_report(spark, tables_dir):
+    """Writes the funnel and linked-cohort counts by priority and match key; returns the funnel."""
     return reports.sample_flow_report(_t(spark, tables_dir), _outputs(spark, "sample_flow"), CFG)
 
 
 def population_coverage_report(spark, tables_dir):
+    """Writes the mid-year, estimates, audit and coverage tables and figures 4-7; returns coverage by band."""
     return reports.population_coverage_report(_t(spark, tables_dir), _outputs(spark, "population_coverage"), CFG)
 
 
 def coding_quality_report(spark, tables_dir):
+    """Writes missing-coding rates and pooled valid rates; returns the missing-coding table."""
     return reports.coding_quality_report(_t(spark, tables_dir), _outputs(spark, "coding_quality"), CFG)
 
 
