@@ -1,11 +1,18 @@
 """Physical-plan checks: no Python in the hot path, single scans, pruning and pushdown."""
 
+import contextlib
+import io
+
 from cohortlens import jobs
 from tests.conftest import data_dir
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    return buf.getvalue()
 
 
 def count_scans(text: str, table: str) -> int:
