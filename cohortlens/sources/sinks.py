@@ -12,12 +12,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _partitioned(df: DataFrame, partition_by: list[str] | None):
+    """A writer partitioned on ``partition_by``, rows first rebalanced on those columns.
+
+    Without the rebalance every task would write one small file per
+    partition value; with it adaptive execution groups each value's rows
+    into tasks of the advisory size, splitting a large value over several.
+    """
+    if not partition_by:
+        return df.write
+    return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    _partitioned(df, partition_by).mode("overwrite").parquet(path)
     return path
 
 
@@ -35,9 +44,7 @@ def replace_table(df: DataFrame, name: str, path: str | None = None, partition_b
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    w = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
+    w = _partitioned(df, partition_by).mode("overwrite").format("parquet")
     if path:
         w = w.option("path", path)
     w.saveAsTable(name)
