@@ -277,17 +277,20 @@ def linked_cohort(spark, tables_dir):
 
 def linkage_by_priority(spark, tables_dir):
     """Linked English cohort rows per linkage priority, sorted, NULL last."""
-    return cohort.linkage_by_priority(linked_cohort(spark, tables_dir))
+    t = _t(spark, tables_dir)
+    return cohort.linkage_by_priority(cohort.members_with_linkage(t.census(), t.linkage(), ["priority"], cfg=CFG))
 
 
 def linkage_by_match_key(spark, tables_dir):
     """Linked English cohort rows per match key."""
-    return cohort.linkage_by_match_key(linked_cohort(spark, tables_dir))
+    t = _t(spark, tables_dir)
+    return cohort.linkage_by_match_key(cohort.members_with_linkage(t.census(), t.linkage(), ["key_seq"], cfg=CFG))
 
 
 def linkage_by_method(spark, tables_dir):
     """Linked English cohort rows per matching method, with match-score figures."""
-    return cohort.linkage_by_method(linked_cohort(spark, tables_dir))
+    t = _t(spark, tables_dir)
+    return cohort.linkage_by_method(t.census(), t.linkage(), CFG)
 
 
 def cohort_definitions(spark, tables_dir):
@@ -311,7 +314,8 @@ def linkage_duplicate_persons(spark, tables_dir):
 
 def midyear_population(spark, tables_dir):
     """Cohort members alive on 30 June of 2011-2021, by age at that date, sex and country."""
-    return population.midyear_population(linked_cohort(spark, tables_dir), CFG)
+    t = _t(spark, tables_dir)
+    return population.midyear_population(cohort.members_with_linkage(t.census(), t.linkage(), [], cfg=CFG), CFG)
 
 
 def cohort_size_by_year(spark, tables_dir):

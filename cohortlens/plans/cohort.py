@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
@@ -34,31 +34,79 @@ def linked_cohort(census: DataFrame, linkage: DataFrame, cfg: StudyConfig = DEFA
     return members.join(info, "census_person_id", "left")
 
 
+def members_with_linkage(
+    census: DataFrame, linkage: DataFrame, attrs: list[str], aggs: list | None = None, cfg: StudyConfig = DEFAULT
+) -> DataFrame:
+    """Cohort members with their linkage reduced to one row per person and ``attrs`` values.
+
+    ``rows`` is how many rows of :func:`linked_cohort` the row stands for
+    (1 for a member without linkage, whose ``attrs`` are NULL). Counting by
+    summing ``rows`` equals counting the linked cohort, but the linkage is
+    aggregated map-side first, so a person with very many linkage rows costs
+    a handful of rows in the join instead of all of them.
+    """
+    members = population_cohort(census, cfg)
+    per_key = linkage.groupBy(F.col("census_person_id").alias("link_id"), *attrs).agg(
+        F.count(F.lit(1)).alias("link_rows"), *(aggs or [])
+    )
+    joined = members.join(per_key, members["census_person_id"] == per_key["link_id"], "left")
+    return joined.withColumn("rows", F.coalesce(F.col("link_rows"), F.lit(1)).cast("long")).drop("link_id", "link_rows")
+
+
+def _rows(df: DataFrame):
+    return F.sum("rows").cast("long") if "rows" in df.columns else F.count(F.lit(1))
+
+
 def linkage_by_priority(cohort: DataFrame) -> DataFrame:
-    """English linked-cohort rows per linkage priority, ascending, NULL last."""
+    """English linked-cohort rows per linkage priority, ascending, NULL last.
+
+    ``cohort`` is :func:`linked_cohort` or :func:`members_with_linkage` by priority.
+    """
     eng = cohort.where(F.col("country") == "England")
-    return eng.groupBy("priority").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("priority").asc_nulls_last())
+    return eng.groupBy("priority").agg(_rows(eng).alias("n")).orderBy(F.col("priority").asc_nulls_last())
 
 
 def linkage_by_match_key(cohort: DataFrame) -> DataFrame:
-    """English linked-cohort rows per match key."""
+    """English linked-cohort rows per match key (from either form of the linked cohort)."""
     eng = cohort.where(F.col("country") == "England")
-    return eng.groupBy("key_seq").agg(F.count(F.lit(1)).alias("n"))
+    return eng.groupBy("key_seq").agg(_rows(eng).alias("n"))
+
+
+def normalised_method() -> Column:
+    """Matching method with case and outer spaces ignored."""
+    return F.lower(F.trim(F.col("matching_method")))
 
 
-def linkage_by_method(cohort: DataFrame) -> DataFrame:
+def linkage_by_method(census: DataFrame, linkage: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """English linked-cohort rows per matching method (case and outer spaces ignored), with match scores.
 
     Deterministic matches carry no score, so ``n_scored`` says how many
     rows the score figures rest on.
     """
-    eng = cohort.where(F.col("country") == "England")
-    method = F.lower(F.trim(F.col("matching_method")))
-    return eng.groupBy(method.alias("matching_method")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count("prob_score").alias("n_scored"),
-        F.avg("prob_score").alias("mean_prob_score"),
-        F.min("prob_score").alias("min_prob_score"),
+    scored = linkage.withColumn("matching_method", normalised_method())
+    m = members_with_linkage(
+        census,
+        scored,
+        ["matching_method"],
+        [
+            F.count("prob_score").alias("k_scored"),
+            F.sum("prob_score").alias("k_score_sum"),
+            F.min("prob_score").alias("k_score_min"),
+        ],
+        cfg,
+    ).where(F.col("country") == "England")
+    out = m.groupBy("matching_method").agg(
+        F.sum("rows").cast("long").alias("n"),
+        F.coalesce(F.sum("k_scored"), F.lit(0)).cast("long").alias("n_scored"),
+        F.sum("k_score_sum").alias("score_sum"),
+        F.min("k_score_min").alias("min_prob_score"),
+    )
+    return out.select(
+        "matching_method",
+        "n",
+        "n_scored",
+        F.try_divide(F.col("score_sum"), F.col("n_scored").cast("double")).alias("mean_prob_score"),
+        "min_prob_score",
     )
 
 

@@ -21,13 +21,17 @@ ESTIMATE_KEYS = ["age", "sex", "year", "country"]
 
 
 def midyear_population(cohort: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Members alive on each mid-year day, counted by age at that day, sex and country."""
-    alive = cohort.select("dob", "sex", "country", F.explode(alive_years(F.col("dod"), cfg)).alias("year"))
+    """Members alive on each mid-year day, counted by age at that day, sex and country.
+
+    ``cohort`` is the linked cohort (one count per row) or members carrying a
+    ``rows`` weight from :func:`cohortlens.plans.cohort.members_with_linkage`.
+    """
+    rows = ["rows"] if "rows" in cohort.columns else []
+    alive = cohort.select("dob", "sex", "country", *rows, F.explode(alive_years(F.col("dod"), cfg)).alias("year"))
     midyear = F.make_date(F.col("year"), F.lit(cfg.midyear_month), F.lit(cfg.midyear_day))
     aged = alive.withColumn("age", whole_years(days_between(midyear, "dob"), cfg.days_per_year))
-    return aged.groupBy("age", "sex", "country", "year").agg(F.count(F.lit(1)).alias("n")).select(
-        "age", "sex", "country", "n", "year"
-    )
+    weight = F.sum("rows").cast("long") if "rows" in cohort.columns else F.count(F.lit(1))
+    return aged.groupBy("age", "sex", "country", "year").agg(weight.alias("n")).select("age", "sex", "country", "n", "year")
 
 
 def cohort_size_by_year(midyear: DataFrame) -> DataFrame:

@@ -85,9 +85,9 @@ def hospital_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfi
 def sample_flow_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Funnel by country, then English linked-cohort counts by priority (sorted) and match key."""
     flow = out.put("sample_flow", lambda: cohort.sample_flow(tables.census(), cfg))
-    lc = cohort.linked_cohort(tables.census(), tables.linkage(), cfg)
-    out.put("linkage_by_priority", lambda: cohort.linkage_by_priority(lc))
-    out.put("linkage_by_match_key", lambda: cohort.linkage_by_match_key(lc))
+    census, linkage = tables.census(), tables.linkage()
+    out.put("linkage_by_priority", lambda: cohort.linkage_by_priority(cohort.members_with_linkage(census, linkage, ["priority"], cfg=cfg)))
+    out.put("linkage_by_match_key", lambda: cohort.linkage_by_match_key(cohort.members_with_linkage(census, linkage, ["key_seq"], cfg=cfg)))
     return flow
 
 
@@ -103,10 +103,10 @@ def population_coverage_report(
     est = (
         read_csv_table(spark, estimates_csv, ESTIMATES_SCHEMA) if estimates_csv else tables.estimates()
     )
-    lc = cohort.linked_cohort(tables.census(), tables.linkage(), cfg)
+    members = cohort.members_with_linkage(tables.census(), tables.linkage(), [], cfg=cfg)
     midyear = out.put(
         "midyear_population",
-        lambda: population.midyear_population(lc, cfg).orderBy(
+        lambda: population.midyear_population(members, cfg).orderBy(
             "year", F.col("country").asc_nulls_last(), F.col("sex").asc_nulls_last(), F.col("age").asc_nulls_last()
         ),
     )

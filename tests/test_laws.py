@@ -110,3 +110,33 @@ def test_duplicate_rate_by_key_equals_whole_row_comparison(spark, scale):
 
     ep = CohortTables(spark, data_dir(scale)).episodes()
     assert bag(episode_duplicate_rate(ep).collect()) == bag(episode_duplicate_rate(ep, row_key=None).collect())
+
+
+def test_weighted_members_equal_row_level_linked_cohort(spark, tmp_path):
+    from cohortlens.plans import cohort as cohort_plans
+    from cohortlens.plans import population
+    from cohortlens.sources.tables import CohortTables
+    from tests.tables import write_tables
+
+    t = CohortTables(spark, data_dir("odd"))
+    census = [r.asDict() for r in t.census().collect()]
+    linkage = [r.asDict() for r in t.linkage().collect()]
+    # One made-up person gets a third of all linkage rows, with mixed priorities and methods.
+    hot = next(r["census_person_id"] for r in census if r["present_in_census"] == 1 and r["cen_pr_flag"] == 1
+               and r["uresindpuk11_census"] == 1 and r["present_in_cenmortlink"] == 1 and r["region_code_census"] != "W92000004"
+               and r["region_code_census"] is not None)
+    extra = [{"census_person_id": hot, "key_seq": 1 + i % 12, "priority": [1, 2, None][i % 3],
+              "matching_method": ["deterministic", "Probabilistic ", None][i % 3], "prob_score": [None, 0.7, 0.9][i % 3]}
+             for i in range(len(linkage) // 2)]
+    folder = write_tables(spark, str(tmp_path / "hot"), {"census_persons": census, "person_linkage": linkage + extra})
+    h = CohortTables(spark, folder)
+    rows = cohort_plans.linked_cohort(h.census(), h.linkage())
+    for attr, fn in (("priority", cohort_plans.linkage_by_priority), ("key_seq", cohort_plans.linkage_by_match_key)):
+        weighted = cohort_plans.members_with_linkage(h.census(), h.linkage(), [attr])
+        assert bag(fn(weighted).collect()) == bag(fn(rows).collect())
+    weighted = cohort_plans.members_with_linkage(h.census(), h.linkage(), [])
+    assert bag(population.midyear_population(weighted).collect()) == bag(population.midyear_population(rows).collect())
+    eng = rows.where("country = 'England'").withColumn("m", cohort_plans.normalised_method())
+    brute = {r.m: (r.n, r.k) for r in eng.groupBy("m").agg(F.count(F.lit(1)).alias("n"), F.count("prob_score").alias("k")).collect()}
+    got = {r.matching_method: (r.n, r.n_scored) for r in cohort_plans.linkage_by_method(h.census(), h.linkage()).collect()}
+    assert got == brute
