@@ -139,7 +139,7 @@ def cohort_profile_run(
     """Every analysis of the cohort profile in dependency order, extracts first.
 
     The mortality extract feeds the death analysis and the contacts extract
-    the hospital analysis, as in the original workflow. Returns one row per
+    the hospital analysis, so each report reads the saved extract. Returns one row per
     written table: its name, path, row count and whether a previous run had
     already completed it.
     """

@@ -1,4 +1,4 @@
-"""Hand-sized inputs whose results were worked out by reading the original analysis scripts.
+"""Hand-sized inputs whose results were worked out by hand from the analysis rules.
 
 All persons, numbers and postcodes here are made up for the test.
 """
