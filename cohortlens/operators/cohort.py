@@ -34,6 +34,24 @@ def in_population_cohort() -> Column:
     return all_equal_one(*CORE_FLAGS, "cen_pr_flag")
 
 
+def all_flags_set(*flags: str) -> Column:
+    """Filter form of :func:`all_equal_one`: plain equalities, which Parquet scans can push down.
+
+    In a ``where`` a NULL comparison already fails, so this keeps the same
+    rows as testing the 1/0 flag for 1.
+    """
+    cond = F.lit(True)
+    for f in flags:
+        cond = cond & (F.col(f) == 1)
+    return cond
+
+
+def hospital_cohort_filter(cfg: StudyConfig = DEFAULT) -> Column:
+    """Filter form of :func:`in_hospital_cohort`, pushable to the scan."""
+    region = F.col("region_code_census")
+    return all_flags_set(*CORE_FLAGS) & region.isNotNull() & (region != cfg.wales_region)
+
+
 def country(cfg: StudyConfig = DEFAULT) -> Column:
     """Country of the census region: Wales, England, or NULL for an unknown region."""
     return country_from_region("region_code_census", cfg.wales_region)
@@ -52,7 +70,7 @@ def cohort_definitions(census: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFra
 
 def population_cohort(census: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Census persons passing all four inclusion criteria, with parsed dates and country."""
-    return census.where(in_population_cohort() == 1).select(
+    return census.where(all_flags_set(*CORE_FLAGS, "cen_pr_flag")).select(
         "census_person_id",
         F.col("age_census").alias("age"),
         F.col("sex_census").alias("sex"),

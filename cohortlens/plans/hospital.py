@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.functions import anchor_date, days_between, nullable_flag, parse_iso_date_prefix, whole_years
 from cohortlens.operators.aggregates import flag_rate
-from cohortlens.operators.cohort import in_hospital_cohort
+from cohortlens.operators.cohort import hospital_cohort_filter
 from cohortlens.sources.sinks import replace_table
 
 CONTACT_KEYS = ["newnhsno_hes", "dob_hes", "year", "type"]
@@ -120,7 +120,7 @@ def patients_by_year_type_approx(episodes: DataFrame, cfg: StudyConfig = DEFAULT
 
 def hospital_cohort(census: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Patient numbers (``final_nhs_number``) of the non-Welsh cohort, one row per census row."""
-    return census.where(in_hospital_cohort(cfg) == 1).select(F.col("final_nhs_number").alias("cohort_nhsno"))
+    return census.where(hospital_cohort_filter(cfg)).select(F.col("final_nhs_number").alias("cohort_nhsno"))
 
 
 def hospital_cohort_link(pya: DataFrame, census: DataFrame, cfg: StudyConfig = DEFAULT, distinct_cohort: bool = False) -> DataFrame:
