@@ -430,9 +430,14 @@ def coding_quality_report(spark, tables_dir):
     return reports.coding_quality_report(_t(spark, tables_dir), _outputs(spark, "coding_quality"), CFG)
 
 
+def profile_outputs(spark, tables_dir: str, name: str = "cohort_profile") -> reports.Outputs:
+    """The resumable output folder of a run named ``name`` over one input folder."""
+    return _outputs(spark, name, stable_for=tables_dir)
+
+
 def cohort_profile_run(spark, tables_dir):
     """Runs every analysis into a folder fixed per input folder, resuming a stopped run."""
-    return reports.cohort_profile_run(_t(spark, tables_dir), _outputs(spark, "cohort_profile", stable_for=tables_dir), CFG)
+    return reports.cohort_profile_run(_t(spark, tables_dir), profile_outputs(spark, tables_dir), CFG)
 
 
 # --- streams ----------------------------------------------------------------

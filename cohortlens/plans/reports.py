@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population
@@ -91,8 +92,20 @@ def sample_flow_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DE
     return flow
 
 
+def read_estimates_csv(spark: SparkSession, path: str, row_names: bool = False) -> DataFrame:
+    """Population estimates from a headed CSV with the declared schema.
+
+    ``row_names`` says the file starts with an unnamed row-number column, as
+    files written by R's ``write.csv`` do; it is dropped.
+    """
+    if not row_names:
+        return read_csv_table(spark, path, ESTIMATES_SCHEMA)
+    schema = T.StructType([T.StructField("_row", T.StringType())] + ESTIMATES_SCHEMA.fields)
+    return read_csv_table(spark, path, schema, row_name_column="_row")
+
+
 def population_coverage_report(
-    tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT, estimates_csv: str | None = None
+    tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT, estimates_csv: str | None = None, row_names: bool = False
 ) -> DataFrame:
     """Mid-year cohort against estimates: join checks and coverage by year, sex and band.
 
@@ -100,9 +113,7 @@ def population_coverage_report(
     declared estimates schema when ``estimates_csv`` is given.
     """
     spark = out.spark
-    est = (
-        read_csv_table(spark, estimates_csv, ESTIMATES_SCHEMA) if estimates_csv else tables.estimates()
-    )
+    est = read_estimates_csv(spark, estimates_csv, row_names) if estimates_csv else tables.estimates()
     members = cohort.members_with_linkage(tables.census(), tables.linkage(), [], cfg=cfg)
     midyear = out.put(
         "midyear_population",
@@ -135,6 +146,7 @@ def cohort_profile_run(
     out: Outputs,
     cfg: StudyConfig = DEFAULT,
     extract_version: str = "current",
+    estimates_csv: str | None = None,
 ) -> DataFrame:
     """Every analysis of the cohort profile in dependency order, extracts first.
 
@@ -155,7 +167,7 @@ def cohort_profile_run(
     death_coverage_report(tables, out, cfg, deaths_df=extract)
     hospital_coverage_report(tables, out, cfg)
     sample_flow_report(tables, out, cfg)
-    population_coverage_report(tables, out, cfg)
+    population_coverage_report(tables, out, cfg, estimates_csv)
     coding_quality_report(tables, out, cfg)
     parts = [
         spark.read.parquet(path).agg(
