@@ -99,3 +99,19 @@ def test_command_line_lists_every_analysis(capsys):
     assert main(["list"]) == 0
     names = {ln.split()[0] for ln in capsys.readouterr().out.splitlines()}
     assert {"death_coverage_by_year", "cohort_profile_run", "hospital_coverage", "midyear_population"} <= names
+
+
+def test_population_report_reads_estimates_from_r_style_csv(spark, tmp_path):
+    import csv
+
+    d = data_dir("odd")
+    est = CohortTables(spark, d).estimates().collect()
+    path = tmp_path / "pop_estimates.csv"
+    with open(path, "w", newline="") as f:
+        w = csv.writer(f, quoting=csv.QUOTE_NONNUMERIC)
+        w.writerow(["", "age", "sex", "year", "country", "population"])
+        for i, r in enumerate(est, 1):
+            w.writerow([str(i), r.age, r.sex, r.year, r.country, "NA" if r.population is None else r.population])
+    out = reports.Outputs(spark, str(tmp_path / "out"), resume=False)
+    by_band = reports.population_coverage_report(CohortTables(spark, d), out, estimates_csv=str(path), row_names=True)
+    assert bag(by_band.collect()) == bag(jobs.population_coverage_by_band(spark, d).collect())
