@@ -3,9 +3,10 @@
 A report writes each of its tables as Parquet under an output folder and
 hands results on through the written tables, not through cached memory:
 a written table cuts the lineage, survives the loss of executors, and is
-the file a reader of the report gets. With ``resume=True`` an output whose
-write already committed (its ``_SUCCESS`` marker exists) is reused as is,
-so a run stopped half-way picks up where it left off.
+the file a reader of the report gets. After a table's write commits, a
+marker is recorded under ``<folder>/_state``; with ``resume=True`` a table
+with a marker is reused as is, so a run stopped half-way picks up where it
+left off (a table written but not yet marked is simply written again).
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population
-from cohortlens.sources.sinks import output_complete, write_parquet
+from cohortlens.sources.sinks import completed_outputs, mark_committed, write_parquet
 from cohortlens.sources.tables import ESTIMATES_SCHEMA, CohortTables, read_csv_table
 
 
@@ -33,6 +34,7 @@ class Outputs:
     resume: bool = True
     written: dict[str, str] = field(default_factory=dict)
     reused: set[str] = field(default_factory=set)
+    _done: set[str] | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -40,10 +42,14 @@ class Outputs:
     def put(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         """Write ``build()`` as table ``name`` unless already complete; return the table as read back."""
         p = self.path(name)
-        if self.resume and output_complete(self.spark, p):
+        state = os.path.join(self.root, "_state")
+        if self.resume and self._done is None:
+            self._done = completed_outputs(self.spark, state)
+        if self.resume and name in self._done:
             self.reused.add(name)
         else:
             write_parquet(build(), p, partition_by)
+            mark_committed(self.spark, state, name)
         self.written[name] = p
         return self.spark.read.parquet(p)
 

@@ -63,10 +63,15 @@ def save_snapshot(df: DataFrame, name: str, version: str, path: str | None = Non
     return replace_table(df, versioned_name(name, version), path=path)
 
 
-def output_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+def mark_committed(spark: SparkSession, state_dir: str, name: str) -> None:
+    """Record that output ``name`` was written completely (a one-row marker table)."""
+    spark.range(1).selectExpr(f"'{name}' AS output").write.mode("overwrite").parquet(os.path.join(state_dir, f"output={name}"))
+
+
+def completed_outputs(spark: SparkSession, state_dir: str) -> set[str]:
+    """Names recorded by :func:`mark_committed` under ``state_dir``; none when it does not exist yet."""
     try:
-        spark.read.text(os.path.join(path, "_SUCCESS"))
+        rows = spark.read.parquet(state_dir).select("output").distinct().collect()
     except AnalysisException:
-        return False
-    return True
+        return set()
+    return {r.output for r in rows}
