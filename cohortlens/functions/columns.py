@@ -37,15 +37,20 @@ def parse_iso_date_prefix(c: ColumnOrName) -> Column:
     return parse_iso_date(F.substring(_c(c), 1, 10))
 
 
+# Years a date can hold; outside them a date built from parts is NULL instead of an error.
+MIN_YEAR, MAX_YEAR = 1, 9999
+
+
 def anchor_date(year: ColumnOrName, month: int, day: int, year_offset: int = 0) -> Column:
-    """The date ``day``/``month`` of ``year + year_offset``; NULL when the year is NULL."""
-    return F.make_date(_c(year) + F.lit(year_offset), F.lit(month), F.lit(day))
+    """The date ``day``/``month`` of ``year + year_offset``; NULL for a NULL or impossible year."""
+    y = _c(year) + F.lit(year_offset)
+    return F.when(y.between(MIN_YEAR, MAX_YEAR), F.make_date(y, F.lit(month), F.lit(day)))
 
 
 def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
-    """First day of a month; NULL when either part is NULL or the month is not 1 to 12."""
-    m = _c(month)
-    return F.when(m.between(1, 12), F.make_date(_c(year), m, F.lit(1)))
+    """First day of a month; NULL when either part is NULL, the month is not 1 to 12 or the year impossible."""
+    y, m = _c(year), _c(month)
+    return F.when(m.between(1, 12) & y.between(MIN_YEAR, MAX_YEAR), F.make_date(y, m, F.lit(1)))
 
 
 def in_window(c: ColumnOrName, start, end) -> Column:

@@ -238,7 +238,7 @@ FROM geo GROUP BY dodyr"""
 
 DEATH_COVERAGE_CELLS_SQL = f"""WITH {CELLS_CTE}
 SELECT ageinyrs, sex, dodyr, dodmt, deaths, deaths_in_census, deaths_in_census / deaths AS coverage,
-       CASE WHEN dodmt BETWEEN 1 AND 12 THEN make_date(dodyr, dodmt, 1) END AS dodym
+       CASE WHEN dodmt BETWEEN 1 AND 12 AND dodyr BETWEEN 1 AND 9999 THEN make_date(dodyr, dodmt, 1) END AS dodym
 FROM cells"""
 
 
@@ -260,7 +260,7 @@ DEATH_COVERAGE_BY_SEX_BAND_SQL = _rollup_sql("sex_label, age_grp", "banded", "WH
 DEATH_COVERAGE_BY_SEX_SQL = _rollup_sql("sex_label", "banded", "WHERE sex < 3")
 
 DEATH_COVERAGE_BY_MONTH_SQL = f"""WITH {CELLS_CTE}
-SELECT CASE WHEN dodmt BETWEEN 1 AND 12 THEN make_date(dodyr, dodmt, 1) END AS dodym, dodyr, dodmt,
+SELECT CASE WHEN dodmt BETWEEN 1 AND 12 AND dodyr BETWEEN 1 AND 9999 THEN make_date(dodyr, dodmt, 1) END AS dodym, dodyr, dodmt,
        CAST(sum(deaths) AS BIGINT) AS deaths, CAST(coalesce(sum(deaths_in_census), 0) AS BIGINT) AS deaths_in_census,
        coalesce(sum(deaths_in_census), 0) / sum(deaths) AS coverage
 FROM cells GROUP BY dodyr, dodmt"""

@@ -63,7 +63,7 @@ def _figure_series_sql() -> str:
 
     death = """
 sexband AS (SELECT sex_label, age_grp, coalesce(sum(deaths_in_census), 0) / sum(deaths) AS c FROM banded WHERE sex < 3 GROUP BY sex_label, age_grp),
-months AS (SELECT dodyr, dodmt, CASE WHEN dodmt BETWEEN 1 AND 12 THEN make_date(dodyr, dodmt, 1) END AS dodym,
+months AS (SELECT dodyr, dodmt, CASE WHEN dodmt BETWEEN 1 AND 12 AND dodyr BETWEEN 1 AND 9999 THEN make_date(dodyr, dodmt, 1) END AS dodym,
                   coalesce(sum(deaths_in_census), 0) / sum(deaths) AS c FROM cells GROUP BY dodyr, dodmt),
 years AS (SELECT dodyr, coalesce(sum(deaths_in_census), 0) / sum(deaths) AS c FROM cells GROUP BY dodyr)"""
     pop = f"""

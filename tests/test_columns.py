@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cohortlens.functions import age_band, capped, month_start, parse_compact_date, parse_iso_date_prefix, ratio, strip_spaces
+from cohortlens.functions import age_band, anchor_date, capped, month_start, parse_compact_date, parse_iso_date_prefix, ratio, strip_spaces
 from cohortlens.operators.aggregates import lenient_sum, strict_sum
 from cohortlens.operators.cohort import alive_years
 
@@ -70,3 +70,10 @@ def test_alive_years_agree_with_alive_on_each_midyear(spark):
     ).select("d", F.filter("a", lambda x: x.isNotNull()).alias("a"))
     got = df.select("d", alive_years(F.col("d")).alias("a"))
     assert sorted(map(tuple, expected.collect()), key=repr) == sorted(map(tuple, got.collect()), key=repr)
+
+
+def test_impossible_years_give_null_not_errors(spark):
+    df = spark.createDataFrame([(2011, 3), (99999, 3), (-4, 1), (0, 5)], "y int, m int")
+    got = [tuple(r) for r in df.select(month_start("y", "m"), anchor_date("y", 3, 31, year_offset=1)).collect()]
+    assert got[0] == (dt.date(2011, 3, 1), dt.date(2012, 3, 31))
+    assert got[1] == (None, None) and got[2] == (None, None)
