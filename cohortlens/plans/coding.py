@@ -60,6 +60,7 @@ def coding_missingness(unified: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFr
 
 
 def finish_missingness(df: DataFrame) -> DataFrame:
+    """Final columns of the missing-coding table from grid rows joined to their counts (n = 0 where none)."""
     return df.select(
         "year",
         "type",

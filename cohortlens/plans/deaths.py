@@ -77,7 +77,7 @@ def england_deaths_linked(geocoded: DataFrame, census: DataFrame, cfg: StudyConf
     weights = key_weights(census, "nhsno_deaths", in_death_cohort())
     eng = geocoded.where(F.col("ctry") == cfg.england_code)
     return attach_weights(eng, "nhsno", weights).select(
-        *[c for c in GEOCODED_COLUMNS],
+        *GEOCODED_COLUMNS,
         F.coalesce(F.col("link_rows"), F.lit(1)).cast("long").alias("pairs"),
         F.col("link_flag").alias("in_census"),
     )
@@ -108,23 +108,28 @@ def death_coverage_overall(cells: DataFrame) -> DataFrame:
 
 
 def death_coverage_by_year(cells: DataFrame) -> DataFrame:
+    """Deaths and deaths found in the cohort per year of death, NULL numerators counted as 0."""
     return _rollup(cells, ["dodyr"])
 
 
 def death_coverage_by_month(cells: DataFrame) -> DataFrame:
+    """Monthly series: one row per year and month of death, with the first day of the month."""
     out = _rollup(cells, ["dodyr", "dodmt"]).withColumn("dodym", month_start("dodyr", "dodmt"))
     return out.select("dodym", "dodyr", "dodmt", "deaths", "deaths_in_census", "coverage")
 
 
 def death_coverage_by_sex_year(cells: DataFrame) -> DataFrame:
+    """Coverage per sex code and year of death, every sex code kept."""
     return _rollup(cells, ["sex", "dodyr"])
 
 
 def with_age_group(df: DataFrame, age: str, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Add ``age_grp``: the ten-year band of column ``age`` (``90+`` at the top, NULL for negative or NULL)."""
     return df.withColumn("age_grp", age_band(age, cfg.band_width, cfg.band_top))
 
 
 def death_coverage_by_sex_year_band(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Coverage per sex code, year of death and age band."""
     return _rollup(with_age_group(cells, "ageinyrs", cfg), ["sex", "dodyr", "age_grp"])
 
 
@@ -133,10 +138,12 @@ def _two_sexes(cells: DataFrame, cfg: StudyConfig) -> DataFrame:
 
 
 def death_coverage_by_sex_band(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Coverage per sex label and age band over all years, for sex codes below the limit."""
     return _rollup(with_age_group(_two_sexes(cells, cfg), "ageinyrs", cfg), ["sex_label", "age_grp"])
 
 
 def death_coverage_by_sex(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Coverage per sex label over all years and ages, for sex codes below the limit."""
     return _rollup(_two_sexes(cells, cfg), ["sex_label"])
 
 

@@ -51,6 +51,7 @@ def population_figures(by_year: DataFrame, by_band: DataFrame, by_band_sex: Data
 
 
 def figure_series(death_parts: DataFrame, population_parts: DataFrame) -> DataFrame:
+    """All chart points: the death figures followed by the population figures."""
     return death_parts.unionByName(population_parts)
 
 

@@ -72,6 +72,7 @@ def patient_year_age_from_episodes(episodes: DataFrame, cfg: StudyConfig = DEFAU
 
 
 def hospital_contacts_undeduplicated(episodes: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Every studied episode as a contact row (number, birth date, year, type) with its age in days."""
     anchor = anchor_date("year", cfg.age_anchor_month, cfg.age_anchor_day, year_offset=1)
     return episodes.where(in_table_family(cfg)).select(
         *CONTACT_KEYS, days_between(anchor, parse_iso_date_prefix("dob_hes")).alias("age")
@@ -174,6 +175,7 @@ def hospital_coverage(link: DataFrame) -> DataFrame:
 
 
 def hospital_coverage_by_year(link: DataFrame) -> DataFrame:
+    """Distinct identified patients per year and type, those in the cohort, and the share."""
     return _coverage(link, ["year", "type"])
 
 

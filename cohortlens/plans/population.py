@@ -111,6 +111,7 @@ def _coverage(df: DataFrame) -> DataFrame:
 
 
 def population_coverage_by_sex(pve: DataFrame) -> DataFrame:
+    """England: cohort, estimate (strict sum) and percentage per year and sex."""
     out = _england(pve).groupBy("year", "sex").agg(
         F.sum("census").cast("long").alias("census"), strict_sum("population").alias("population")
     )
@@ -120,6 +121,7 @@ def population_coverage_by_sex(pve: DataFrame) -> DataFrame:
 
 
 def population_coverage_by_year(pve: DataFrame) -> DataFrame:
+    """England: cohort, estimate (strict sum) and percentage per year."""
     out = _england(pve).groupBy("year").agg(
         F.sum("census").cast("long").alias("census"), strict_sum("population").alias("population")
     )
