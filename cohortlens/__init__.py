@@ -11,4 +11,6 @@ Spark's own functions, so Catalyst can prune, push down and plan it.
 
 from cohortlens.config import StudyConfig
 
-__all__ = ["StudyConfig"]
+__version__ = "0.1.0"
+
+__all__ = ["StudyConfig", "__version__"]

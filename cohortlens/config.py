@@ -65,5 +65,11 @@ class StudyConfig:
     def years(self) -> list[int]:
         return list(range(self.first_year, self.last_year + 1))
 
+    def fingerprint(self) -> str:
+        """Short stable hash of every parameter, to tell runs with different settings apart."""
+        import hashlib
+
+        return hashlib.sha1(repr(self).encode()).hexdigest()[:10]
+
 
 DEFAULT = StudyConfig()

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from cohortlens import __version__
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
@@ -398,10 +399,16 @@ def join_audit(spark, tables_dir):
 
 
 def _outputs(spark, name: str, stable_for: str | None = None) -> reports.Outputs:
-    """Output folder of a report: fresh per call, or stable per input folder when resuming."""
+    """Output folder of a report: fresh per call, or stable when resuming.
+
+    A stable folder is keyed by the input folder, the library version and
+    the study parameters, so a run only ever resumes outputs made by the
+    same code with the same settings from the same inputs.
+    """
     if stable_for is None:
         return reports.Outputs(spark, run_folder(spark, os.path.join("reports", name, uuid.uuid4().hex)), resume=False)
-    tag = hashlib.sha1(os.path.abspath(stable_for).encode()).hexdigest()[:12]
+    key = f"{os.path.abspath(stable_for)}|{__version__}|{CFG.fingerprint()}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return reports.Outputs(spark, run_folder(spark, os.path.join("runs", f"{name}-{tag}")), resume=True)
 
 
