@@ -398,16 +398,28 @@ def join_audit(spark, tables_dir):
 # --- reports -----------------------------------------------------------------
 
 
+def _code_fingerprint() -> str:
+    """Hash of the package's source files: any change to the code changes it."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    h = hashlib.sha1(__version__.encode())
+    for folder, _, files in sorted(os.walk(root)):
+        for f in sorted(files):
+            if f.endswith(".py"):
+                with open(os.path.join(folder, f), "rb") as fh:
+                    h.update(f.encode() + fh.read())
+    return h.hexdigest()[:12]
+
+
 def _outputs(spark, name: str, stable_for: str | None = None) -> reports.Outputs:
     """Output folder of a report: fresh per call, or stable when resuming.
 
-    A stable folder is keyed by the input folder, the library version and
+    A stable folder is keyed by the input folder, the library's source and
     the study parameters, so a run only ever resumes outputs made by the
     same code with the same settings from the same inputs.
     """
     if stable_for is None:
         return reports.Outputs(spark, run_folder(spark, os.path.join("reports", name, uuid.uuid4().hex)), resume=False)
-    key = f"{os.path.abspath(stable_for)}|{__version__}|{CFG.fingerprint()}"
+    key = f"{os.path.abspath(stable_for)}|{_code_fingerprint()}|{CFG.fingerprint()}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return reports.Outputs(spark, run_folder(spark, os.path.join("runs", f"{name}-{tag}")), resume=True)
 
