@@ -9,11 +9,14 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution re-plans
-# joins from real sizes, coalesces small shuffle partitions and splits skewed
-# ones (a placeholder patient number can hold a large share of episodes).
+# joins from real sizes, coalesces small shuffle partitions to the advisory
+# size (not to one per core, which only adds tiny tasks on a shared cluster)
+# and splits skewed ones (a placeholder patient number can hold a large
+# share of episodes).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
