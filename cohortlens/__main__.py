@@ -15,17 +15,19 @@ import argparse
 import inspect
 import sys
 
-from cohortlens import jobs
+from cohortlens import jobs, steps
 
 
 def analyses() -> dict:
-    """Public ``name(spark, tables_dir)`` functions of :mod:`cohortlens.jobs`."""
+    """Public ``name(spark, tables_dir)`` functions of :mod:`cohortlens.jobs` and :mod:`cohortlens.steps`."""
     out = {}
-    for name, fn in vars(jobs).items():
-        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
-            continue
-        if list(inspect.signature(fn).parameters) == ["spark", "tables_dir"]:
-            out[name] = fn
+    for module in (jobs, steps):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            if [p.name for p in params[:2]] == ["spark", "tables_dir"] and all(p.default is not p.empty for p in params[2:]):
+                out.setdefault(name, fn)
     return out
 
 

@@ -31,8 +31,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a result table as headed CSV with ``NA`` for NULL, replacing what was there."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "NA").csv(path)
+    """Write a table as headed CSV with ``NA`` for NULL, replacing what was there.
+
+    Leading and trailing spaces are kept (the CSV writer trims them by
+    default), so text such as a patient number with a trailing space reads
+    back unchanged.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("nullValue", "NA")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     return path
 
 

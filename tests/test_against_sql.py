@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens import jobs
+from cohortlens import jobs, steps
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population, quality
 from tests.conftest import data_dir, duck
 from tests.util import bag
@@ -62,6 +62,27 @@ CASES = {
     "census_deaths_registered": (jobs.census_deaths_registered, quality.CENSUS_DEATHS_REGISTERED_SQL),
     "episode_admission_outside_year": (jobs.episode_admission_outside_year, quality.EPISODE_ADMISSION_OUTSIDE_YEAR_SQL),
     "linkage_by_method": (jobs.linkage_by_method, cohort.LINKAGE_BY_METHOD_SQL),
+    "table_scan": (steps.table_scan, steps.TABLE_SCAN_SQL),
+    "table_family_scan": (steps.table_family_scan, steps.TABLE_FAMILY_SCAN_SQL),
+    "csv_scan": (steps.csv_scan, steps.CSV_SCAN_SQL),
+    "csv_sink": (steps.csv_sink, steps.CSV_SINK_SQL),
+    "project_rename": (steps.project_rename, steps.PROJECT_RENAME_SQL),
+    "derive_columns": (steps.derive_columns, steps.DERIVE_COLUMNS_SQL),
+    "filter_rows": (steps.filter_rows, steps.FILTER_ROWS_SQL),
+    "date_window": (steps.date_window, steps.DATE_WINDOW_SQL),
+    "drop_null_keys": (steps.drop_null_keys, steps.DROP_NULL_KEYS_SQL),
+    "alive_at": (steps.alive_at, steps.ALIVE_AT_SQL),
+    "exclude_partial_period": (steps.exclude_partial_period, steps.EXCLUDE_PARTIAL_PERIOD_SQL),
+    "missing_code_flag": (steps.missing_code_flag, steps.MISSING_CODE_FLAG_SQL),
+    "link_events": (steps.link_events, steps.LINK_EVENTS_SQL),
+    "distinct_rows": (steps.distinct_rows, steps.DISTINCT_ROWS_SQL),
+    "sort_rows": (steps.sort_rows, population.MIDYEAR_POPULATION_SQL),
+    "preview_rows": (steps.preview_rows, steps.PREVIEW_ROWS_SQL),
+    "union_ragged": (steps.union_ragged, steps.UNION_RAGGED_SQL),
+    "normalise_key": (steps.normalise_key, steps.NORMALISE_KEY_SQL),
+    "parse_dates": (steps.parse_dates, steps.PARSE_DATES_SQL),
+    "anchor_date": (steps.anchor_date_step, steps.ANCHOR_DATE_STEP_SQL),
+    "age_in_days": (steps.age_in_days, hospital.HOSPITAL_CONTACTS_SQL),
     "death_coverage_report": (jobs.death_coverage_report, deaths.DEATH_COVERAGE_SUMMARY_SQL),
     "hospital_coverage_report": (jobs.hospital_coverage_report, hospital.HOSPITAL_COVERAGE_SQL),
     "sample_flow_report": (jobs.sample_flow_report, cohort.SAMPLE_FLOW_SQL),
