@@ -49,7 +49,8 @@ class Outputs:
             self.reused.add(name)
         else:
             write_parquet(build(), p, partition_by)
-            mark_committed(self.spark, state, name)
+            if self.resume:
+                mark_committed(self.spark, state, name)
         self.written[name] = p
         return self.spark.read.parquet(p)
 
