@@ -168,7 +168,7 @@ def census_deaths_registered(spark, tables_dir):
 
 
 def hospital_contacts(spark, tables_dir):
-    """Writes table ``hes_contacts`` (replacing it), returns it with the contract's column order."""
+    """Distinct contacts (number, birth date, year, type) with age in days; saved as table ``hes_contacts``, replacing it."""
     name = "hes_contacts"
     hospital.save_hospital_contacts(_t(spark, tables_dir).episodes(), name, os.path.join(run_folder(spark, "tables"), name), CFG)
     return spark.table(name).select(*hospital.CONTACT_KEYS, "age")
@@ -482,7 +482,7 @@ def _stream_source(spark, tables_dir: str, table: str) -> tuple[str, str | None]
 
 
 def death_coverage_stream(spark, tables_dir):
-    """Streams the registrations file of ``tables_dir`` to completion; returns the final yearly table."""
+    """Death coverage by year kept current as registrations arrive (here streamed to the end of the file)."""
     t = _t(spark, tables_dir)
     work = _stream_folder(spark, "death_coverage")
     source, glob = _stream_source(spark, tables_dir, "death_registrations")
@@ -492,7 +492,7 @@ def death_coverage_stream(spark, tables_dir):
 
 
 def coding_missingness_stream(spark, tables_dir):
-    """Streams the episodes file of ``tables_dir`` to completion; returns the final 22-row table."""
+    """Missing-coding rates per year and type kept current as episodes arrive (here streamed to the end of the file)."""
     work = _stream_folder(spark, "coding_missingness")
     source, glob = _stream_source(spark, tables_dir, "hospital_episodes")
     q = run_coding_missingness_stream(spark, source, work, CFG, glob=glob)
