@@ -48,15 +48,27 @@ def write_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def replace_table(df: DataFrame, name: str, path: str | None = None, partition_by: list[str] | None = None) -> str:
+def replace_table(
+    df: DataFrame,
+    name: str,
+    path: str | None = None,
+    partition_by: list[str] | None = None,
+    bucket_by: tuple[int, str] | None = None,
+) -> str:
     """Drop catalog table ``name`` if it exists, then recreate it from ``df``.
 
     With ``path`` the table is external and its files live there; otherwise
-    they live in the session's warehouse.
+    they live in the session's warehouse. ``bucket_by=(n, column)`` stores
+    the rows hashed into ``n`` buckets on ``column`` (sorted within each), so
+    later joins on that column with ``n`` shuffle partitions read the table
+    without shuffling it.
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     w = _partitioned(df, partition_by).mode("overwrite").format("parquet")
+    if bucket_by:
+        n, column = bucket_by
+        w = w.bucketBy(n, column).sortBy(column)
     if path:
         w = w.option("path", path)
     w.saveAsTable(name)

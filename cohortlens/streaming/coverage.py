@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from cohortlens.operators.aggregates import lenient_sum
 from cohortlens.operators.cohort import in_death_cohort
 from cohortlens.operators.linkage import key_weights
 from cohortlens.plans import coding, deaths
-from cohortlens.sources.sinks import write_parquet
+from cohortlens.sources.sinks import replace_table, write_parquet
 from cohortlens.sources.tables import DEATHS_SCHEMA, EPISODES_SCHEMA
 
 
@@ -80,13 +81,19 @@ def run_death_coverage_stream(
 ) -> StreamingQuery:
     """Start the stream; the current table is at ``<work_dir>/result``.
 
-    The census weights are written once under ``work_dir`` before the stream
-    starts, so each micro-batch joins a small stored table instead of
-    re-aggregating the census.
+    The census weights are saved once under ``work_dir`` before the stream
+    starts, so each micro-batch joins a stored table instead of
+    re-aggregating the census. The table is bucketed on the death number
+    into as many buckets as the session has shuffle partitions: a
+    micro-batch then shuffles only its own registrations to meet it, never
+    the weights (streaming queries run without adaptive execution, so a
+    large static side would otherwise be shuffled in every batch).
     """
     weights_path = os.path.join(work_dir, "census_death_weights")
-    write_parquet(census_death_weights(census), weights_path)
-    weights = spark.read.parquet(weights_path)
+    name = "census_death_weights_" + hashlib.sha1(os.path.abspath(work_dir).encode()).hexdigest()[:12]
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    replace_table(census_death_weights(census), name, path=weights_path, bucket_by=(buckets, "link_key"))
+    weights = spark.table(name)
     stream = read_stream(spark, source, DEATHS_SCHEMA, files_per_batch, glob)
     updates = death_coverage_updates(stream, postcodes, weights, cfg)
     return _start(updates, os.path.join(work_dir, "checkpoint"), lambda b: b, os.path.join(work_dir, "result"), "death_coverage", available_now)

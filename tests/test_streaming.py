@@ -73,3 +73,28 @@ def test_stream_jobs_read_single_files_and_part_folders(spark, tmp_path):
     for tables in (d, folder):
         assert bag(jobs.death_coverage_stream(spark, tables).collect()) == bag(jobs.death_coverage_by_year(spark, tables).collect())
         assert bag(jobs.coding_missingness_stream(spark, tables).collect()) == bag(jobs.coding_missingness(spark, tables).collect())
+
+
+def test_death_stream_reads_weights_bucketed(spark, tmp_path):
+    import contextlib
+    import io
+
+    t = CohortTables(spark, data_dir("odd"))
+    source = tmp_path / "source"
+    source.mkdir()
+    staged = split_into(spark, t.deaths(), str(tmp_path / "stage"), 1)
+    arrive(staged[0], str(source), "a.parquet")
+    q = run_death_coverage_stream(spark, str(source), t.postcodes(), t.census(), str(tmp_path / "work"))
+    q.awaitTermination()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        q.explain()
+    lines = buf.getvalue().splitlines()
+    at = [i for i, ln in enumerate(lines) if "census_death_weights" in ln and "FileScan" in ln]
+    assert at
+    # Between the weights scan and its join there is no hash exchange: the weights are
+    # broadcast (small tables) or read bucketed, never shuffled per micro-batch.
+    i = at[0] - 1
+    while "Join" not in lines[i]:
+        assert "Exchange hashpartitioning" not in lines[i]
+        i -= 1
