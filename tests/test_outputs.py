@@ -115,3 +115,29 @@ def test_population_report_reads_estimates_from_r_style_csv(spark, tmp_path):
     out = reports.Outputs(spark, str(tmp_path / "out"), resume=False)
     by_band = reports.population_coverage_report(CohortTables(spark, d), out, estimates_csv=str(path), row_names=True)
     assert bag(by_band.collect()) == bag(jobs.population_coverage_by_band(spark, d).collect())
+
+
+def test_sizing_conf_bounds():
+    from cohortlens.session import sizing_conf
+
+    big = sizing_conf(100 * 1024**4, 5000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 40960
+    small = sizing_conf(6 * 1024**2, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    capped = sizing_conf(10 * 1024**5, 10)
+    assert int(capped["spark.sql.shuffle.partitions"]) == 50_000
+
+
+def test_command_line_writes_a_query_as_csv(spark, tmp_path):
+    from cohortlens.__main__ import main
+
+    out = str(tmp_path / "by_year")
+    assert main(["query", "death_coverage_by_year", "--tables", data_dir("odd"), "--out", out, "--csv"]) == 0
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [T.StructField("dodyr", T.IntegerType()), T.StructField("deaths", T.LongType()),
+         T.StructField("deaths_in_census", T.LongType()), T.StructField("coverage", T.DoubleType())]
+    )
+    back = read_csv_table(spark, out, schema)
+    assert bag(back.collect()) == bag(jobs.death_coverage_by_year(spark, data_dir("odd")).collect())
