@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .decontamination import contaminated
 from .language_model import held_out_scores
 from .mixing import mixed_copies
 from .sharding import kd_shards
 from .simhash import simhash_groups
+from .token_counts import token_counts
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +39,13 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of every document under a model learned from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return held_out_scores(table(spark, tables_dir, "documents"), held_out)
+
+
+def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of greedy vocabulary tokens in every document."""
+    return token_counts(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, edited copies included, with their alignment scores."""
+    return contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
