@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .saving import saved
+
 WORD = r"[^\x20\x09-\x0D]+"
 BINS = 4096
+MOST_BROADCAST = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -43,8 +46,8 @@ def target_sizes(sources: DataFrame, most: int = 3) -> DataFrame:
     )
 
 
-def mixed_copies(docs: DataFrame, weigh=cyclic_weight, most: int = 3, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """Columns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` for every row of ``docs``.
+def with_copies(docs: DataFrame, weigh=cyclic_weight, most: int = 3, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """``docs`` with a struct column ``mix`` of ``size``, ``source_size``, ``target`` and ``copies``.
 
     A source's repetition rate is its target over its size. A document gets
     the rate's whole part in copies, and one more if its seeded hash falls below a
@@ -56,25 +59,30 @@ def mixed_copies(docs: DataFrame, weigh=cyclic_weight, most: int = 3, seed: int
     Texts that are null or without words have size 0. Null sources are one
     source. Repeated rows are decided alike. Empty input gives no rows.
     """
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")).withColumn(
-        "bin", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BINS))
+    columns = docs.columns
+    rows = docs.select(
+        F.struct(*columns).alias("row"), F.col(source).alias("of"), word_count(F.col(text)).alias("size"), F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(BINS)).alias("bin")
     )
-    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("words"))
-    rates = target_sizes(weigh(bins.groupBy("source").agg(F.sum("words").alias("source_size"))), most).withColumn(
-        "rate", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    bins = saved(rows.groupBy(F.col("of").alias("source"), "bin").agg(F.sum("size").alias("words")))
+    rates = target_sizes(weigh(bins.groupBy("source").agg(F.sum("words").alias("source_size"))), most).select(
+        F.col("source").alias("name"), "source_size", "target", F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).alias("rate")
     )
-    running = F.sum("words").over(Window.partitionBy(bins.source).orderBy("bin"))
+    below = F.sum("words").over(Window.partitionBy("source").orderBy("bin"))
     wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
-    edges = (
-        bins.withColumn("below", running)
-        .join(rates.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
-        .groupBy("source", "source_size", "target", "rate")
-        .agg(
-            F.min_by(F.col("bin") + 1, F.abs(F.col("below") - wanted)).alias("edge"),
-            F.min(F.abs(F.col("below") - wanted)).alias("off"),
-        )
-        .select(F.col("source").alias("of"), "source_size", "target", F.floor("rate").alias("whole"), F.when(F.col("off") < wanted, F.col("edge")).otherwise(0).alias("edge"))
-    )
-    return rows.join(edges, F.col("source").eqNullSafe(F.col("of")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("whole") + (F.col("bin") < F.col("edge")).cast("int")).alias("copies")
+    off = F.abs(F.col("below") - wanted)
+    cuts = saved(
+        bins.withColumn("below", below)
+        .join(rates, F.col("source").eqNullSafe(F.col("name")))
+        .groupBy("name", "source_size", "target", "rate")
+        .agg(F.min(F.struct(off.alias("off"), (F.col("bin") + 1).alias("edge"))).alias("best"), F.first(wanted).alias("wanted"))
+        .select("name", "source_size", "target", F.floor("rate").alias("whole"), F.when(F.col("best.off") < F.col("wanted"), F.col("best.edge")).otherwise(0).alias("edge"))
     )
+    if cuts.count() <= MOST_BROADCAST:
+        cuts = F.broadcast(cuts)
+    copies = (F.col("whole") + (F.col("bin") < F.col("edge")).cast("int")).alias("copies")
+    return rows.join(cuts, F.col("of").eqNullSafe(F.col("name"))).select("row.*", F.struct("size", "source_size", "target", copies).alias("mix"))
+
+
+def mixed(docs: DataFrame, **options) -> DataFrame:
+    """Each row of ``docs`` as often as the mix takes it; columns stay as they are."""
+    return with_copies(docs, **options).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))).alias("mix")).drop("mix")

@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from .decontamination import contaminated
 from .language_model import held_out_scores
-from .mixing import mixed_copies
+from .line_dedup import without_repeated_lines
+from .mixing import with_copies
+from .quality import quality
 from .sharding import kd_shards
 from .simhash import simhash_groups
 from .token_counts import token_counts
+from .toxicity import train, with_toxicity
+from .vector_search import nearest
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -25,8 +29,8 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources at weights 1, 2, 3 takes, repeats counted."""
-    mixed = mixed_copies(table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return with_copies(docs).select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"), "source")
 
 
 def equal_byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,3 +53,27 @@ def token_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items found in documents, edited copies included, with their alignment scores."""
     return contaminated(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four fifths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    network = train(docs, table(spark, tables_dir, "labels"), ~held_out)
+    scored = with_toxicity(docs, network, "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without runs of 50 words or more that occur earlier."""
+    return without_repeated_lines(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth id."""
+    return nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from rules without any labels."""
+    return quality(table(spark, tables_dir, "documents"))
