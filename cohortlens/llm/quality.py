@@ -23,7 +23,8 @@ ABSTAIN, BAD, GOOD = 0, 1, 2
 RULES = 5
 # Expected shares of abstentions, bad and good votes on good texts, and on bad ones, which mostly break one rule only.
 EXPECTED = (np.array([0.1, 0.002, 0.898]), np.array([0.1, 0.3, 0.6]))
-BELIEF = 0.05
+# How many times the corpus those shares weigh: rules seldom blame good texts, but what they see in bad ones is learned.
+BELIEF = (5.0, 0.05)
 LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 CAPITAL = np.array([65 <= b <= 90 for b in range(256)])
 SYMBOL = np.array([33 <= b < 127 and not chr(b).isalnum() and chr(b) not in ".,'\"-" for b in range(256)])
@@ -55,19 +56,19 @@ def trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndar
     """Chance that each pattern of votes belongs to a good text.
 
     Each rule has its own chances to vote good, bad or not at all on good
-    and on bad texts. They start from ``EXPECTED``, which keeps the weight of a
-    ``BELIEF``-th of all texts, and then follow the votes: how likely each text
+    and on bad texts. They start from ``EXPECTED``, which keeps its weight of
+    ``BELIEF``, and then follow the votes: how likely each text
     is good and how each rule votes are estimated in turn.
     """
     total = counts.sum()
     good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
-        for weight, expected, sign in ((good, EXPECTED[0], 1), (1 - good, EXPECTED[1], -1)):
+        for weight, expected, belief, sign in zip((good, 1 - good), EXPECTED, BELIEF, (1, -1)):
             held = counts * weight
             odds += sign * np.log(held.sum() + 1)
             for rule in range(patterns.shape[1]):
-                seen = np.bincount(patterns[:, rule], held, minlength=3) + BELIEF * total * expected
+                seen = np.bincount(patterns[:, rule], held, minlength=3) + belief * total * expected
                 odds += sign * np.log(seen / seen.sum())[patterns[:, rule]]
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return good
