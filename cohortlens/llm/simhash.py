@@ -101,7 +101,8 @@ def with_possible_neighbours(prints: DataFrame, radius: int) -> DataFrame:
     for dropped in THIRDS:
         kept = [b for third in THIRDS if third is not dropped for b in third]
         keep = signed(sum(1 << b for b in kept))
-        keys.append(F.transform(F.lit(flips(kept, reach)), lambda flip, keep=keep: F.col("fingerprint").bitwiseAND(F.lit(keep)).bitwiseXOR(flip)))
+        part = F.col("fingerprint").bitwiseAND(F.lit(keep))
+        keys.append(F.transform(F.lit(flips(kept, reach)), part.bitwiseXOR))
     meeting = Window.partitionBy("key")
     return (
         prints.select("fingerprint", F.explode(F.concat(*keys)).alias("key"))
