@@ -166,7 +166,7 @@ def count_parts(texts: DataFrame, parts: int) -> DataFrame:
             )
             built = build_filter(pairs, pair_n)
             yield pa.RecordBatch.from_pydict(
-                {"part": [part], "words": [keys.tobytes()], "counts": [n.tobytes()], "filter": [built], "tokens": [int(n.sum())], "distinct": [len(keys)], "bytes": [16 * len(keys) + len(built)]},
+                {"part": [part], "words": [keys.tobytes()], "counts": [np.minimum(n, 0xFFFFFFFF).astype(np.uint32).tobytes()], "filter": [built], "tokens": [int(n.sum())], "distinct": [len(keys)], "bytes": [12 * len(keys) + len(built)]},
                 pa.schema([("part", pa.int32()), ("words", pa.binary()), ("counts", pa.binary()), ("filter", pa.binary()), ("tokens", pa.int64()), ("distinct", pa.int64()), ("bytes", pa.int64())]),
             )
 
@@ -190,11 +190,15 @@ def slice_ranges(counts: DataFrame, most: int) -> list[tuple[int, int]]:
 
 def load_slice(counts: DataFrame, parts: int, low: int, high: int) -> Slice:
     columns = ("words", "counts", "filter")
-    rows = {r.part: r for r in counts.where(F.col("part").between(low, high)).select("part", *columns).collect()}
-    held = [[rows[p][c] if p in rows else b"" for p in range(low, high + 1)] for c in columns]
-    filters = [x or bytes(BLOCK_BITS // 8) for x in held[2]]
-    blocks = np.array([len(x) * 8 // BLOCK_BITS for x in filters], np.int64)
-    joined = [np.frombuffer(b"".join(x), kind) for x, kind in zip((*held[:2], filters), (np.uint64, np.int64, np.uint8))]
+    held = [[np.zeros(0, kind)] * (high - low + 1) for kind in (np.uint64, np.uint32, np.uint8)]
+    held[2] = [np.zeros(BLOCK_BITS // 8, np.uint8)] * (high - low + 1)
+    for row in counts.where(F.col("part").between(low, high)).select("part", *columns).toLocalIterator():
+        for parts_held, name in zip(held, columns):
+            parts_held[row.part - low] = np.frombuffer(row[name], parts_held[0].dtype)
+    blocks = np.array([len(x) * 8 // BLOCK_BITS for x in held[2]], np.int64)
+    joined = []
+    while held:
+        joined.append(np.concatenate(held.pop(0)))
     return Slice(parts, low, *joined, blocks, np.cumsum(blocks) - blocks)
 
 

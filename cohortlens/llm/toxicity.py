@@ -25,6 +25,7 @@ WORD_ROWS, CHAR_ROWS, DIM, HIDDEN = 1 << 13, 1 << 14, 8, 8
 CHAR_INPUTS = 3
 BATCH = 256
 WINDOWS_AT_ONCE = 4096
+TEXTS_AT_ONCE = 200
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -146,21 +147,26 @@ def telling_windows(text: pa.Array, label: np.ndarray, seed: int) -> tuple[np.nd
     word whose beginning occurs most one-sidedly in toxic texts, counted once per
     text. Clean texts give their own most suspicious window and a random one.
     """
-    found = words(text, SEPARATORS)
-    inputs, rows = word_inputs(found), found.rows
+    inputs, counts = [], []
+    for i in range(0, len(text), TEXTS_AT_ONCE):  # a sample's words at once would take far more memory than its text
+        found = words(text[i : i + TEXTS_AT_ONCE], SEPARATORS)
+        inputs.append(word_inputs(found)[:-1])
+        counts.append(found.counts)
+    inputs, counts = np.concatenate([*inputs, np.zeros((1, 4), np.int32)]), np.concatenate(counts)
+    first, rows = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(counts)), counts)
     starts = inputs[:-1, 1]
     seen = np.unique(rows.astype(np.int64) * CHAR_ROWS + starts)
     toxic, clean = (np.bincount(seen[label[seen // CHAR_ROWS] == k] % CHAR_ROWS, minlength=CHAR_ROWS) for k in (1, 0))
     odds = np.log((toxic + 0.5) / max(1, (label == 1).sum())) - np.log((clean + 2.0) / max(1, (label == 0).sum()))
-    full = np.flatnonzero(found.counts)
-    suspicious = np.lexsort((-odds[starts], rows))[found.first[full]]
+    full = np.flatnonzero(counts)
+    suspicious = np.lexsort((-odds[starts], rows))[first[full]]
     rng = np.random.default_rng(seed)
-    anywhere = found.first[full] + (rng.random(len(full)) * found.counts[full]).astype(np.int64)
+    anywhere = first[full] + (rng.random(len(full)) * counts[full]).astype(np.int64)
     centre = np.concatenate([suspicious, anywhere[label[full] == 0]])
     row, kind = rows[centre], np.concatenate([label[full], np.zeros((label[full] == 0).sum(), label.dtype)])
-    begin = np.maximum(found.first[row], centre - rng.integers(0, WINDOW, len(centre)))
+    begin = np.maximum(first[row], centre - rng.integers(0, WINDOW, len(centre)))
     at = begin[:, None] + np.arange(WINDOW)
-    return inputs[np.where(at < found.first[row + 1][:, None], at, len(inputs) - 1)], kind
+    return inputs[np.where(at < first[row + 1][:, None], at, len(inputs) - 1)], kind
 
 
 def fit(text: pa.Array, label: np.ndarray, epochs: int = 5, seed: int = 1) -> Network:
@@ -182,7 +188,7 @@ def fit(text: pa.Array, label: np.ndarray, epochs: int = 5, seed: int = 1) -> Ne
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g * g - square[k])
             net.p[k] -= 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
-    odds = np.concatenate([net.text_odds(text[i : i + 200]) for i in range(0, len(text), 200)])
+    odds = np.concatenate([net.text_odds(text[i : i + TEXTS_AT_ONCE]) for i in range(0, len(text), TEXTS_AT_ONCE)])
     order = np.argsort(odds)
     wrong = np.concatenate([[0], np.cumsum(label[order] == 1)]) / (label == 1).sum() + (np.concatenate([np.cumsum((label[order] == 0)[::-1])[::-1], [0]])) / (label == 0).sum()
     edges = np.concatenate([[odds[order[0]] - 2], (odds[order][1:] + odds[order][:-1]) / 2, [odds[order[-1]] + 2]])
