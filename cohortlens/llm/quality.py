@@ -21,8 +21,8 @@ from .text import pieces, row_sums, text_bytes, words
 FEATURES = 1 << 11
 ABSTAIN, BAD, GOOD = 0, 1, 2
 RULES = 5
-# Expected shares of abstentions, bad and good votes on good texts, and on bad ones, which mostly break one rule only.
-EXPECTED = (np.array([0.1, 0.002, 0.898]), np.array([0.1, 0.3, 0.6]))
+# Expected share of bad votes on good texts, and on bad ones, which mostly break one rule only.
+EXPECTED = (0.002, 0.3)
 # How many times the corpus those shares weigh: rules seldom blame good texts, but what they see in bad ones is learned.
 BELIEF = (5.0, 0.05)
 LETTER = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
@@ -60,7 +60,8 @@ def trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndar
     ``BELIEF``, and then follow the votes: how likely each text
     is good and how each rule votes are estimated in turn.
     """
-    total = counts.sum()
+    total = max(1.0, counts.sum())
+    other = [np.bincount(votes, counts, minlength=3) * [1, 0, 1] + [1, 0, 1] for votes in patterns.T]
     good = np.where((patterns == BAD).any(axis=1), 0.1, 0.9)
     for _ in range(rounds):
         odds = np.zeros(len(patterns))
@@ -68,7 +69,8 @@ def trust(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndar
             held = counts * weight
             odds += sign * np.log(held.sum() + 1)
             for rule in range(patterns.shape[1]):
-                seen = np.bincount(patterns[:, rule], held, minlength=3) + belief * total * expected
+                usual = (1 - expected) * other[rule] / other[rule].sum() + expected * np.array([0, 1, 0])
+                seen = np.bincount(patterns[:, rule], held, minlength=3) + belief * total * usual
                 odds += sign * np.log(seen / seen.sum())[patterns[:, rule]]
         good = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return good
