@@ -23,13 +23,13 @@ def strip_spaces(c: ColumnOrName) -> Column:
 
 
 def parse_compact_date(c: ColumnOrName) -> Column:
-    """Read ``yyyyMMdd`` text as a date; NULL, junk or impossible dates give NULL."""
-    return F.try_to_date(_c(c), "yyyyMMdd")
+    """Read ``yyyyMMdd`` text as a date; anything but eight digits with a real month and day gives NULL."""
+    return F.when(_c(c).rlike(r"^[0-9]{8}\z"), F.try_to_date(_c(c), "yyyyMMdd"))
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd`` text as a date; anything else gives NULL."""
-    return F.try_to_date(_c(c), "yyyy-MM-dd")
+    return F.when(_c(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(_c(c), "yyyy-MM-dd"))
 
 
 def parse_iso_date_prefix(c: ColumnOrName) -> Column:

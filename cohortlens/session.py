@@ -25,7 +25,6 @@ def sizing_conf(
     total_cores: int,
     shuffled_fraction: float = 0.1,
     partition_bytes: int = 256 * 1024**2,
-    max_partitions: int = 50_000,
 ) -> dict[str, str]:
     """Scan and shuffle settings for reading ``input_bytes`` on ``total_cores`` cores.
 
@@ -38,7 +37,7 @@ def sizing_conf(
     advisory size and splits skewed ones. Scans are split at the same size.
     """
     shuffled = input_bytes * shuffled_fraction
-    parts = min(max_partitions, max(3 * total_cores, math.ceil(shuffled / partition_bytes)))
+    parts = max(3 * total_cores, math.ceil(shuffled / partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

@@ -18,6 +18,11 @@ def test_parse_compact_date(spark):
     assert got == [dt.date(2011, 3, 15), None, None, None, None, None, None]
 
 
+def test_signed_and_overlong_years_are_no_dates(spark):
+    assert one(spark, parse_compact_date("s"), "s string", ["-20110327", "+120110327", "20110327\n"]) == [None] * 3
+    assert one(spark, parse_iso_date_prefix("s"), "s string", ["-201-03-27", "+2011-03-2"]) == [None] * 2
+
+
 def test_parse_iso_prefix(spark):
     got = one(spark, parse_iso_date_prefix("s"), "s string", ["1799-12-31 00:00:00", "1990-01-00 00:00:00", None])
     assert got == [dt.date(1799, 12, 31), None, None]

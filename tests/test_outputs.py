@@ -124,8 +124,8 @@ def test_sizing_conf_bounds():
     assert int(big["spark.sql.shuffle.partitions"]) == 40960
     small = sizing_conf(6 * 1024**2, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
-    capped = sizing_conf(10 * 1024**5, 10)
-    assert int(capped["spark.sql.shuffle.partitions"]) == 50_000
+    huge = sizing_conf(10 * 1024**5, 10)
+    assert int(huge["spark.sql.shuffle.partitions"]) * 256 * 1024**2 >= 1024**5
 
 
 def test_command_line_writes_a_query_as_csv(spark, tmp_path):
