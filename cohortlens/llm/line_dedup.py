@@ -3,7 +3,7 @@
 A document's lines are hashed and read in windows that hold at least a given
 number of words. Each window's smallest line is a fingerprint, so documents that
 share enough text choose the same lines in it. Documents are joined where
-fingerprints and the lines after them agree, matches are extended line by line
+fingerprints and the windows that chose them agree, matches are extended line by line
 both ways, and runs that are long enough are deleted wherever they are not the
 first. Everything is expressed in DataFrame functions.
 """
@@ -17,24 +17,31 @@ from .saving import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 DOC = ("doc", "version")
+STEP = 1 << 24
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
-    """One narrow row per line: its document, place, hash, words and the words before it."""
+    """One narrow row per line: its document, place, hash, words and ``start``, which orders a document's lines.
+
+    ``start`` counts the words before the line in steps of ``STEP`` and adds its
+    place, so that lines without words have an order of their own too.
+    """
     each = F.transform(F.split("text", "\n", -1), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(WORD)).alias("words")))
     rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("version"), F.posexplode(each).alias("at", "line"))
     before = Window.partitionBy(*DOC).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    return rows.select(*DOC, "at", "line.*").distinct().withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    return rows.select(*DOC, "at", "line.*").distinct().withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)) * STEP + F.col("at"))
 
 
 def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """The lines chosen by some window, each with ``key``, a hash of it and the lines up to ``min_words`` words on."""
-    ahead = Window.partitionBy(*DOC).orderBy("before").rangeBetween(0, min_words - 1)
-    windows = lines.select(
-        *DOC, "at", F.xxhash64(F.collect_list("hash").over(ahead)).alias("key"), F.sum("words").over(ahead).alias("held"), F.min(F.struct("hash", "at")).over(ahead)["at"].alias("chosen")
-    ).where(F.col("held") >= min_words)
-    chosen = windows.select(*DOC, F.col("chosen").alias("at")).distinct()
-    return windows.select(*DOC, "at", "key").join(chosen, [*DOC, "at"])
+    """The line ``at`` chosen by each window of ``min_words`` words or more, with ``key``, a hash of the window.
+
+    A window starts at every line and ends with the line that completes its words,
+    so any run of ``min_words`` words holds a whole window at its start.
+    """
+    ahead = Window.partitionBy(*DOC).orderBy("start").rangeBetween(0, min_words * STEP - 1)
+    return lines.select(
+        *DOC, F.xxhash64(F.collect_list("hash").over(ahead)).alias("key"), F.sum("words").over(ahead).alias("held"), F.min(F.struct("hash", "at")).over(ahead)["at"].alias("at")
+    ).where(F.col("held") >= min_words).drop("held")
 
 
 def _earlier(a: list[str], b: list[str]) -> Column:
@@ -63,10 +70,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "
     """Columns ``doc_id``, ``text`` without its repeated runs, and ``removed``, the number of lines deleted.
 
     Documents come in the order of their ids; of a run that repeats, the first
-    place stays. A later exact copy loses all its lines and has empty text. A run
-    is found surely if it holds twice ``min_words`` words, and shorter ones
-    from ``min_words`` on where a fingerprint falls to their start. Null texts and
-    rows without an id stay as they are; repeated rows are treated alike.
+    place stays. A later exact copy loses all its lines and has empty text. Every
+    run of ``min_words`` words or more is found. Its last lines, of fewer words than
+    that, can stay if the lines before them occur still earlier with another end.
+    Null texts and rows without an id stay as they are; repeated rows are treated alike.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     gone = repeated_lines(saved(hashed_lines(docs)), min_words).groupBy(*DOC).agg(F.collect_set("at").alias("gone"))

@@ -130,6 +130,30 @@ def test_later_repeated_runs_are_deleted(spark):
     assert got == {1: rows[0][1], 2: f"{own[2]}\n{own[3]}", 3: None, 4: "", 5: own[2]}
 
 
+def test_every_run_of_fifty_words_is_found(spark):
+    rng = random.Random(8)
+    pool = [prose(rng.randint(3, 30)) for _ in range(12)] + ["", " "]
+    passages = [[rng.choice(pool) for _ in range(rng.randint(2, 6))] for _ in range(8)]
+    texts = [[line for _ in range(4) for line in (rng.choice(passages) if rng.random() < 0.6 else [prose(rng.randint(0, 20))])] for _ in range(40)]
+    rows = [(i, "\n".join(t)) for i, t in enumerate(texts)]
+    got = {(r.doc, r.at) for r in line_dedup.repeated_lines(line_dedup.hashed_lines(spark.createDataFrame(rows, "doc_id long, text string")), 50).collect()}
+    places = [(d, i) for d, t in enumerate(texts) for i in range(len(t))]
+    sure, possible = set(), set()
+    for d, i in places:
+        for e, j in places:
+            if (e, j) >= (d, i):
+                break
+            n = words = whole = 0
+            while i + n < len(texts[d]) and j + n < len(texts[e]) and texts[d][i + n] == texts[e][j + n]:
+                words += len(texts[d][i + n].split())
+                n += 1
+                whole = whole or (n if words >= 50 else 0)
+            if whole:
+                sure |= {(d, i + k) for k in range(whole)}
+                possible |= {(d, i + k) for k in range(n)}
+    assert sure and sure <= got <= possible
+
+
 def test_nearest_vectors_match_brute_force(spark):
     x = np.random.default_rng(2).standard_normal((600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(600, None), (601, [0.0] * 16), (602, [float("nan")] * 16), (603, x[0].tolist())]
