@@ -43,10 +43,10 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
         s.add_argument("--shared", help="shared folder for written tables (spark.checkpoint.dir)")
         s.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
-    pr.add_argument("--run", help="name of the run folder; a new name starts afresh, the same name resumes")
+    pr.add_argument("--run", help="name of the run folder; it resumes a stopped run and refuses other inputs")
     pr.add_argument("--estimates-csv", help="population estimates as a headed CSV instead of the Parquet table")
     q.add_argument("--out", help="write the result here instead of showing it")
-    q.add_argument("--csv", action="store_true", help="write CSV (headed, NA for NULL) instead of Parquet")
+    q.add_argument("--csv", action="store_true", help="write headed CSV instead of Parquet")
     q.add_argument("--show", type=int, default=50, help="rows to show when not writing")
     args = p.parse_args(argv)
 
@@ -65,16 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.shared:
         spark.sparkContext.setCheckpointDir(args.shared)
     if args.cmd == "profile":
-        if args.run or args.estimates_csv:
-            from cohortlens.plans import reports
-            from cohortlens.session import run_folder
-            from cohortlens.sources.tables import CohortTables
-
-            folder = run_folder(spark, f"runs/{args.run}") if args.run else None
-            out = reports.Outputs(spark, folder) if folder else jobs.profile_outputs(spark, args.tables)
-            manifest = reports.cohort_profile_run(CohortTables(spark, args.tables), out, estimates_csv=args.estimates_csv)
-        else:
-            manifest = jobs.cohort_profile_run(spark, args.tables)
+        manifest = jobs.cohort_profile_run(spark, args.tables, run=args.run, estimates_csv=args.estimates_csv)
         manifest.show(100, truncate=False)
         return 0
     if args.name not in table:

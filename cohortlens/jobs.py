@@ -22,9 +22,10 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
-from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population, quality, reports
+from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, population, quality, reports
 from cohortlens.session import run_folder
-from cohortlens.sources.tables import CohortTables, table_path
+from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, replace_table, versioned_name
+from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
 from cohortlens.streaming.coverage import run_coding_missingness_stream, run_death_coverage_stream
 
 CFG: StudyConfig = DEFAULT
@@ -88,6 +89,16 @@ def death_coverage_summary(spark, tables_dir):
     return deaths.death_coverage_summary(death_coverage_cells(spark, tables_dir), CFG)
 
 
+def death_coverage_by_age_band_year(spark, tables_dir):
+    """Death coverage per year and ten-year age band, 'All' on each margin."""
+    return deaths.death_coverage_by_age_band_year(death_coverage_cells(spark, tables_dir), CFG)
+
+
+def death_coverage_gaps(spark, tables_dir):
+    """Per year, English deaths by the step at which their link to the cohort fails."""
+    return follow_up.death_coverage_gaps(deaths_geocoded(spark, tables_dir), _t(spark, tables_dir).census(), CFG)
+
+
 def death_coverage_by_month(spark, tables_dir):
     """Monthly series of death coverage, one row per year and month of death."""
     return deaths.death_coverage_by_month(death_coverage_cells(spark, tables_dir))
@@ -125,27 +136,28 @@ def _version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d")
 
 
-def _extract(spark, tables_dir, date_column: str, name: str):
+def _extract(spark, tables_dir, date_column: str, name: str, version: str | None):
     t = _t(spark, tables_dir)
     table, _ = extracts.save_mortality_extract(
-        t.deaths(), name, _version(), CFG.extract_start, CFG.extract_end, date_column, location=run_folder(spark, "tables")
+        t.deaths(), name, version or _version(), CFG.extract_start, CFG.extract_end, date_column, location=run_folder(spark, "tables")
     )
-    return spark.table(table)
+    return read_current(spark, table)
 
 
-def mortality_extract(spark, tables_dir):
-    """Writes table ``deaths_2011_2022_<yyyymmdd>`` (and its quarantine), returns the extract."""
-    return _extract(spark, tables_dir, "DOD", "deaths_2011_2022")
+def mortality_extract(spark, tables_dir, version: str | None = None):
+    """Writes table ``deaths_2011_2022_<version>`` (today's date by default) and its quarantine, returns the extract."""
+    return _extract(spark, tables_dir, "DOD", "deaths_2011_2022", version)
 
 
-def mortality_extract_by_registration(spark, tables_dir):
-    """Writes table ``deaths_registered_2011_2022_<yyyymmdd>`` (and its quarantine), returns the extract."""
-    return _extract(spark, tables_dir, "DOR", "deaths_registered_2011_2022")
+def mortality_extract_by_registration(spark, tables_dir, version: str | None = None):
+    """Writes table ``deaths_registered_2011_2022_<version>`` (today's date by default) and its quarantine, returns the extract."""
+    return _extract(spark, tables_dir, "DOR", "deaths_registered_2011_2022", version)
 
 
 def death_date_parse_failures(spark, tables_dir):
-    """Registrations whose date of death is missing or not a real yyyyMMdd date, unchanged."""
-    return quality.death_date_parse_failures(_t(spark, tables_dir).deaths())
+    """Registrations whose date of death is missing or not a real yyyyMMdd date, unchanged; written as a quarantine table."""
+    failures = quality.death_date_parse_failures(_t(spark, tables_dir).deaths())
+    return _outputs(spark, "death_dates").put("quarantine", lambda: failures)
 
 
 def death_duplicate_registrations(spark, tables_dir):
@@ -171,7 +183,7 @@ def hospital_contacts(spark, tables_dir):
     """Distinct contacts (number, birth date, year, type) with age in days; saved as table ``hes_contacts``, replacing it."""
     name = "hes_contacts"
     hospital.save_hospital_contacts(_t(spark, tables_dir).episodes(), name, os.path.join(run_folder(spark, "tables"), name), CFG)
-    return spark.table(name).select(*hospital.CONTACT_KEYS, "age")
+    return read_current(spark, name).select(*hospital.CONTACT_KEYS, "age")
 
 
 def patient_year_age(spark, tables_dir):
@@ -300,6 +312,25 @@ def cohort_definitions(spark, tables_dir):
     return _cohort_definitions(_t(spark, tables_dir).census(), CFG)
 
 
+def cohort_analysis_file(spark, tables_dir, version: str | None = None):
+    """One row per cohort member with follow-up, death and hospital contacts; saved as table ``cohort_analysis_<version>``."""
+    t = _t(spark, tables_dir)
+    name = versioned_name("cohort_analysis", version or _version())
+    return read_current(spark, replace_table(follow_up.cohort_analysis_file(t.census(), t.episodes(), CFG), name, os.path.join(run_folder(spark, "tables"), name)))
+
+
+def cohort_mortality_rates(spark, tables_dir):
+    """Deaths, days at risk and death rates of the cohort per year, sex and age band."""
+    return follow_up.cohort_mortality_rates(_t(spark, tables_dir).census(), CFG)
+
+
+def linkage_conflict_report(spark, tables_dir):
+    """Linked records that contradict each other, per check; writes the compared values, conflicts apart, for review."""
+    t = _t(spark, tables_dir)
+    out = _outputs(spark, "linkage_conflicts")
+    return follow_up.linkage_conflicts(out.put("compared_links", lambda: follow_up.compared_links(t.census(), t.deaths(), t.episodes(), CFG), ["conflict"]))
+
+
 def census_duplicate_keys(spark, tables_dir):
     """Repeated values of the census link keys, which would inflate joined counts."""
     return quality.census_duplicate_keys(_t(spark, tables_dir).census())
@@ -345,6 +376,21 @@ def population_coverage_by_year(spark, tables_dir):
     return population.population_coverage_by_year(population_vs_estimates(spark, tables_dir))
 
 
+def population_coverage_by_country_year(spark, tables_dir):
+    """Cohort as a percentage of each country's estimated population, per year."""
+    return population.population_coverage_by_country_year(population_vs_estimates(spark, tables_dir))
+
+
+def cohort_population_weights(spark, tables_dir):
+    """Weight per member that makes the cohort add up to the first mid-year's estimates.
+
+    Writes table ``estimates_without_members``: estimate cells that no member stands for.
+    """
+    t = _t(spark, tables_dir)
+    _outputs(spark, "population_weights").put("estimates_without_members", lambda: follow_up.estimates_without_members(t.census(), t.estimates(), CFG))
+    return follow_up.cohort_population_weights(t.census(), t.estimates(), CFG)
+
+
 def population_coverage_by_band_sex(spark, tables_dir):
     """Cohort percentage per year, age band and sex, with each year and sex also as band 'All'."""
     return population.population_coverage_by_band_sex(population_vs_estimates(spark, tables_dir), CFG)
@@ -411,18 +457,9 @@ def _code_fingerprint() -> str:
     return h.hexdigest()[:12]
 
 
-def _outputs(spark, name: str, stable_for: str | None = None) -> reports.Outputs:
-    """Output folder of a report: fresh per call, or stable when resuming.
-
-    A stable folder is keyed by the input folder, the library's source and
-    the study parameters, so a run only ever resumes outputs made by the
-    same code with the same settings from the same inputs.
-    """
-    if stable_for is None:
-        return reports.Outputs(spark, run_folder(spark, os.path.join("reports", name, uuid.uuid4().hex)), resume=False)
-    key = f"{os.path.abspath(stable_for)}|{_code_fingerprint()}|{CFG.fingerprint()}"
-    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return reports.Outputs(spark, run_folder(spark, os.path.join("runs", f"{name}-{tag}")), resume=True)
+def _outputs(spark, name: str) -> reports.Outputs:
+    """A fresh output folder for one call of a report."""
+    return reports.Outputs(spark, run_folder(spark, os.path.join("reports", name, uuid.uuid4().hex)), resume=False)
 
 
 def death_coverage_report(spark, tables_dir):
@@ -431,8 +468,9 @@ def death_coverage_report(spark, tables_dir):
 
 
 def hospital_coverage_report(spark, tables_dir):
-    """Writes contacts, patient counts, a preview and coverage by type and age; returns coverage by type."""
-    return reports.hospital_coverage_report(_t(spark, tables_dir), _outputs(spark, "hospital_coverage"), CFG)
+    """Saves the contacts, reads them for patient counts, a preview and coverage by type and age; returns coverage by type."""
+    contacts = hospital_contacts(spark, tables_dir)
+    return reports.hospital_coverage_report(_t(spark, tables_dir), _outputs(spark, "hospital_coverage"), CFG, contacts)
 
 
 def sample_flow_report(spark, tables_dir):
@@ -450,14 +488,24 @@ def coding_quality_report(spark, tables_dir):
     return reports.coding_quality_report(_t(spark, tables_dir), _outputs(spark, "coding_quality"), CFG)
 
 
-def profile_outputs(spark, tables_dir: str, name: str = "cohort_profile") -> reports.Outputs:
-    """The resumable output folder of a run named ``name`` over one input folder."""
-    return _outputs(spark, name, stable_for=tables_dir)
+def cohort_profile_run(spark, tables_dir, run: str | None = None, estimates_csv: str | None = None):
+    """Runs every analysis; a stopped run resumes while inputs, code and settings are unchanged, a finished one starts afresh.
 
-
-def cohort_profile_run(spark, tables_dir):
-    """Runs every analysis into a folder fixed per input folder, resuming a stopped run."""
-    return reports.cohort_profile_run(_t(spark, tables_dir), profile_outputs(spark, tables_dir), CFG)
+    ``run`` names the run's folder, which then refuses other inputs. Every
+    finished run keeps its own numbered folder, so its tables stay readable.
+    """
+    inputs = [table_path(tables_dir, name) for name in SCHEMAS] + ([estimates_csv] if estimates_csv else [])
+    key = f"{tables_dir}|{estimates_csv}|{files_fingerprint(spark, inputs)}|{_code_fingerprint()}|{CFG.fingerprint()}"
+    tag = f"cohort_profile-{hashlib.sha1(key.encode()).hexdigest()[:12]}"
+    base = run_folder(spark, os.path.join("runs", run or tag))
+    known = completed_outputs(spark, f"{base}/_inputs")
+    if known and tag not in known:
+        raise ValueError(f"run {run!r} was made from other inputs, code or settings; choose another name")
+    mark_committed(spark, f"{base}/_inputs", tag)
+    attempt = str(len(completed_outputs(spark, f"{base}/_finished")))
+    manifest = reports.cohort_profile_run(_t(spark, tables_dir), reports.Outputs(spark, f"{base}/{attempt}"), CFG, estimates_csv=estimates_csv)
+    mark_committed(spark, f"{base}/_finished", attempt)
+    return manifest
 
 
 # --- streams ----------------------------------------------------------------

@@ -94,8 +94,12 @@ def margins(
     a NULL value that was grouped on stays NULL, since margins are told
     apart with ``grouping()``, never by NULL. Dimensions left out of some
     set must be text. ``drop_null_groups_of`` lists dimensions whose NULL
-    groups are removed wherever they were grouped on.
+    groups are removed wherever they were grouped on. The set without
+    dimensions always gives its one row, also for empty input.
     """
+    if [] in map(list, sets):
+        total = df.agg(*aggs).select(*[F.lit(label).alias(d) for d in dims], "*")
+        return margins(df, dims, [s for s in sets if s], aggs, label, drop_null_groups_of).unionByName(total)
     flags = {d: f"_grouping_{d}" for d in dims}
     agg = df.groupingSets([list(s) for s in sets], *dims).agg(*aggs, *[F.grouping(d).alias(g) for d, g in flags.items()])
     for d in drop_null_groups_of:

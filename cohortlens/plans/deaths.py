@@ -150,7 +150,7 @@ def death_coverage_by_sex(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataF
 def death_coverage_summary(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Overall, by sex, by year and by sex and band, stacked with ``All`` on each margin.
 
-    One grouping-sets aggregation over the cells. The by-sex sets leave out
+    One grouping-sets aggregation over the cells, and one for the overall row. The by-sex sets leave out
     sex codes of 3 or more and NULL sex: such rows get a NULL label and their
     group is dropped, which is safe because ``sex_label`` is only NULL for them.
     A NULL band or year is a real group; margins are told apart with
@@ -166,13 +166,21 @@ def death_coverage_summary(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> Data
         base,
         ["sex_label", "age_grp", "year"],
         sets,
-        [F.sum("deaths").cast("long").alias("deaths"), lenient_sum("deaths_in_census").alias("deaths_in_census")],
+        [lenient_sum("deaths").alias("deaths"), lenient_sum("deaths_in_census").alias("deaths_in_census")],
         cfg.margin_label,
         drop_null_groups_of=["sex_label"],
     )
     return out.withColumn("coverage", ratio("deaths_in_census", "deaths"))
 
 
+def death_coverage_by_age_band_year(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Coverage per year of death and age band, with ``All`` for each margin and for both."""
+    base = with_age_group(cells, "ageinyrs", cfg).select(F.col("dodyr").cast("string").alias("year"), "age_grp", "deaths", "deaths_in_census")
+    sums = [lenient_sum("deaths").alias("deaths"), lenient_sum("deaths_in_census").alias("deaths_in_census")]
+    out = margins(base, ["year", "age_grp"], [["year", "age_grp"], ["year"], ["age_grp"], []], sums, cfg.margin_label)
+    return out.withColumn("coverage", ratio("deaths_in_census", "deaths"))
+
+
 def death_coverage_by_area(linked: DataFrame, area: str) -> DataFrame:
     """Coverage per value of a directory attribute (region, rural-urban class), NULL a group."""
     return _coverage_by(linked, [area])

@@ -128,6 +128,11 @@ def population_coverage_by_year(pve: DataFrame) -> DataFrame:
     return _coverage(out)
 
 
+def population_coverage_by_country_year(pve: DataFrame) -> DataFrame:
+    """Cohort, estimate (strict sum) and percentage per year and country."""
+    return _coverage(pve.groupBy("year", "country").agg(F.sum("census").cast("long").alias("census"), strict_sum("population").alias("population")))
+
+
 def _band_margins(pve: DataFrame, dims: list[str], sets: list[list[str]], cfg: StudyConfig) -> DataFrame:
     base = _england(pve).withColumn("age_grp", age_band("age", cfg.band_width, cfg.band_top))
     sums = [F.sum("census").cast("long").alias("census"), strict_sum("population").alias("population")]

@@ -17,7 +17,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population
@@ -75,16 +74,24 @@ def death_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfig =
     return summary
 
 
-def hospital_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Contacts, youngest ages, patient counts, cohort link and coverage by type and age split."""
-    contacts = out.put("hospital_contacts", lambda: hospital.hospital_contacts(tables.episodes(), cfg), ["year"])
-    pya = hospital.patient_year_age(contacts, cfg)
+def write_contacts(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    return out.put("hospital_contacts", lambda: hospital.hospital_contacts(tables.episodes(), cfg), ["year"])
+
+
+def hospital_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT, contacts: DataFrame | None = None) -> DataFrame:
+    """Youngest ages, patient counts, cohort link and coverage by type and age split.
+
+    ``contacts`` is the saved contacts extract; without it the contacts are written
+    first. Ages and linked rows are written once and then read by the rest.
+    """
+    saved = contacts if contacts is not None else write_contacts(tables, out, cfg)
+    pya = out.put("patient_year_age", lambda: hospital.patient_year_age(saved, cfg))
     out.put("patients_by_type", lambda: hospital.patients_by_type(pya))
     out.put(
         "patient_year_age_preview",
         lambda: pya.orderBy("year", "type", F.col("newnhsno_hes").asc_nulls_last()).limit(100),
     )
-    link = hospital.hospital_cohort_link(pya, tables.census(), cfg, distinct_cohort=True)
+    link = out.put("hospital_cohort_link", lambda: hospital.hospital_cohort_link(pya, tables.census(), cfg, distinct_cohort=True))
     coverage = out.put("hospital_coverage", lambda: hospital.hospital_coverage(link))
     out.put("hospital_coverage_by_age", lambda: hospital.hospital_coverage_by_age(link, cfg))
     return coverage
@@ -102,13 +109,10 @@ def sample_flow_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DE
 def read_estimates_csv(spark: SparkSession, path: str, row_names: bool = False) -> DataFrame:
     """Population estimates from a headed CSV with the declared schema.
 
-    ``row_names`` says the file starts with an unnamed row-number column, as
-    files written by R's ``write.csv`` do; it is dropped.
+    Columns are found by name, so row numbers written by R are ignored with or
+    without ``row_names``; ``NA`` is NULL in every column.
     """
-    if not row_names:
-        return read_csv_table(spark, path, ESTIMATES_SCHEMA)
-    schema = T.StructType([T.StructField("_row", T.StringType())] + ESTIMATES_SCHEMA.fields)
-    return read_csv_table(spark, path, schema, row_name_column="_row")
+    return read_csv_table(spark, path, ESTIMATES_SCHEMA, null_text="NA")
 
 
 def population_coverage_report(
@@ -171,8 +175,9 @@ def cohort_profile_run(
         f"deaths_2011_2022_{extract_version}_quarantine",
         lambda: tables.deaths().where(extracts.parse_compact_date("DOD").isNull()),
     )
+    contacts = write_contacts(tables, out, cfg)
     death_coverage_report(tables, out, cfg, deaths_df=extract)
-    hospital_coverage_report(tables, out, cfg)
+    hospital_coverage_report(tables, out, cfg, contacts)
     sample_flow_report(tables, out, cfg)
     population_coverage_report(tables, out, cfg, estimates_csv)
     coding_quality_report(tables, out, cfg)

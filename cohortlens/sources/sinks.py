@@ -7,11 +7,15 @@ complete output rather than a partial one next to an old one.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+CSV_ROWS = 1_000_000
+
+
 def _partitioned(df: DataFrame, partition_by: list[str] | None):
     """A writer partitioned on ``partition_by``, rows first rebalanced on those columns.
 
@@ -31,16 +35,17 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write a table as headed CSV with ``NA`` for NULL, replacing what was there.
+    """Write a table as headed CSV, replacing what was there; :func:`read_csv_table` reads it back unchanged.
 
-    Leading and trailing spaces are kept (the CSV writer trims them by
-    default), so text such as a patient number with a trailing space reads
-    back unchanged.
+    NULL is an empty field, empty text a quoted one, and quotes are doubled.
+    Text may hold line breaks, so a file is read by one task; files are
+    therefore cut at ``CSV_ROWS`` rows.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
-        .option("nullValue", "NA")
+        .option("escape", '"')
+        .option("maxRecordsPerFile", CSV_ROWS)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -57,8 +62,9 @@ def replace_table(
 ) -> str:
     """Drop catalog table ``name`` if it exists, then recreate it from ``df``.
 
-    With ``path`` the table is external and its files live there; otherwise
-    they live in the session's warehouse. ``bucket_by=(n, column)`` stores
+    With ``path`` the table is external: each call writes a new folder under
+    it, so results read from an earlier version stay readable (see
+    :func:`read_current`). Otherwise its files live in the session's warehouse. ``bucket_by=(n, column)`` stores
     the rows hashed into ``n`` buckets on ``column`` (sorted within each), so
     later joins on that column with ``n`` shuffle partitions read the table
     without shuffling it.
@@ -70,11 +76,17 @@ def replace_table(
         n, column = bucket_by
         w = w.bucketBy(n, column).sortBy(column)
     if path:
-        w = w.option("path", path)
+        w = w.option("path", os.path.join(path, uuid.uuid4().hex))
     w.saveAsTable(name)
     return name
 
 
+def read_current(spark: SparkSession, name: str) -> DataFrame:
+    """The files that table ``name`` has now, whatever the name comes to stand for later."""
+    place = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    return spark.read.schema(spark.table(name).schema).parquet(place.data_type)
+
+
 def versioned_name(name: str, version: str) -> str:
     """Name of a snapshot: ``name`` with the caller's version suffix."""
     if not version or not version.replace("_", "").isalnum():

@@ -109,15 +109,43 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, row_name_column: str | None = None) -> DataFrame:
-    """Read a headed CSV with a declared schema; ``NA`` and empty fields are NULL.
+# Stands for an empty unquoted field while reading, to tell it from quoted empty text.
+NO_VALUE = "\x00"
 
-    Files written by R carry a leading unnamed row-number column; name it in
-    ``row_name_column`` (it must then be the first field of ``schema``) and it
-    is dropped.
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, row_name_column: str | None = None, null_text: str | None = None) -> DataFrame:
+    """Read a headed CSV by column name with a declared schema.
+
+    The file's columns may stand in any order and others are ignored, such as
+    the unnamed row numbers that R writes; a missing column or a value that
+    does not fit its type is an error. Empty fields are NULL, quoted
+    empty text is not. ``NA`` is NULL in columns other than text; for text give
+    ``null_text="NA"`` where the file means it so. A ``schema`` that declares
+    the row numbers names them in ``row_name_column``.
     """
-    df = spark.read.csv(path, schema=schema, header=True, nullValue="NA", emptyValue=None, mode="PERMISSIVE")
-    return df.drop(row_name_column) if row_name_column else df
+    raw = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', nullValue=NO_VALUE, emptyValue="", mode="FAILFAST")
+    fields = [f for f in schema.fields if f.name != row_name_column]
+    missing = [f.name for f in fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+
+    def typed(f: T.StructField):
+        text = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            return (F.nullif(text, F.lit(null_text)) if null_text is not None else text).alias(f.name)
+        given = F.nullif(text, F.lit("NA"))
+        value = given.try_cast(f.dataType)
+        wrong = F.raise_error(F.concat(F.lit(f"column {f.name} of {path} holds "), given))
+        return F.when(given.isNotNull() & value.isNull(), wrong.cast(f.dataType)).otherwise(value).alias(f.name)
+
+    return raw.select(*map(typed, fields))
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Changes when a file under ``paths`` is added, removed or written again; file contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{seen[0]}-{seen[1]}"
 
 
 def read_table_family(

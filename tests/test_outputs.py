@@ -141,3 +141,54 @@ def test_command_line_writes_a_query_as_csv(spark, tmp_path):
     )
     back = read_csv_table(spark, out, schema)
     assert bag(back.collect()) == bag(jobs.death_coverage_by_year(spark, data_dir("odd")).collect())
+
+
+def test_csv_keeps_awkward_text_and_column_names(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    # Made-up text that CSV files often damage.
+    texts = ["two\nlines", "carriage\r\nreturn", 'say "hi", twice', "back\\slash\\", '\\"', "", "NA", None, "  spaces  ", ",", "plain"]
+    df = spark.createDataFrame([(i, t, None if i % 2 else i / 3) for i, t in enumerate(texts)], "id int, words string, share double")
+    write_csv(df, str(tmp_path / "texts"))
+    other_order = T.StructType([df.schema["share"], df.schema["words"], df.schema["id"]])
+    back = read_csv_table(spark, str(tmp_path / "texts"), other_order).select("id", "words", "share")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_csv_with_missing_columns_or_wrong_numbers_is_refused(spark, tmp_path):
+    import pytest
+
+    path = tmp_path / "estimates.csv"
+    path.write_text("sex,age,country,year\n1,20,England,2011\n")
+    with pytest.raises(ValueError, match="population"):
+        read_csv_table(spark, str(path), ESTIMATES_SCHEMA)
+    path.write_text("sex,age,country,year,population\n1,20,England,2011,many\n")
+    with pytest.raises(Exception, match="population"):
+        read_csv_table(spark, str(path), ESTIMATES_SCHEMA).collect()
+
+
+def test_calls_keep_each_others_results(spark):
+    first = jobs.hospital_contacts(spark, data_dir("odd"))
+    before = first.count()
+    other = jobs.hospital_contacts(spark, data_dir("sf0.001")).count()
+    assert other != before == first.count()
+
+
+def test_finished_runs_start_afresh_and_see_new_inputs(spark, tmp_path):
+    import shutil
+    import uuid
+
+    import pytest
+
+    tables = tmp_path / "tables"
+    shutil.copytree(data_dir("odd"), tables, copy_function=shutil.copyfile)
+    name = f"named-{uuid.uuid4().hex}"
+    first = jobs.cohort_profile_run(spark, str(tables), run=name)
+    assert first.where("reused").count() == 0
+    assert jobs.cohort_profile_run(spark, str(tables), run=name).where("reused").count() == 0
+    shutil.copyfile(f"{data_dir('sf0.001')}/census_persons.parquet", tables / "census_persons.parquet")
+    with pytest.raises(ValueError, match="other inputs"):
+        jobs.cohort_profile_run(spark, str(tables), run=name)
+    rows = {r.output: r for r in jobs.cohort_profile_run(spark, str(tables)).collect()}
+    flow = spark.read.parquet(rows["sample_flow"].path)
+    assert bag(flow.collect()) == bag(jobs.sample_flow(spark, str(tables)).collect()) and not rows["sample_flow"].reused
