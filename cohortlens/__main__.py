@@ -45,6 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         s.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     pr.add_argument("--run", help="name of the run folder; it resumes a stopped run and refuses other inputs")
     pr.add_argument("--estimates-csv", help="population estimates as a headed CSV instead of the Parquet table")
+    q.add_argument("--catalog", action="append", default=[], metavar="INPUT=TABLE", help="read one input from this catalog table instead of the folder")
     q.add_argument("--out", help="write the result here instead of showing it")
     q.add_argument("--csv", action="store_true", help="write headed CSV instead of Parquet")
     q.add_argument("--show", type=int, default=50, help="rows to show when not writing")
@@ -57,13 +58,16 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}" + (f"  -  {doc[0]}" if doc else ""))
         return 0
 
-    from cohortlens.session import build_session
+    from cohortlens.session import build_session, sizing_conf
     from cohortlens.sources.sinks import write_csv, write_parquet
+    from cohortlens.sources.tables import CohortTables, input_bytes
 
     conf = {"spark.checkpoint.dir": args.shared} if args.shared else {}
     spark = build_session(args.master, conf=conf)
     if args.shared:
         spark.sparkContext.setCheckpointDir(args.shared)
+    for key, value in sizing_conf(input_bytes(spark, args.tables), spark.sparkContext.defaultParallelism).items():
+        spark.conf.set(key, value)
     if args.cmd == "profile":
         manifest = jobs.cohort_profile_run(spark, args.tables, run=args.run, estimates_csv=args.estimates_csv)
         manifest.show(100, truncate=False)
@@ -71,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.name not in table:
         print(f"unknown analysis {args.name!r}; see: python -m cohortlens list", file=sys.stderr)
         return 2
-    df = table[args.name](spark, args.tables)
+    named = dict(pair.split("=", 1) for pair in args.catalog)
+    df = table[args.name](spark, CohortTables(spark, args.tables, named) if named else args.tables)
     if args.out:
         (write_csv if args.csv else write_parquet)(df, args.out)
     else:

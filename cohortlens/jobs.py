@@ -2,8 +2,8 @@
 
 ``tables_dir`` is a folder holding the six inputs as ``<table>.parquet``
 (census_persons, death_registrations, postcode_directory, person_linkage,
-hospital_episodes, population_estimates). Each function builds its plan
-from those tables and returns it lazily; nothing is collected. Functions
+hospital_episodes, population_estimates), or a :class:`CohortTables` that
+also names catalog tables. Each function builds its plan from those tables and returns it lazily; nothing is collected. Functions
 marked as writing put their tables under the session's shared folder
 (``spark.checkpoint.dir``).
 """
@@ -27,12 +27,13 @@ from cohortlens.session import run_folder
 from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, replace_table, versioned_name
 from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
 from cohortlens.streaming.coverage import run_coding_missingness_stream, run_death_coverage_stream
+from cohortlens.streaming.register import current_register, run_death_register_stream
 
 CFG: StudyConfig = DEFAULT
 
 
-def _t(spark: SparkSession, tables_dir: str) -> CohortTables:
-    return CohortTables(spark, tables_dir)
+def _t(spark: SparkSession, tables_dir: str | CohortTables) -> CohortTables:
+    return tables_dir if isinstance(tables_dir, CohortTables) else CohortTables(spark, tables_dir)
 
 
 # --- deaths --------------------------------------------------------------
@@ -488,6 +489,36 @@ def coding_quality_report(spark, tables_dir):
     return reports.coding_quality_report(_t(spark, tables_dir), _outputs(spark, "coding_quality"), CFG)
 
 
+def hospital_yearly_tables_report(spark, tables_dir):
+    """Patients, coverage and missing coding per year and type, from one catalog table per hospital type and year.
+
+    The yearly tables are ``<type>_hes_<year>_std``; writes contacts, coverage by type and by age, and missing coding.
+    """
+    return reports.hospital_yearly_tables_report(_t(spark, tables_dir), _outputs(spark, "hospital_yearly_tables"), CFG)
+
+
+# The published result files and the analysis that each one holds.
+RELEASE_FILES = {
+    "deaths_coverage.csv": death_coverage_cells,
+    "coverage_summary_df.csv": death_coverage_summary,
+    "deaths_coverage_by_year_month.csv": death_coverage_by_month,
+    "overall_coverage_hosp.csv": hospital_coverage,
+    "overall_coverage_hosp_11.csv": hospital_coverage_by_age,
+    "flow_chart.csv": sample_flow,
+    "n_linkage_type.csv": linkage_by_priority,
+    "n_linkage_type_matchkey.csv": linkage_by_match_key,
+    "census_pop.csv": midyear_population,
+    "coverage_by_year.csv": population_coverage_by_band,
+    "hos_diag_missing.csv": coding_missingness,
+}
+
+
+def results_release(spark, tables_dir, folder: str | None = None):
+    """Writes the published CSV result files to ``folder``, reads each back to compare it, and returns their row counts."""
+    results = {file: lambda job=job: job(spark, tables_dir) for file, job in RELEASE_FILES.items()}
+    return reports.results_release(results, folder or run_folder(spark, os.path.join("releases", uuid.uuid4().hex)), _outputs(spark, "release"))
+
+
 def cohort_profile_run(spark, tables_dir, run: str | None = None, estimates_csv: str | None = None):
     """Runs every analysis; a stopped run resumes while inputs, code and settings are unchanged, a finished one starts afresh.
 
@@ -546,3 +577,11 @@ def coding_missingness_stream(spark, tables_dir):
     q = run_coding_missingness_stream(spark, source, work, CFG, glob=glob)
     q.awaitTermination()
     return spark.read.parquet(os.path.join(work, "result"))
+
+
+def death_register_stream(spark, tables_dir):
+    """One row per deceased person from registrations and later corrections (here streamed to the end of the file)."""
+    work = _stream_folder(spark, "death_register")
+    source, glob = _stream_source(spark, tables_dir, "death_registrations")
+    run_death_register_stream(spark, source, work, glob=glob).awaitTermination()
+    return current_register(spark, work)

@@ -12,7 +12,7 @@ left off (a table written but not yet marked is simply written again).
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population
-from cohortlens.sources.sinks import completed_outputs, mark_committed, write_parquet
-from cohortlens.sources.tables import ESTIMATES_SCHEMA, CohortTables, read_csv_table
+from cohortlens.sources.sinks import completed_outputs, mark_committed, write_csv, write_parquet
+from cohortlens.sources.tables import ESTIMATES_SCHEMA, CohortTables, read_csv_table, read_table_family
 
 
 @dataclass
@@ -152,6 +152,70 @@ def coding_quality_report(tables: CohortTables, out: Outputs, cfg: StudyConfig =
     return miss
 
 
+def yearly_episodes(spark: SparkSession, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Patient number and birth date of every episode in the catalog tables ``<type>_hes_<year>_std``."""
+    return read_table_family(
+        spark, lambda t, y: f"{t}_hes_{y}_std", cfg.years, cfg.hospital_types, ["newnhsno_hes", "dob_hes"],
+        lambda t, y: t != cfg.emergency_type or y <= cfg.emergency_last_year, catalog=True,
+    )
+
+
+def yearly_coding(spark: SparkSession, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Diagnosis and procedure status of every coded episode, whichever table and column names its year has."""
+
+    def new(year: int) -> bool:
+        return year >= cfg.coding_era_start
+
+    return read_table_family(
+        spark, lambda t, y: f"{t}_hes_{y}_std" if new(y) else f"{t}_hes_{y}_extra_std", cfg.years, cfg.coded_types,
+        lambda t, y: {"diag": "diag_4_01_hes", "operstat": "operstat_hes"} if new(y) else {"diag": "diag_4_01", "operstat": "operstat"}, catalog=True,
+    )
+
+
+def hospital_yearly_tables_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Hospital coverage and coding quality per year and type, from one catalog table per type and year.
+
+    Returns a row for every table: its episodes, distinct identified patients,
+    those in the cohort, and the missing-coding rates (NULL for emergency data).
+    """
+    episodes = yearly_episodes(out.spark, cfg)
+    hospital_coverage_report(tables, out, cfg, out.put("hospital_contacts", lambda: hospital.hospital_contacts(episodes, cfg), ["year"]))
+    link = out.spark.read.parquet(out.written["hospital_cohort_link"])
+    missing = out.put("coding_missingness", lambda: coding.coding_missingness(yearly_coding(out.spark, cfg), cfg))
+    every = [(y, t) for y in cfg.years for t in cfg.hospital_types if t != cfg.emergency_type or y <= cfg.emergency_last_year]
+    keys = ["year", "type"]
+
+    def rows() -> DataFrame:
+        return (
+            out.spark.createDataFrame(every, "year int, type string")
+            .join(episodes.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")), keys, "left")
+            .join(hospital.hospital_coverage_by_year(link), keys, "left")
+            .join(missing.drop("n"), keys, "left")
+            .select(*keys, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n", "hosp_in_census", "hosp")), "coverage", "missing_rate_diag", "missing_rate_op")
+        )
+
+    return out.put("hospital_yearly_tables", rows)
+
+
+def results_release(results: Mapping[str, Callable[[], DataFrame]], folder: str, out: Outputs) -> DataFrame:
+    """Write each result as a headed CSV under ``folder``, replacing it whole, and return ``file`` and ``n_rows``.
+
+    Each result is computed once and kept in ``out``; its CSV is read back by
+    column name and must hold the same rows. Sorted results keep their order.
+    """
+    counts = []
+    for file, build in results.items():
+        result = build()
+        write_parquet(result, out.path(file))
+        kept = out.spark.read.parquet(out.path(file))
+        back = read_csv_table(out.spark, write_csv(kept, os.path.join(folder, file)), kept.schema)
+        n = back.count()
+        if n != kept.count() or not back.exceptAll(kept).isEmpty():
+            raise ValueError(f"{file} does not read back as it was written")
+        counts.append((file, n))
+    return out.spark.createDataFrame(counts, "file string, n_rows bigint")
+
+
 def cohort_profile_run(
     tables: CohortTables,
     out: Outputs,

@@ -8,7 +8,7 @@ columns a plan asks for (Catalyst prunes the rest).
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,6 +148,12 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return f"{seen[0]}-{seen[1]}"
 
 
+def input_bytes(spark: SparkSession, folder: str) -> int:
+    """Size of all files under ``folder``; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.agg(F.sum("length")).first()[0] or 0
+
+
 def read_table_family(
     spark: SparkSession,
     locate: Callable[[str, int], str],
@@ -155,10 +161,12 @@ def read_table_family(
     types: Iterable[str],
     columns: list[str] | Callable[[str, int], dict[str, str]],
     present: Callable[[str, int], bool] = lambda t, y: True,
+    catalog: bool = False,
 ) -> DataFrame:
     """Stack a family of per-type, per-year tables into one tagged DataFrame.
 
-    ``locate(type, year)`` gives the path of one Parquet table; ``present``
+    ``locate(type, year)`` gives the path of one Parquet table, or with
+    ``catalog`` its name there; a table that is not found is an error. ``present``
     says whether that table exists (emergency data, for instance, stops in
     2019). ``columns`` is either the list of columns every table has, or,
     when names drift between eras, a function giving for one table a map
@@ -172,7 +180,7 @@ def read_table_family(
         return [F.col(src).alias(out) for out, src in names.items()]
 
     parts = [
-        spark.read.parquet(locate(t, y)).select(*pick(t, y)).withColumns({"year": F.lit(y).cast("int"), "type": F.lit(t)})
+        (spark.table if catalog else spark.read.parquet)(locate(t, y)).select(*pick(t, y)).withColumns({"year": F.lit(y).cast("int"), "type": F.lit(t)})
         for y in years
         for t in types
         if present(t, y)
@@ -187,12 +195,19 @@ def read_table_family(
 
 @dataclass(frozen=True)
 class CohortTables:
-    """The six inputs of the cohort profile, read from one folder."""
+    """The six inputs of the cohort profile, read from one folder or from the catalog.
+
+    ``names`` maps inputs to catalog tables; inputs without a name there are read
+    from ``tables_dir``. Columns are found by name in any order.
+    """
 
     spark: SparkSession
-    tables_dir: str
+    tables_dir: str | None = None
+    names: Mapping[str, str] | None = None
 
     def read(self, name: str) -> DataFrame:
+        if name in (self.names or {}):
+            return self.spark.table(self.names[name]).select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields))
         return read_table(self.spark, self.tables_dir, name)
 
     def census(self) -> DataFrame:
