@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, also where words were changed, added or left out.
 
-Each item is represented by its rarest word triples, one at least in every few
-words. Passages around those seeds are aligned with the item by
+Every word triple of an item is a seed, so a copy is found as long as three words
+in a row are left of it. Passages around the seeds are aligned with the item by
 Smith-Waterman, which scores edited and paraphrased copies.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .saving import saved
@@ -21,7 +21,6 @@ from .text import SPACE, Words, mix, pieces, words
 SEPARATORS = SPACE.copy()
 SEPARATORS[[b for b in range(128) if not chr(b).isalnum()]] = True
 GRAM = 3
-SEED_EVERY = 6
 REACH = 48
 SIEVE = 1 << 22
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -44,7 +43,7 @@ def grams(found: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def item_grams(items: DataFrame) -> DataFrame:
-    """Columns ``item_id``, ``place`` and ``gram`` for every word triple, and the item's ``words``."""
+    """Columns ``item_id``, ``gram`` and the item's ``words`` for every word triple."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -53,12 +52,11 @@ def item_grams(items: DataFrame) -> DataFrame:
             held = np.flatnonzero(keys)
             rows = found.rows[held]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("item_id").take(pa.array(rows)), pa.array(held - found.first[rows]), pa.array(keys[held].view(np.int64)),
-                 pa.array([hashes[found.first[r] : found.first[r + 1]].tobytes() for r in rows], pa.binary())],
-                ["item_id", "place", "gram", "words"],
+                [batch.column("item_id").take(pa.array(rows)), pa.array(keys[held].view(np.int64)), pa.array([hashes[found.first[r] : found.first[r + 1]].tobytes() for r in rows], pa.binary())],
+                ["item_id", "gram", "words"],
             )
 
-    return items.mapInArrow(run, f"item_id {items.schema['item_id'].dataType.simpleString()}, place long, gram long, words binary")
+    return items.mapInArrow(run, f"item_id {items.schema['item_id'].dataType.simpleString()}, gram long, words binary").distinct()
 
 
 def sieve(keys: DataFrame) -> Broadcast:
@@ -75,27 +73,8 @@ def sifted(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return np.flatnonzero(((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1) & (keys != 0))
 
 
-def rarest_seeds(docs: DataFrame, triples: DataFrame) -> DataFrame:
-    """Of every ``SEED_EVERY`` consecutive triples of an item, the one that is rarest in ``docs``."""
-    bits = sieve(triples)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = [np.zeros(0, np.uint64)]
-            for piece in pieces(batch):
-                keys, _ = grams(words(piece.column("text"), SEPARATORS))
-                hits.append(keys[sifted(keys, bits.value)])
-            keys, n = np.unique(np.concatenate(hits), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["gram", "n"])
-
-    seen = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    ahead = Window.partitionBy("item_id", "words").orderBy("place").rowsBetween(0, SEED_EVERY - 1)
-    rarity = F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("place"), F.col("gram"))
-    return triples.join(seen, "gram", "left").select("item_id", "words", F.min(rarity).over(ahead).alias("seed")).select("item_id", "words", "seed.gram").distinct()
-
-
 def seeded_passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
-    """Passages of ``docs`` within ``REACH`` words of a seed, those that overlap joined, one row per seed in them."""
+    """Passages of ``docs`` within ``REACH`` words of a seed, those that overlap joined, with the ``grams`` that may be seeds."""
     bits = sieve(seeds)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,18 +86,29 @@ def seeded_passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
                 if not len(at):
                     continue
                 row = found.rows[at]
-                fresh = np.concatenate([[True], (row[1:] != row[:-1]) | (np.diff(at) > 2 * REACH)])
-                passage = np.cumsum(fresh) - 1
-                opens, closes = np.flatnonzero(fresh), np.concatenate([np.flatnonzero(fresh)[1:], [len(at)]]) - 1
-                low = np.maximum(at[opens] - REACH, found.first[row[opens]])
-                high = np.minimum(at[closes] + REACH + GRAM, found.first[row[opens] + 1])
-                packed = [hashes[a:b].tobytes() for a, b in zip(low, high)]
+                opens = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (np.diff(at) > 2 * REACH)]))
+                closes = np.append(opens[1:], len(at))
+                row = row[opens]
+                low = np.maximum(at[opens] - REACH, found.first[row])
+                high = np.minimum(at[closes - 1] + REACH + GRAM, found.first[row + 1])
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id").take(pa.array(row)), pa.array((low - found.first[row[opens]])[passage]), pa.array(keys[at].view(np.int64)), pa.array([packed[p] for p in passage], pa.binary())],
-                    ["doc_id", "start", "gram", "passage"],
+                    [piece.column("doc_id").take(pa.array(row)), pa.array(low - found.first[row]), pa.array([np.unique(keys[at[a:b]]).view(np.int64) for a, b in zip(opens, closes)], pa.list_(pa.int64())),
+                     pa.array([hashes[a:b].tobytes() for a, b in zip(low, high)], pa.binary())],
+                    ["doc_id", "start", "grams", "passage"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, gram long, passage binary")
+    return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, grams array<long>, passage binary")
+
+
+def seeded_pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage with every item that shares a seed with it.
+
+    The seeds are looked up without the passages' words, so a triple that is
+    frequent in the documents moves narrow rows only.
+    """
+    passages = passages.withColumn("place", F.xxhash64("doc_id", "start", "passage"))
+    met = passages.select("place", F.explode("grams").alias("gram")).join(seeds, "gram").select("place", "item_id", "words")
+    return met.repartition("place").distinct().join(passages.drop("grams"), "place")
 
 
 def smith_waterman(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
@@ -163,14 +153,14 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
     """Columns ``doc_id``, ``item_id``, ``start`` and ``score`` for each item found in a document.
 
     ``score`` is 1 for a whole copy and falls with every word changed, added or
-    missing; pairs below ``least`` are left out. ``start`` is the word at which the
+    missing; pairs below ``least`` are left out, and so are copies that keep no
+    three words in a row. ``start`` is the word at which the
     best passage begins. Items of fewer than three words and null or empty
     texts match nothing; repeated items and documents are found under each id.
     """
     docs = docs.select("doc_id", "text")
-    triples = saved(item_grams(items.select("item_id", "text")))
-    seeds = saved(rarest_seeds(docs, triples))
-    pairs = seeded_passages(docs, seeds).join(seeds, "gram").select("doc_id", "item_id", "start", "passage", "words").distinct()
+    seeds = saved(item_grams(items.select("item_id", "text")))
+    pairs = seeded_pairs(saved(seeded_passages(docs, seeds)), seeds)
     return aligned(pairs).where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(F.max_by("start", "score").alias("start"), F.max("score").alias("score"))
 
 

@@ -122,6 +122,26 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert set(found) == {100, 101} and found[101] == 1.0 and 0.9 < found[100] < 1.0
 
 
+def test_copies_with_up_to_a_quarter_of_their_words_changed_are_found(spark):
+    rng = random.Random(4)
+    items = [[rng.choice(WORDS) for _ in range(rng.randint(20, 50))] for _ in range(60)]
+    rows, wanted = [], set()
+    for i, item in enumerate(items):
+        for share in (0.1, 0.15, 0.2, 0.25):
+            while True:
+                edited = list(item)
+                for k in rng.sample(range(len(item)), round(len(item) * share)):
+                    edited[k] = "changed"
+                if any("changed" not in edited[k : k + 3] for k in range(len(item) - 2)):
+                    break
+            wanted.add((len(rows), i))
+            rows.append((len(rows), " ".join([*rng.choices(WORDS, k=30), *edited, *rng.choices(WORDS, k=30)])))
+    rows += [(len(rows) + i, " ".join(item)) for i, item in enumerate(items)]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert wanted <= {(r.doc_id, r.item_id) for r in found}
+
+
 def test_later_repeated_runs_are_deleted(spark):
     run = "\n".join(prose(12) for _ in range(10))
     own = [prose(30) for _ in range(4)]
