@@ -154,12 +154,13 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
 
     ``score`` is 1 for a whole copy and falls with every word changed, added or
     missing; pairs below ``least`` are left out, and so are copies that keep no
-    three words in a row. ``start`` is the word at which the
-    best passage begins. Items of fewer than three words and null or empty
-    texts match nothing; repeated items and documents are found under each id.
+    three words in a row. Upper and lower case are alike in every alphabet.
+    ``start`` is the word at which the best passage begins. Items of fewer than
+    three words and null or empty texts match nothing; repeated items and
+    documents are found under each id.
     """
-    docs = docs.select("doc_id", "text")
-    seeds = saved(item_grams(items.select("item_id", "text")))
+    docs = docs.select("doc_id", F.lower("text").alias("text"))
+    seeds = saved(item_grams(items.select("item_id", F.lower("text").alias("text"))))
     pairs = seeded_pairs(saved(seeded_passages(docs, seeds)), seeds)
     return aligned(pairs).where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(F.max_by("start", "score").alias("start"), F.max("score").alias("score"))
 

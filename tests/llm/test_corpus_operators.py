@@ -122,6 +122,13 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert set(found) == {100, 101} and found[101] == 1.0 and 0.9 < found[100] < 1.0
 
 
+def test_copies_in_capitals_are_found_whole(spark):
+    item = "el niño comió además un plátano según explicó ayer la señora núñez"
+    docs = spark.createDataFrame([(1, item.upper()), (2, item.title())], "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.score for r in found} == {1: 1.0, 2: 1.0}
+
+
 def test_copies_with_up_to_a_quarter_of_their_words_changed_are_found(spark):
     rng = random.Random(4)
     items = [[rng.choice(WORDS) for _ in range(rng.randint(20, 50))] for _ in range(60)]
