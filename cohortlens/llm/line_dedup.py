@@ -1,11 +1,9 @@
-"""Deleting runs of lines that occur earlier in the corpus, by winnowing.
-
-A document's lines are hashed and read in windows that hold at least a given
-number of words. Each window's smallest line is a fingerprint, so documents that
-share enough text choose the same lines in it. Documents are joined where
-fingerprints and the windows that chose them agree, matches are extended line by line
-both ways, and runs that are long enough are deleted wherever they are not the
-first. Everything is expressed in DataFrame functions.
+"""Deleting runs of lines that occur earlier in the corpus.
+
+A document's lines are hashed and read in windows of whole lines that hold just
+enough words. Every line of a repeated run that is long enough lies in a window
+that repeats with it, so it is enough to group equal windows and delete the lines
+of all but the first. Everything is expressed in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -32,47 +30,46 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return rows.select(*DOC, "at", "line.*").distinct().withColumn("start", F.coalesce(F.sum("words").over(before), F.lit(0)) * STEP + F.col("at"))
 
 
-def fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """The line ``at`` chosen by each window of ``min_words`` words or more, with ``key``, a hash of the window.
+def windows(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest windows of ``min_words`` words or more that start or end at a line.
 
-    A window starts at every line and ends with the line that completes its words,
-    so any run of ``min_words`` words holds a whole window at its start.
+    ``at`` and ``to`` are a window's first and last line, ``key`` is a hash of all its
+    lines and ``hash`` that of the line it was read from. A line near the start of a
+    run lies in a window that starts there, one near its end in a window that ends
+    there, so the windows within a run cover all its lines.
     """
-    ahead = Window.partitionBy(*DOC).orderBy("start").rangeBetween(0, min_words * STEP - 1)
-    return lines.select(
-        *DOC, F.xxhash64(F.collect_list("hash").over(ahead)).alias("key"), F.sum("words").over(ahead).alias("held"), F.min(F.struct("hash", "at")).over(ahead)["at"].alias("at")
-    ).where(F.col("held") >= min_words).drop("held")
+    doc = Window.partitionBy(*DOC)
+    reach = min_words * STEP - 1
+    ahead, back = doc.orderBy("start").rangeBetween(0, reach), doc.orderBy("end").rangeBetween(-reach, 0)
 
+    def window(frame: Window, at: Column, to: Column) -> Column:
+        return F.struct(at.alias("at"), to.alias("to"), F.xxhash64(F.collect_list("hash").over(frame)).alias("key"), F.sum("words").over(frame).alias("held"))
 
-def _earlier(a: list[str], b: list[str]) -> Column:
-    return F.struct(*(F.col(x).alias(f"_{i}") for i, x in enumerate(a))) < F.struct(*(F.col(x).alias(f"_{i}") for i, x in enumerate(b)))
+    read = lines.withColumn("end", F.col("start") + F.col("words").cast("long") * STEP).select(
+        *DOC, "hash", "words", window(ahead, F.col("at"), F.max("at").over(ahead)).alias("ahead"), window(back, F.min("at").over(back), F.col("at")).alias("back")
+    )
+    # A window that would be too short without its last line is already read from its first.
+    other = F.when(F.col("back.held") - F.col("words") >= min_words, F.col("back"))
+    return read.select(*DOC, "hash", F.explode(F.array("ahead", other)).alias("window")).select(*DOC, "hash", "window.*").where(F.col("held") >= min_words).drop("held")
 
 
 def repeated_lines(lines: DataFrame, min_words: int) -> DataFrame:
     """Lines in runs of ``min_words`` words or more that also stand, in the same order, at an earlier place."""
-    marks = saved(fingerprints(lines, min_words))
-    first = marks.groupBy("key").agg(F.min(F.struct(*DOC, "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    matches = (
-        marks.join(first.select("key", F.col("first.doc").alias("of"), F.col("first.version").alias("of_version"), F.col("first.at").alias("of_at")), "key")
-        .where(_earlier(["of", "of_version", "of_at"], [*DOC, "at"]))
-        .select(*DOC, "of", "of_version", (F.col("at") - F.col("of_at")).alias("shift"))
-        .distinct()
-    )
-    source = lines.select(F.col("doc").alias("of"), F.col("version").alias("of_version"), F.col("at").alias("of_at"), "hash")
-    agreeing = matches.join(lines, [*DOC]).withColumn("of_at", F.col("at") - F.col("shift")).join(source, ["of", "of_version", "of_at", "hash"])
-    match = [*DOC, "of", "of_version", "shift"]
-    runs = agreeing.withColumn("run", F.col("at") - F.row_number().over(Window.partitionBy(*match).orderBy("at")))
-    long = runs.withColumn("held", F.sum("words").over(Window.partitionBy(*match, "run"))).where(F.col("held") >= min_words)
-    return long.select(*DOC, "at").distinct()
+    read = saved(windows(lines, min_words))
+    place = F.struct(*DOC, "at")
+    first = read.groupBy("key", "hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = read.join(first, ["key", "hash"]).where(place > F.col("first")).select(*DOC, "at", "to")
+    before = Window.partitionBy(*DOC).orderBy("at", "to").rowsBetween(Window.unboundedPreceding, -1)
+    fresh = later.withColumn("at", F.greatest("at", F.max("to").over(before) + 1)).where("at <= to")
+    return fresh.select(*DOC, F.explode(F.sequence("at", "to")).alias("at"))
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns ``doc_id``, ``text`` without its repeated runs, and ``removed``, the number of lines deleted.
 
     Documents come in the order of their ids; of a run that repeats, the first
-    place stays. A later exact copy loses all its lines and has empty text. Every
-    run of ``min_words`` words or more is found. Its last lines, of fewer words than
-    that, can stay if the lines before them occur still earlier with another end.
+    place stays. A later exact copy of ``min_words`` words or more loses all its lines
+    and has empty text. Every run of that many words is found and deleted whole.
     Null texts and rows without an id stay as they are; repeated rows are treated alike.
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))

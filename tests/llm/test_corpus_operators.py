@@ -165,20 +165,25 @@ def test_every_run_of_fifty_words_is_found(spark):
     rows = [(i, "\n".join(t)) for i, t in enumerate(texts)]
     got = {(r.doc, r.at) for r in line_dedup.repeated_lines(line_dedup.hashed_lines(spark.createDataFrame(rows, "doc_id long, text string")), 50).collect()}
     places = [(d, i) for d, t in enumerate(texts) for i in range(len(t))]
-    sure, possible = set(), set()
+    wanted = set()
     for d, i in places:
         for e, j in places:
             if (e, j) >= (d, i):
                 break
-            n = words = whole = 0
+            n = words = 0
             while i + n < len(texts[d]) and j + n < len(texts[e]) and texts[d][i + n] == texts[e][j + n]:
                 words += len(texts[d][i + n].split())
                 n += 1
-                whole = whole or (n if words >= 50 else 0)
-            if whole:
-                sure |= {(d, i + k) for k in range(whole)}
-                possible |= {(d, i + k) for k in range(n)}
-    assert sure and sure <= got <= possible
+            if words >= 50:
+                wanted |= {(d, i + k) for k in range(n)}
+    assert wanted and got == wanted
+
+
+def test_a_run_is_deleted_whole_when_its_start_occurs_earlier_with_another_end(spark):
+    long, end = prose(200), prose(5)
+    rows = [(1, f"{long}\n{prose(5)}"), (2, f"{long}\n{end}"), (3, f"{long}\n{end}")]
+    got = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: rows[0][1], 2: end, 3: ""}
 
 
 def test_nearest_vectors_match_brute_force(spark):
