@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .decontamination import contaminated
+from .fill_in_middle import fill_in_middle, restored
 from .language_model import held_out_scores
 from .line_dedup import without_repeated_lines
+from .manifest import folded, manifest, proof_hash, row_hash
 from .mixing import with_copies
 from .quality import quality
+from .secret_scan import secrets
 from .sharding import kd_shards
 from .simhash import simhash_groups
 from .token_counts import token_counts
@@ -77,3 +80,35 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality score, learned from rules without any labels."""
     return quality(table(spark, tables_dir, "documents"))
+
+
+def middles_moved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged to train on filling gaps, with hashes of the result and of the text put back."""
+    docs = fill_in_middle(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    back = restored(F.col("fim.output"), F.col("fim.form"))
+    hashes = [F.sha2(text.cast("binary"), 256).alias(name) for name, text in (("output_sha256", F.col("fim.output")), ("restored_sha256", back))]
+    return docs.select("doc_id", F.col("fim.units").alias("n"), "fim.form", "fim.prefix_chars", "fim.middle_chars", *hashes)
+
+
+def verified_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the corpus's hash tree, checked after a seventh of the documents were changed."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    other = row_hash(*(F.col("n_chars") + 1 if c == "n_chars" else F.col(c) for c in columns))
+    docs = table(spark, tables_dir, "documents").withColumn("changed_leaf", F.when(changed & F.col("n_chars").isNotNull(), other))
+    rows = manifest(docs, columns, keep=("changed_leaf",))
+    found = rows.withColumn("folded_root", folded(F.coalesce("changed_leaf", "leaf"), F.col("steps")))
+    return found.select("doc_id", "leaf", "subroot", "root", proof_hash(F.col("steps")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document; a source is an owner, a document a repository."""
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = secrets(table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    base = F.filter("secrets", lambda s: s["kind"] != "bare")
+    live = F.size(F.filter("secrets", lambda s: ~s["example"])).cast("long")
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"), live.alias("n_live"))
