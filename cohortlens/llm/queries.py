@@ -108,7 +108,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     found = secrets(table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size("secrets") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
     base = F.filter("secrets", lambda s: s["kind"] != "bare")
     live = F.size(F.filter("secrets", lambda s: ~s["example"])).cast("long")
     return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"), live.alias("n_live"))
