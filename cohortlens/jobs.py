@@ -412,22 +412,8 @@ def population_estimates_check(spark, tables_dir):
 
 def figure_series(spark, tables_dir):
     """Data behind the seven report charts, as percentages with one-decimal labels."""
-    cells = death_coverage_cells(spark, tables_dir)
-    pve = population_vs_estimates(spark, tables_dir)
-    return figures.figure_series(
-        figures.death_figures(
-            deaths.death_coverage_by_sex_band(cells, CFG),
-            deaths.death_coverage_by_month(cells),
-            deaths.death_coverage_by_year(cells),
-            CFG,
-        ),
-        figures.population_figures(
-            population.population_coverage_by_year(pve),
-            population.population_coverage_by_band(pve, CFG),
-            population.population_coverage_by_band_sex(pve, CFG),
-            CFG,
-        ),
-    )
+    deaths_plotted = figures.death_figures(death_coverage_cells(spark, tables_dir), CFG)
+    return figures.figure_series(deaths_plotted, figures.population_figures(population_vs_estimates(spark, tables_dir), CFG))
 
 
 def join_audit(spark, tables_dir):

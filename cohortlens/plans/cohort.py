@@ -53,6 +53,12 @@ def members_with_linkage(
     return joined.withColumn("rows", F.coalesce(F.col("link_rows"), F.lit(1)).cast("long")).drop("link_id", "link_rows")
 
 
+def linkage_counts(census: DataFrame, linkage: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Linked-cohort ``rows`` per country, priority and match key: a small table that both counts below read."""
+    keys = ["priority", "key_seq"]
+    return members_with_linkage(census, linkage, keys, cfg=cfg).groupBy("country", *keys).agg(F.sum("rows").alias("rows"))
+
+
 def _rows(df: DataFrame):
     return F.sum("rows").cast("long") if "rows" in df.columns else F.count(F.lit(1))
 
@@ -60,7 +66,7 @@ def _rows(df: DataFrame):
 def linkage_by_priority(cohort: DataFrame) -> DataFrame:
     """English linked-cohort rows per linkage priority, ascending, NULL last.
 
-    ``cohort`` is :func:`linked_cohort` or :func:`members_with_linkage` by priority.
+    ``cohort`` is :func:`linked_cohort`, :func:`members_with_linkage` by priority or :func:`linkage_counts`.
     """
     eng = cohort.where(F.col("country") == "England")
     return eng.groupBy("priority").agg(_rows(eng).alias("n")).orderBy(F.col("priority").asc_nulls_last())

@@ -12,42 +12,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
-from cohortlens.functions import round_half_even
+from cohortlens.functions import age_band, month_start, percentage, round_half_even, sex_label
+from cohortlens.operators.aggregates import lenient_sum, strict_sum
 
 
-def _points(df: DataFrame, figure: int, x: Column, series: Column, pct: Column) -> DataFrame:
-    return df.select(
-        F.lit(figure).cast("int").alias("figure"),
-        x.cast("string").alias("x"),
-        series.cast("string").alias("series"),
-        pct.cast("double").alias("pct"),
-    ).withColumn("label", round_half_even("pct", 1))
+def _point(figure: int, x: Column, series: Column, shown: Column | None = None, part: Column | None = None) -> Column:
+    """The point of a chart to which a row adds; rows of different ``part`` make points of their own."""
+    return F.struct(
+        F.lit(figure).alias("figure"), x.cast("string").alias("x"), series.cast("string").alias("series"),
+        (F.lit("") if part is None else F.coalesce(part.cast("string"), F.lit("none"))).alias("part"),
+        (F.lit(True) if shown is None else shown).alias("shown"),
+    )
 
 
-def death_figures(by_sex_band: DataFrame, by_month: DataFrame, by_year: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Figures 1-3: deaths by sex and band, by month (partial first month left out), by year."""
-    all_ = F.lit(cfg.margin_label)
-    first = cfg.death_window_start
-    partial_month = F.coalesce((F.col("dodyr") == first.year) & (F.col("dodmt") == first.month), F.lit(False))
-    return (
-        _points(by_sex_band, 1, F.col("age_grp"), F.col("sex_label"), F.col("coverage") * 100)
-        .unionByName(_points(by_month.where(~partial_month), 2, F.date_format("dodym", "yyyy-MM-dd"), all_, F.col("coverage") * 100))
-        .unionByName(_points(by_year, 3, F.col("dodyr"), all_, F.col("coverage") * 100))
-    )
+def _plotted(df: DataFrame, points: list[Column], found: Column, total: Column) -> DataFrame:
+    """Every chart's points in one aggregation: each row is repeated for the charts that show it."""
+    keys = ["figure", "x", "series"]
+    summed = df.select("*", F.inline(F.array(*points))).where("shown").groupBy(*keys, "part").agg(found.alias("found"), total.alias("total"))
+    return summed.select(*keys, percentage("found", "total").alias("pct")).withColumn("label", round_half_even("pct", 1))
 
 
-def population_figures(by_year: DataFrame, by_band: DataFrame, by_band_sex: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Figures 4-7: population coverage by year, by band over time (no youngest band), and for the first year."""
-    all_ = F.lit(cfg.margin_label)
-    youngest = f"0-{cfg.band_width - 1}"
-    grp = F.col("age_grp")
-    first = F.col("year") == cfg.first_year
-    return (
-        _points(by_year, 4, F.col("year"), all_, F.col("coverage"))
-        .unionByName(_points(by_band.where(grp.isNotNull() & (grp != youngest)), 5, F.col("year"), grp, F.col("coverage")))
-        .unionByName(_points(by_band.where(first), 6, grp, all_, F.col("coverage")))
-        .unionByName(_points(by_band_sex.where(first), 7, grp, F.col("sex_label"), F.col("coverage")))
-    )
+def death_figures(cells: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Figures 1-3 from the death coverage cells: by sex and band, by month (partial first month left out), by year."""
+    all_, sex, year, month = F.lit(cfg.margin_label), F.col("sex"), F.col("dodyr"), F.col("dodmt")
+    first = cfg.death_window_start
+    full_month = ~F.coalesce((year == first.year) & (month == first.month), F.lit(False))
+    points = [
+        _point(1, age_band("ageinyrs", cfg.band_width, cfg.band_top), sex_label(sex), sex < cfg.sex_code_limit),
+        # Months without a first day of their own still are points of their own.
+        _point(2, F.date_format(month_start(year, month), "yyyy-MM-dd"), all_, full_month, F.struct(year, month)),
+        _point(3, year, all_),
+    ]
+    return _plotted(cells, points, lenient_sum("deaths_in_census"), F.sum("deaths"))
+
+
+def population_figures(compared: DataFrame, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Figures 4-7 from England's cohort beside its estimates: by year, by band over time (no youngest band), and for the first year."""
+    all_, year, sex = F.lit(cfg.margin_label), F.col("year"), F.col("sex")
+    band = age_band("age", cfg.band_width, cfg.band_top)
+    first = year == cfg.first_year
+    points = [
+        _point(4, year, all_),
+        _point(5, year, all_),
+        _point(5, year, band, band != f"0-{cfg.band_width - 1}"),
+        _point(6, all_, all_, first),
+        _point(6, band, all_, first),
+        _point(7, all_, sex_label(sex), first, sex),
+        _point(7, band, sex_label(sex), first, sex),
+    ]
+    return _plotted(compared.where(F.col("country") == "England"), points, F.sum("census"), strict_sum("population"))
 
 
 def figure_series(death_parts: DataFrame, population_parts: DataFrame) -> DataFrame:

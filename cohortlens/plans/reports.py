@@ -65,12 +65,9 @@ def death_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfig =
     out.put("postcode_linkage_rate", lambda: deaths.postcode_linkage_rate(geo))
     cells = out.put("death_coverage_cells", lambda: deaths.death_coverage_cells(deaths.england_deaths_linked(geo, tables.census(), cfg)))
     summary = out.put("death_coverage_summary", lambda: deaths.death_coverage_summary(cells, cfg))
-    by_month = out.put("death_coverage_by_month", lambda: deaths.death_coverage_by_month(cells))
-    by_year = out.put("death_coverage_by_year", lambda: deaths.death_coverage_by_year(cells))
-    out.put(
-        "death_figures",
-        lambda: figures.death_figures(deaths.death_coverage_by_sex_band(cells, cfg), by_month, by_year, cfg),
-    )
+    out.put("death_coverage_by_month", lambda: deaths.death_coverage_by_month(cells))
+    out.put("death_coverage_by_year", lambda: deaths.death_coverage_by_year(cells))
+    out.put("death_figures", lambda: figures.death_figures(cells, cfg))
     return summary
 
 
@@ -100,9 +97,9 @@ def hospital_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfi
 def sample_flow_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Funnel by country, then English linked-cohort counts by priority (sorted) and match key."""
     flow = out.put("sample_flow", lambda: cohort.sample_flow(tables.census(), cfg))
-    census, linkage = tables.census(), tables.linkage()
-    out.put("linkage_by_priority", lambda: cohort.linkage_by_priority(cohort.members_with_linkage(census, linkage, ["priority"], cfg=cfg)))
-    out.put("linkage_by_match_key", lambda: cohort.linkage_by_match_key(cohort.members_with_linkage(census, linkage, ["key_seq"], cfg=cfg)))
+    linked = out.put("linkage_counts", lambda: cohort.linkage_counts(tables.census(), tables.linkage(), cfg))
+    out.put("linkage_by_priority", lambda: cohort.linkage_by_priority(linked))
+    out.put("linkage_by_match_key", lambda: cohort.linkage_by_match_key(linked))
     return flow
 
 
@@ -136,10 +133,10 @@ def population_coverage_report(
     pve = out.put("population_vs_estimates", lambda: population.population_vs_estimates(midyear, est, cfg))
     out.put("population_join_audit", lambda: population.population_join_audit(midyear, est, cfg))
     out.put("population_coverage_by_sex", lambda: population.population_coverage_by_sex(pve))
-    by_year = out.put("population_coverage_by_year", lambda: population.population_coverage_by_year(pve))
-    band_sex = out.put("population_coverage_by_band_sex", lambda: population.population_coverage_by_band_sex(pve, cfg))
+    out.put("population_coverage_by_year", lambda: population.population_coverage_by_year(pve))
+    out.put("population_coverage_by_band_sex", lambda: population.population_coverage_by_band_sex(pve, cfg))
     by_band = out.put("population_coverage_by_band", lambda: population.population_coverage_by_band(pve, cfg))
-    out.put("population_figures", lambda: figures.population_figures(by_year, by_band, band_sex, cfg))
+    out.put("population_figures", lambda: figures.population_figures(pve, cfg))
     return by_band
 
 

@@ -51,3 +51,8 @@ def test_death_scan_prunes_and_pushes_window(spark):
     scan = [ln for ln in p.splitlines() if "death_registrations.parquet" in ln][0]
     assert "PushedFilters" in scan and "GreaterThanOrEqual(DOD,20110327)" in scan
     assert "DOR" not in scan.split("ReadSchema")[1]
+
+
+def test_figures_read_each_source_once(spark):
+    p = plan(jobs.figure_series(spark, data_dir("sf0.001")))
+    assert count_scans(p, "death_registrations") == count_scans(p, "person_linkage") == count_scans(p, "population_estimates") == 1
