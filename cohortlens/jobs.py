@@ -22,7 +22,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
-from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, population, quality, reports
+from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, outcomes, population, quality, reports
 from cohortlens.session import run_folder
 from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, replace_table, versioned_name
 from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
@@ -325,6 +325,22 @@ def cohort_mortality_rates(spark, tables_dir):
     return follow_up.cohort_mortality_rates(_t(spark, tables_dir).census(), CFG)
 
 
+def cohort_survival(spark, tables_dir):
+    """Survival curves of the cohort from census day on, by sex and age band, with 95% bounds."""
+    return outcomes.cohort_survival(_t(spark, tables_dir).census(), CFG)
+
+
+def hospital_admission_chains(spark, tables_dir):
+    """Admissions of one patient less than 30 days apart, joined into chains."""
+    return outcomes.hospital_admission_chains(_t(spark, tables_dir).episodes(), CFG)
+
+
+def hospital_mortality(spark, tables_dir):
+    """Hospital contacts and deaths within 30 days of the last one, per type and calendar year."""
+    t = _t(spark, tables_dir)
+    return outcomes.hospital_mortality(t.episodes(), t.deaths(), CFG)
+
+
 def linkage_conflict_report(spark, tables_dir):
     """Linked records that contradict each other, per check; writes the compared values, conflicts apart, for review."""
     t = _t(spark, tables_dir)

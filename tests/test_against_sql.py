@@ -3,7 +3,7 @@
 import pytest
 
 from cohortlens import jobs, steps
-from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population, quality
+from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, outcomes, population, quality
 from tests.conftest import data_dir, duck
 from tests.util import bag
 
@@ -62,6 +62,9 @@ CASES = {
     "census_deaths_registered": (jobs.census_deaths_registered, quality.CENSUS_DEATHS_REGISTERED_SQL),
     "episode_admission_outside_year": (jobs.episode_admission_outside_year, quality.EPISODE_ADMISSION_OUTSIDE_YEAR_SQL),
     "linkage_by_method": (jobs.linkage_by_method, cohort.LINKAGE_BY_METHOD_SQL),
+    "cohort_survival": (jobs.cohort_survival, outcomes.COHORT_SURVIVAL_SQL),
+    "hospital_admission_chains": (jobs.hospital_admission_chains, outcomes.HOSPITAL_ADMISSION_CHAINS_SQL),
+    "hospital_mortality": (jobs.hospital_mortality, outcomes.HOSPITAL_MORTALITY_SQL),
     "table_scan": (steps.table_scan, steps.TABLE_SCAN_SQL),
     "table_family_scan": (steps.table_family_scan, steps.TABLE_FAMILY_SCAN_SQL),
     "csv_scan": (steps.csv_scan, steps.CSV_SCAN_SQL),
