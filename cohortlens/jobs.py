@@ -22,7 +22,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
-from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, outcomes, population, quality, reports
+from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, outcomes, population, quality, reports, unlinked
 from cohortlens.session import run_folder
 from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, replace_table, versioned_name
 from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
@@ -161,6 +161,27 @@ def death_date_parse_failures(spark, tables_dir):
     return _outputs(spark, "death_dates").put("quarantine", lambda: failures)
 
 
+def death_link_candidates(spark, tables_dir):
+    """Census persons whose number is one typing error away from that of a death the census doesn't know."""
+    t = _t(spark, tables_dir)
+    return unlinked.death_link_candidates(t.deaths(), t.census())
+
+
+def probabilistic_death_links(spark, tables_dir, least: float = 0.9):
+    """Likely census persons for deaths without a usable number, by date of death, sex, age and region.
+
+    Writes the compared records and table ``agreement``: how often each point agrees among links and other pairs.
+    """
+    t = _t(spark, tables_dir)
+    out = _outputs(spark, "death_links")
+    registrations = out.put("deaths", lambda: unlinked.death_points(unlinked.unlinked_deaths(t.deaths(), t.census()), t.postcodes(), CFG))
+    persons = out.put("persons", lambda: unlinked.person_points(unlinked.unlinked_persons(t.census(), t.deaths()), CFG))
+    counts = unlinked.agreement_counts(registrations, persons)
+    fitted = unlinked.fit_mixture(counts) if counts else unlinked.NO_PAIRS
+    out.put("agreement", lambda: unlinked.agreement_rates(spark, fitted))
+    return unlinked.likely_pairs(registrations, persons, counts, fitted, least)
+
+
 def death_duplicate_registrations(spark, tables_dir):
     """Patient numbers registered dead more than once, with their number of distinct death dates."""
     return quality.death_duplicate_registrations(_t(spark, tables_dir).deaths())
