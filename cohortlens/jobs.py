@@ -22,9 +22,9 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
-from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, outcomes, population, quality, reports, unlinked
+from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, intervals, outcomes, population, quality, reports, unlinked, upkeep
 from cohortlens.session import run_folder
-from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, replace_table, versioned_name
+from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, read_published, replace_table, versioned_name
 from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
 from cohortlens.streaming.coverage import run_coding_missingness_stream, run_death_coverage_stream
 from cohortlens.streaming.register import current_register, run_death_register_stream
@@ -264,6 +264,13 @@ def hospital_coverage_by_age(spark, tables_dir):
     return hospital.hospital_coverage_by_age(link, CFG)
 
 
+def patient_sketches(spark, tables_dir):
+    """Approximate distinct patients per type over every span of years, from one stored sketch per year and type."""
+    folder = run_folder(spark, os.path.join("patient_sketches", uuid.uuid4().hex))
+    upkeep.save_patient_sketches(_t(spark, tables_dir).episodes(), folder, CFG.years, CFG)
+    return upkeep.patients_over_spans(upkeep.read_patient_sketches(spark, folder), CFG)
+
+
 def episode_duplicate_rate(spark, tables_dir):
     """Exact duplicate episode rows per hospital year and type."""
     return quality.episode_duplicate_rate(_t(spark, tables_dir).episodes())
@@ -453,6 +460,15 @@ def figure_series(spark, tables_dir):
     return figures.figure_series(deaths_plotted, figures.population_figures(population_vs_estimates(spark, tables_dir), CFG))
 
 
+def coverage_intervals(spark, tables_dir):
+    """95% intervals of yearly death and hospital coverage and of their changes from year to year."""
+    t = _t(spark, tables_dir)
+    patients = hospital.flag_patients(hospital.identified_patients(t.episodes(), ["year", "type"], CFG), t.census(), CFG)
+    yearly = intervals.death_years(_england_linked(spark, tables_dir)).unionByName(intervals.patient_years(patients))
+    classes = _outputs(spark, "coverage_intervals").put("classes", lambda: intervals.alike(yearly))
+    return intervals.coverage_intervals(classes)
+
+
 def join_audit(spark, tables_dir):
     """Row counts around the four left joins of the analyses, one row per join."""
     t = _t(spark, tables_dir)
@@ -590,7 +606,7 @@ def death_coverage_stream(spark, tables_dir):
     source, glob = _stream_source(spark, tables_dir, "death_registrations")
     q = run_death_coverage_stream(spark, source, t.postcodes(), t.census(), work, CFG, glob=glob)
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(work, "result"))
+    return read_published(spark, os.path.join(work, "result"))
 
 
 def coding_missingness_stream(spark, tables_dir):
@@ -599,7 +615,7 @@ def coding_missingness_stream(spark, tables_dir):
     source, glob = _stream_source(spark, tables_dir, "hospital_episodes")
     q = run_coding_missingness_stream(spark, source, work, CFG, glob=glob)
     q.awaitTermination()
-    return spark.read.parquet(os.path.join(work, "result"))
+    return read_published(spark, os.path.join(work, "result"))
 
 
 def death_register_stream(spark, tables_dir):

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 CSV_ROWS = 1_000_000
@@ -87,6 +88,52 @@ def read_current(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.schema(spark.table(name).schema).parquet(place.data_type)
 
 
+PUBLISHED = "part string, order long, path string"
+
+
+def publish(df: DataFrame, folder: str, by: str | None = None, parts: list[str] | None = None, order: int | None = None) -> None:
+    """Make ``df`` the current state of ``folder``, or of the ``parts`` that its column ``by`` tells apart.
+
+    Readers go on finding the old state until the new files are complete: each call
+    writes a folder of its own and then adds one small file to the list of states, in
+    which the greatest ``order`` counts (by default, one more than the last). A part
+    without rows in ``df`` becomes empty; parts not named stay as they are.
+    """
+    spark, path = df.sparkSession, os.path.join(folder, uuid.uuid4().hex)
+    if by is None:
+        df.write.parquet(path)
+        places = {"": path}
+    else:
+        _partitioned(df.withColumn("part", F.col(by).cast("string")), ["part"]).parquet(path)
+        held = {r.part for r in spark.read.schema("part string").parquet(path).distinct().collect()}
+        places = {part: os.path.join(path, f"part={part}") if part in held else None for part in parts or held}
+    if order is None:
+        order = 1 + max((r.order for r in _states(spark, folder)), default=0)
+    spark.createDataFrame([(part, order, place) for part, place in places.items()], PUBLISHED).coalesce(1).write.mode("append").parquet(os.path.join(folder, "published"))
+
+
+def _states(spark: SparkSession, folder: str) -> list:
+    """The last state of each part under ``folder``."""
+    try:
+        states = spark.read.schema(PUBLISHED).parquet(os.path.join(folder, "published"))
+    except AnalysisException:
+        return []
+    return states.groupBy("part").agg(F.max(F.struct("order", "path")).alias("last")).select("part", "last.*").collect()
+
+
+def published(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Where the current state of each part under ``folder`` lies; empty parts are left out."""
+    return {r.part: r.path for r in sorted(_states(spark, folder), key=lambda r: r.part) if r.path}
+
+
+def read_published(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """The current state of all parts under ``folder``; ``schema`` is needed where there may be none."""
+    places = published(spark, folder).values()
+    if not places and schema is not None:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema) if schema is not None else spark.read).parquet(*places)
+
+
 def versioned_name(name: str, version: str) -> str:
     """Name of a snapshot: ``name`` with the caller's version suffix."""
     if not version or not version.replace("_", "").isalnum():

@@ -15,7 +15,7 @@ from cohortlens.operators.aggregates import lenient_sum
 from cohortlens.operators.cohort import in_death_cohort
 from cohortlens.operators.linkage import key_weights
 from cohortlens.plans import coding, deaths
-from cohortlens.sources.sinks import replace_table, write_parquet
+from cohortlens.sources.sinks import publish, replace_table
 from cohortlens.sources.tables import DEATHS_SCHEMA, EPISODES_SCHEMA
 
 
@@ -61,7 +61,7 @@ def coding_missingness_updates(episodes: DataFrame, cfg: StudyConfig = DEFAULT)
 
 def _start(updates: DataFrame, checkpoint: str, finish, result_path: str, name: str, available_now: bool) -> StreamingQuery:
     def sink(batch: DataFrame, epoch_id: int) -> None:
-        write_parquet(finish(batch), result_path)
+        publish(finish(batch), result_path, order=epoch_id)
 
     w = updates.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).queryName(name).foreachBatch(sink)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -79,7 +79,7 @@ def run_death_coverage_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; the current table is at ``<work_dir>/result``.
+    """Start the stream; :func:`read_published` reads the current table, always complete, from ``<work_dir>/result``.
 
     The census weights are saved once under ``work_dir`` before the stream
     starts, so each micro-batch joins a stored table instead of
@@ -108,7 +108,7 @@ def run_coding_missingness_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; the current 22-row table is at ``<work_dir>/result``."""
+    """Start the stream; :func:`read_published` reads the current 22-row table from ``<work_dir>/result``."""
     stream = read_stream(spark, source, EPISODES_SCHEMA, files_per_batch, glob)
     updates = coding_missingness_updates(stream, cfg)
 

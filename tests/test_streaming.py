@@ -3,6 +3,7 @@
 import os
 
 from cohortlens import jobs
+from cohortlens.sources.sinks import read_published
 from cohortlens.sources.tables import CohortTables
 from cohortlens.streaming.coverage import run_coding_missingness_stream, run_death_coverage_stream
 from tests.conftest import data_dir
@@ -34,12 +35,12 @@ def test_death_stream_restart(spark, tmp_path):
     arrive(staged[0], str(source), "a.parquet")
     arrive(staged[1], str(source), "b.parquet")
     run_death_coverage_stream(spark, str(source), t.postcodes(), t.census(), str(work), files_per_batch=1).awaitTermination()
-    partial = spark.read.parquet(str(work / "result")).count()
+    partial = read_published(spark, str(work / "result")).count()
     assert partial > 0
     # Stopped; more registrations arrive; the same checkpoint resumes.
     arrive(staged[2], str(source), "c.parquet")
     run_death_coverage_stream(spark, str(source), t.postcodes(), t.census(), str(work), files_per_batch=1).awaitTermination()
-    final = spark.read.parquet(str(work / "result"))
+    final = read_published(spark, str(work / "result"))
     assert bag(final.collect()) == bag(jobs.death_coverage_by_year(spark, d).collect())
 
 
@@ -51,11 +52,11 @@ def test_coding_stream_restart(spark, tmp_path):
     staged = split_into(spark, t.episodes(), str(tmp_path / "stage"), 2)
     arrive(staged[0], str(source), "a.parquet")
     run_coding_missingness_stream(spark, str(source), str(work)).awaitTermination()
-    first = spark.read.parquet(str(work / "result"))
+    first = read_published(spark, str(work / "result"))
     assert first.count() == 22
     arrive(staged[1], str(source), "b.parquet")
     run_coding_missingness_stream(spark, str(source), str(work)).awaitTermination()
-    final = spark.read.parquet(str(work / "result"))
+    final = read_published(spark, str(work / "result"))
     assert bag(final.collect()) == bag(jobs.coding_missingness(spark, d).collect())
 
 
