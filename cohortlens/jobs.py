@@ -22,7 +22,7 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
-from cohortlens.plans import coding, cohort, deaths, extracts, figures, follow_up, hospital, intervals, outcomes, population, quality, reports, unlinked, upkeep
+from cohortlens.plans import coding, cohort, deaths, disclosure, extracts, figures, follow_up, hospital, intervals, outcomes, population, quality, reports, unlinked, upkeep
 from cohortlens.session import run_folder
 from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, read_published, replace_table, versioned_name
 from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
@@ -536,6 +536,20 @@ def hospital_yearly_tables_report(spark, tables_dir):
     return reports.hospital_yearly_tables_report(_t(spark, tables_dir), _outputs(spark, "hospital_yearly_tables"), CFG)
 
 
+def release_disclosure_check(spark, tables_dir):
+    """Counts of the published death coverage, with those hidden that would reveal a few people.
+
+    Writes both files with the hidden counts and the coverage that rests on them left blank.
+    """
+    cells = death_coverage_cells(spark, tables_dir)
+    out = _outputs(spark, "disclosure")
+    counts = out.put("counts", lambda: disclosure.published_counts(deaths.death_coverage_summary(cells, CFG), deaths.death_coverage_by_month(cells), CFG))
+    checked = disclosure.release_disclosure_check(counts, cfg=CFG)
+    for file in ("summary", "month"):
+        out.put(f"death_coverage_{file}", lambda file=file: disclosure.with_blanks(checked, file))
+    return checked
+
+
 # The published result files and the analysis that each one holds.
 RELEASE_FILES = {
     "deaths_coverage.csv": death_coverage_cells,
