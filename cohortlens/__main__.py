@@ -3,6 +3,7 @@
     python -m cohortlens list
     python -m cohortlens query death_coverage_by_year --tables /data/cohort [--out /data/results/by_year] [--csv]
     python -m cohortlens profile --tables /data/cohort --shared /data/shared
+    python -m cohortlens profile --catalog census_persons=research.census ... --hospital-tables "{type}_hes_{year}_std" --shared /data/shared
 
 ``--shared`` sets ``spark.checkpoint.dir``, the folder the cluster shares, under
 which writing analyses put their tables. ``--master`` is only for local runs;
@@ -40,12 +41,13 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("name")
     pr = sub.add_parser("profile", help="run every analysis, resuming a stopped run")
     for s in (q, pr):
-        s.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
+        s.add_argument("--tables", help="folder of <table>.parquet inputs")
+        s.add_argument("--catalog", action="append", default=[], metavar="INPUT=TABLE", help="read one input from this catalog table instead of the folder")
+        s.add_argument("--hospital-tables", metavar="PATTERN", help="read hospital data from one catalog table per type and year, e.g. {type}_hes_{year}_std")
         s.add_argument("--shared", help="shared folder for written tables (spark.checkpoint.dir)")
         s.add_argument("--master", help="Spark master for a local run, e.g. local[8]")
     pr.add_argument("--run", help="name of the run folder; it resumes a stopped run and refuses other inputs")
     pr.add_argument("--estimates-csv", help="population estimates as a headed CSV instead of the Parquet table")
-    q.add_argument("--catalog", action="append", default=[], metavar="INPUT=TABLE", help="read one input from this catalog table instead of the folder")
     q.add_argument("--out", help="write the result here instead of showing it")
     q.add_argument("--csv", action="store_true", help="write headed CSV instead of Parquet")
     q.add_argument("--show", type=int, default=50, help="rows to show when not writing")
@@ -60,23 +62,24 @@ def main(argv: list[str] | None = None) -> int:
 
     from cohortlens.session import build_session, sizing_conf
     from cohortlens.sources.sinks import write_csv, write_parquet
-    from cohortlens.sources.tables import CohortTables, input_bytes
+    from cohortlens.sources.tables import SCHEMAS, CohortTables, input_bytes
 
     conf = {"spark.checkpoint.dir": args.shared} if args.shared else {}
     spark = build_session(args.master, conf=conf)
     if args.shared:
         spark.sparkContext.setCheckpointDir(args.shared)
-    for key, value in sizing_conf(input_bytes(spark, args.tables), spark.sparkContext.defaultParallelism).items():
+    tables = CohortTables(spark, args.tables, dict(pair.split("=", 1) for pair in args.catalog), args.hospital_tables)
+    given = [name for name in SCHEMAS if args.tables or name in tables.names or (name == "hospital_episodes" and tables.yearly)]
+    for key, value in sizing_conf(input_bytes(spark, [path for name in given for path in tables.files(name)]), spark.sparkContext.defaultParallelism).items():
         spark.conf.set(key, value)
     if args.cmd == "profile":
-        manifest = jobs.cohort_profile_run(spark, args.tables, run=args.run, estimates_csv=args.estimates_csv)
+        manifest = jobs.cohort_profile_run(spark, tables, run=args.run, estimates_csv=args.estimates_csv)
         manifest.show(100, truncate=False)
         return 0
     if args.name not in table:
         print(f"unknown analysis {args.name!r}; see: python -m cohortlens list", file=sys.stderr)
         return 2
-    named = dict(pair.split("=", 1) for pair in args.catalog)
-    df = table[args.name](spark, CohortTables(spark, args.tables, named) if named else args.tables)
+    df = table[args.name](spark, tables)
     if args.out:
         (write_csv if args.csv else write_parquet)(df, args.out)
     else:

@@ -22,10 +22,10 @@ from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.operators.cohort import cohort_definitions as _cohort_definitions
 from cohortlens.operators.cohort import population_cohort
 from cohortlens.operators.linkage import join_audit as _join_audit
-from cohortlens.plans import coding, cohort, deaths, disclosure, extracts, figures, follow_up, hospital, intervals, outcomes, population, quality, reports, unlinked, upkeep
+from cohortlens.plans import case_controls, coding, cohort, deaths, disclosure, extracts, figures, follow_up, hospital, intervals, outcomes, population, quality, reports, response, unlinked, upkeep
 from cohortlens.session import run_folder
 from cohortlens.sources.sinks import completed_outputs, mark_committed, read_current, read_published, replace_table, versioned_name
-from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint, table_path
+from cohortlens.sources.tables import SCHEMAS, CohortTables, files_fingerprint
 from cohortlens.streaming.coverage import run_coding_missingness_stream, run_death_coverage_stream
 from cohortlens.streaming.register import current_register, run_death_register_stream
 
@@ -369,6 +369,23 @@ def hospital_mortality(spark, tables_dir):
     return outcomes.hospital_mortality(t.episodes(), t.deaths(), CFG)
 
 
+def cohort_case_controls(spark, tables_dir, seed: int = 1):
+    """Every death in the cohort with up to five people alike who outlived it; writes how many cases have how many."""
+    out = _outputs(spark, "case_controls")
+    matched = out.put("matched", lambda: case_controls.cohort_case_controls(_t(spark, tables_dir).census(), seed, cfg=CFG))
+    out.put("cases_by_controls", lambda: case_controls.cases_by_controls(matched))
+    return matched
+
+
+def linkage_weights(spark, tables_dir):
+    """Weights that let linked respondents stand for all; writes them, and linked and unlinked respondents per category."""
+    people = response.respondents(_t(spark, tables_dir).census(), CFG)
+    out = _outputs(spark, "linkage_weights")
+    chances = out.put("chances", lambda: response.with_chances(spark, response.link_counts(people)))
+    out.put("linked_by_category", lambda: response.linked_by_category(chances))
+    return out.put("weights", lambda: response.linkage_weights(people, chances))
+
+
 def linkage_conflict_report(spark, tables_dir):
     """Linked records that contradict each other, per check; writes the compared values, conflicts apart, for review."""
     t = _t(spark, tables_dir)
@@ -531,7 +548,7 @@ def coding_quality_report(spark, tables_dir):
 def hospital_yearly_tables_report(spark, tables_dir):
     """Patients, coverage and missing coding per year and type, from one catalog table per hospital type and year.
 
-    The yearly tables are ``<type>_hes_<year>_std``; writes contacts, coverage by type and by age, and missing coding.
+    The tables' names follow ``yearly`` of :class:`CohortTables`; writes contacts, coverage by type and by age, and missing coding.
     """
     return reports.hospital_yearly_tables_report(_t(spark, tables_dir), _outputs(spark, "hospital_yearly_tables"), CFG)
 
@@ -578,8 +595,9 @@ def cohort_profile_run(spark, tables_dir, run: str | None = None, estimates_csv:
     ``run`` names the run's folder, which then refuses other inputs. Every
     finished run keeps its own numbered folder, so its tables stay readable.
     """
-    inputs = [table_path(tables_dir, name) for name in SCHEMAS] + ([estimates_csv] if estimates_csv else [])
-    key = f"{tables_dir}|{estimates_csv}|{files_fingerprint(spark, inputs)}|{_code_fingerprint()}|{CFG.fingerprint()}"
+    t = _t(spark, tables_dir)
+    inputs = [path for name in SCHEMAS for path in t.files(name, CFG)] + ([estimates_csv] if estimates_csv else [])
+    key = f"{estimates_csv}|{files_fingerprint(spark, inputs)}|{_code_fingerprint()}|{CFG.fingerprint()}"
     tag = f"cohort_profile-{hashlib.sha1(key.encode()).hexdigest()[:12]}"
     base = run_folder(spark, os.path.join("runs", run or tag))
     known = completed_outputs(spark, f"{base}/_inputs")
@@ -587,11 +605,20 @@ def cohort_profile_run(spark, tables_dir, run: str | None = None, estimates_csv:
         raise ValueError(f"run {run!r} was made from other inputs, code or settings; choose another name")
     mark_committed(spark, f"{base}/_inputs", tag)
     attempt = str(len(completed_outputs(spark, f"{base}/_finished")))
-    manifest = reports.cohort_profile_run(_t(spark, tables_dir), reports.Outputs(spark, f"{base}/{attempt}"), CFG, estimates_csv=estimates_csv)
+    manifest = reports.cohort_profile_run(t, reports.Outputs(spark, f"{base}/{attempt}"), CFG, estimates_csv=estimates_csv)
     mark_committed(spark, f"{base}/_finished", attempt)
     return manifest
 
 
+def source_profile_run(spark, tables_dir, run: str | None = None):
+    """Runs every analysis where the sources lie (see :class:`CohortTables`) and returns the profile's main figures.
+
+    Resumes a stopped run like :func:`cohort_profile_run`, whose tables it writes.
+    """
+    manifest = cohort_profile_run(spark, tables_dir, run)
+    return reports.headline_figures(spark, {r.output: r.path for r in manifest.select("output", "path").collect()}, CFG)
+
+
 # --- streams ----------------------------------------------------------------
 
 
@@ -599,25 +626,18 @@ def _stream_folder(spark, name: str) -> str:
     return run_folder(spark, os.path.join("streams", name, uuid.uuid4().hex))
 
 
-def _stream_source(spark, tables_dir: str, table: str) -> tuple[str, str | None]:
-    """Folder to stream and file-name filter for one input table.
-
-    A table stored as a folder of part files is streamed as that folder; a
-    table stored as one file is streamed from its parent folder, filtered to
-    that file name.
-    """
-    path = table_path(tables_dir, table)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith("/" + os.path.basename(path)):
-        return tables_dir, os.path.basename(path)
-    return path, None
+def _stream_source(t: CohortTables, table: str) -> tuple[str, str | None]:
+    """Folder to stream for one input table, and the file name to look for where the table is a single file."""
+    files = t.read(table).inputFiles()
+    folder, name = os.path.split(files[0])
+    return folder, name if len(files) == 1 else None
 
 
 def death_coverage_stream(spark, tables_dir):
     """Death coverage by year kept current as registrations arrive (here streamed to the end of the file)."""
     t = _t(spark, tables_dir)
     work = _stream_folder(spark, "death_coverage")
-    source, glob = _stream_source(spark, tables_dir, "death_registrations")
+    source, glob = _stream_source(_t(spark, tables_dir), "death_registrations")
     q = run_death_coverage_stream(spark, source, t.postcodes(), t.census(), work, CFG, glob=glob)
     q.awaitTermination()
     return read_published(spark, os.path.join(work, "result"))
@@ -626,7 +646,7 @@ def death_coverage_stream(spark, tables_dir):
 def coding_missingness_stream(spark, tables_dir):
     """Missing-coding rates per year and type kept current as episodes arrive (here streamed to the end of the file)."""
     work = _stream_folder(spark, "coding_missingness")
-    source, glob = _stream_source(spark, tables_dir, "hospital_episodes")
+    source, glob = _stream_source(_t(spark, tables_dir), "hospital_episodes")
     q = run_coding_missingness_stream(spark, source, work, CFG, glob=glob)
     q.awaitTermination()
     return read_published(spark, os.path.join(work, "result"))
@@ -635,6 +655,6 @@ def coding_missingness_stream(spark, tables_dir):
 def death_register_stream(spark, tables_dir):
     """One row per deceased person from registrations and later corrections (here streamed to the end of the file)."""
     work = _stream_folder(spark, "death_register")
-    source, glob = _stream_source(spark, tables_dir, "death_registrations")
+    source, glob = _stream_source(_t(spark, tables_dir), "death_registrations")
     run_death_register_stream(spark, source, work, glob=glob).awaitTermination()
     return current_register(spark, work)

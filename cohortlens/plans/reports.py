@@ -15,13 +15,13 @@ import os
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.config import DEFAULT, StudyConfig
 from cohortlens.plans import coding, cohort, deaths, extracts, figures, hospital, population
 from cohortlens.sources.sinks import completed_outputs, mark_committed, write_csv, write_parquet
-from cohortlens.sources.tables import ESTIMATES_SCHEMA, CohortTables, read_csv_table, read_table_family
+from cohortlens.sources.tables import ESTIMATES_SCHEMA, CohortTables, read_csv_table
 
 
 @dataclass
@@ -72,7 +72,12 @@ def death_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfig =
 
 
 def write_contacts(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    return out.put("hospital_contacts", lambda: hospital.hospital_contacts(tables.episodes(), cfg), ["year"])
+    return out.put("hospital_contacts", lambda: hospital.hospital_contacts(tables.contact_episodes(cfg), cfg), ["year"])
+
+
+def coded_episodes(tables: CohortTables, cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """Admitted and outpatient episodes with diagnosis and procedure status, from whichever layout the tables have."""
+    return coding.episode_coding_unified(tables.episodes(), cfg) if tables.yearly is None else tables.yearly_codes(cfg)
 
 
 def hospital_coverage_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT, contacts: DataFrame | None = None) -> DataFrame:
@@ -142,43 +147,21 @@ def population_coverage_report(
 
 def coding_quality_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Missing-coding table per year and type, written, plus pooled valid rates per type."""
-    miss = out.put(
-        "coding_missingness", lambda: coding.coding_missingness(coding.episode_coding_unified(tables.episodes(), cfg), cfg)
-    )
+    miss = out.put("coding_missingness", lambda: coding.coding_missingness(coded_episodes(tables, cfg), cfg))
     out.put("coding_validity", lambda: coding.coding_validity(miss))
     return miss
 
 
-def yearly_episodes(spark: SparkSession, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Patient number and birth date of every episode in the catalog tables ``<type>_hes_<year>_std``."""
-    return read_table_family(
-        spark, lambda t, y: f"{t}_hes_{y}_std", cfg.years, cfg.hospital_types, ["newnhsno_hes", "dob_hes"],
-        lambda t, y: t != cfg.emergency_type or y <= cfg.emergency_last_year, catalog=True,
-    )
-
-
-def yearly_coding(spark: SparkSession, cfg: StudyConfig = DEFAULT) -> DataFrame:
-    """Diagnosis and procedure status of every coded episode, whichever table and column names its year has."""
-
-    def new(year: int) -> bool:
-        return year >= cfg.coding_era_start
-
-    return read_table_family(
-        spark, lambda t, y: f"{t}_hes_{y}_std" if new(y) else f"{t}_hes_{y}_extra_std", cfg.years, cfg.coded_types,
-        lambda t, y: {"diag": "diag_4_01_hes", "operstat": "operstat_hes"} if new(y) else {"diag": "diag_4_01", "operstat": "operstat"}, catalog=True,
-    )
-
-
 def hospital_yearly_tables_report(tables: CohortTables, out: Outputs, cfg: StudyConfig = DEFAULT) -> DataFrame:
     """Hospital coverage and coding quality per year and type, from one catalog table per type and year.
 
     Returns a row for every table: its episodes, distinct identified patients,
     those in the cohort, and the missing-coding rates (NULL for emergency data).
     """
-    episodes = yearly_episodes(out.spark, cfg)
+    episodes = tables.contact_episodes(cfg)
     hospital_coverage_report(tables, out, cfg, out.put("hospital_contacts", lambda: hospital.hospital_contacts(episodes, cfg), ["year"]))
     link = out.spark.read.parquet(out.written["hospital_cohort_link"])
-    missing = out.put("coding_missingness", lambda: coding.coding_missingness(yearly_coding(out.spark, cfg), cfg))
+    missing = out.put("coding_missingness", lambda: coding.coding_missingness(tables.yearly_codes(cfg), cfg))
     every = [(y, t) for y in cfg.years for t in cfg.hospital_types if t != cfg.emergency_type or y <= cfg.emergency_last_year]
     keys = ["year", "type"]
 
@@ -255,3 +238,28 @@ def cohort_profile_run(
     for p in parts[1:]:
         manifest = manifest.unionByName(p)
     return manifest
+
+
+def headline_figures(spark: SparkSession, written: Mapping[str, str], cfg: StudyConfig = DEFAULT) -> DataFrame:
+    """The profile's main results, ``figure`` and ``value``, read from the tables of a finished run.
+
+    A figure whose table lacks its row is NULL; the cohort's size is 0 without rows.
+    """
+    def rows(table: str, figure: Column, value: str, where: str = "true") -> DataFrame:
+        return spark.read.parquet(written[table]).where(where).select(figure.alias("figure"), F.col(value).cast("double").alias("value"))
+
+    found = [
+        rows("death_coverage_summary", F.lit("death_coverage"), "coverage", " AND ".join(f"{c} = '{cfg.margin_label}'" for c in ("sex_label", "age_grp", "year"))),
+        rows("hospital_coverage", F.concat(F.lit("hospital_coverage_"), "type"), "coverage"),
+        spark.read.parquet(written["sample_flow"]).agg(F.coalesce(F.sum("n_linked"), F.lit(0)).cast("double").alias("value")).select(F.lit("cohort_size").alias("figure"), "value"),
+        rows("population_coverage_by_year", F.concat(F.lit("population_coverage_"), F.col("year").cast("string")), "coverage"),
+        rows("coding_validity", F.concat(F.lit("valid_diag_"), "type"), "valid_rate_diag"),
+        rows("coding_validity", F.concat(F.lit("valid_proc_"), "type"), "valid_rate_proc"),
+    ]
+    figures_found = found[0]
+    for part in found[1:]:
+        figures_found = figures_found.unionByName(part)
+    names = ["death_coverage", *(f"hospital_coverage_{t}" for t in cfg.hospital_types), "cohort_size"]
+    names += [f"population_coverage_{y}" for y in (cfg.first_year, cfg.estimates_before_year - 1)]
+    names += [f"valid_{what}_{t}" for what in ("diag", "proc") for t in cfg.coded_types]
+    return spark.createDataFrame([(n,) for n in names], "figure string").join(figures_found, "figure", "left")

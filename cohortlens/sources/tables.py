@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.config import DEFAULT, StudyConfig
+
 S, I, L, D = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType()
 
 
@@ -148,9 +150,9 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return f"{seen[0]}-{seen[1]}"
 
 
-def input_bytes(spark: SparkSession, folder: str) -> int:
-    """Size of all files under ``folder``; their contents are not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+def input_bytes(spark: SparkSession, paths: list[str]) -> int:
+    """Size of all files under ``paths``; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return files.agg(F.sum("length")).first()[0] or 0
 
 
@@ -198,18 +200,48 @@ class CohortTables:
     """The six inputs of the cohort profile, read from one folder or from the catalog.
 
     ``names`` maps inputs to catalog tables; inputs without a name there are read
-    from ``tables_dir``. Columns are found by name in any order.
+    from ``tables_dir``. Columns are found by name in any order. Hospital episodes may
+    instead lie in one catalog table per type and year: ``yearly`` and ``yearly_coding``
+    are then the patterns of their names, the latter for the older years' tables of diagnoses and procedures.
     """
 
     spark: SparkSession
     tables_dir: str | None = None
     names: Mapping[str, str] | None = None
+    yearly: str | None = None
+    yearly_coding: str = "{type}_hes_{year}_extra_std"
 
     def read(self, name: str) -> DataFrame:
         if name in (self.names or {}):
             return self.spark.table(self.names[name]).select(*(F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields))
         return read_table(self.spark, self.tables_dir, name)
 
+    def contact_episodes(self, cfg: StudyConfig = DEFAULT) -> DataFrame:
+        """Patient number and birth date of every episode, with ``year`` and ``type``."""
+        if self.yearly is None:
+            return self.episodes()
+        return read_table_family(
+            self.spark, lambda t, y: self.yearly.format(type=t, year=y), cfg.years, cfg.hospital_types, ["newnhsno_hes", "dob_hes"],
+            lambda t, y: t != cfg.emergency_type or y <= cfg.emergency_last_year, catalog=True,
+        )
+
+    def yearly_codes(self, cfg: StudyConfig = DEFAULT) -> DataFrame:
+        """Diagnosis and procedure status from the yearly tables, whichever table and column names a year has."""
+
+        def new(year: int) -> bool:
+            return year >= cfg.coding_era_start
+
+        return read_table_family(
+            self.spark, lambda t, y: (self.yearly if new(y) else self.yearly_coding).format(type=t, year=y), cfg.years, cfg.coded_types,
+            lambda t, y: {"diag": "diag_4_01_hes", "operstat": "operstat_hes"} if new(y) else {"diag": "diag_4_01", "operstat": "operstat"}, catalog=True,
+        )
+
+    def files(self, name: str, cfg: StudyConfig = DEFAULT) -> list[str]:
+        """Where an input lies; a catalog table that doesn't exist is an error."""
+        if name == "hospital_episodes" and self.yearly is not None:
+            return sorted({*self.contact_episodes(cfg).inputFiles(), *self.yearly_codes(cfg).inputFiles()})
+        return self.read(name).inputFiles() if name in (self.names or {}) else [table_path(self.tables_dir, name)]
+
     def census(self) -> DataFrame:
         return self.read("census_persons")
 
