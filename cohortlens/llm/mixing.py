@@ -57,11 +57,17 @@ def with_copies(docs: DataFrame, weigh=cyclic_weight, most: int = 3, seed: int =
     comes near its target. The same input and seed always give the same copies.
 
     Texts that are null or without words have size 0. Null sources are one
-    source. Repeated rows are decided alike. Empty input gives no rows.
+    source. Repeated rows are decided alike. Empty input gives no rows. An input column
+    ``mix`` is replaced.
     """
-    columns = docs.columns
+    counted = _counted(docs, weigh, most, seed, doc_id, text, source)
+    return counted.select(*(F.col("row")[c].alias(c) for c in docs.columns if c != "mix"), "mix")
+
+
+def _counted(docs: DataFrame, weigh=cyclic_weight, most: int = 3, seed: int = 0, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """Every row of ``docs`` as a struct ``row``, beside its ``mix``."""
     rows = docs.select(
-        F.struct(*columns).alias("row"), F.col(source).alias("of"), word_count(F.col(text)).alias("size"), F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(BINS)).alias("bin")
+        F.struct(*docs.columns).alias("row"), F.col(source).alias("of"), word_count(F.col(text)).alias("size"), F.pmod(F.xxhash64(F.col(doc_id), F.lit(seed)), F.lit(BINS)).alias("bin")
     )
     bins = saved(rows.groupBy(F.col("of").alias("source"), "bin").agg(F.sum("size").alias("words")))
     rates = target_sizes(weigh(bins.groupBy("source").agg(F.sum("words").alias("source_size"))), most).select(
@@ -80,9 +86,10 @@ def with_copies(docs: DataFrame, weigh=cyclic_weight, most: int = 3, seed: int =
     if cuts.count() <= MOST_BROADCAST:
         cuts = F.broadcast(cuts)
     copies = (F.col("whole") + (F.col("bin") < F.col("edge")).cast("int")).alias("copies")
-    return rows.join(cuts, F.col("of").eqNullSafe(F.col("name"))).select("row.*", F.struct("size", "source_size", "target", copies).alias("mix"))
+    return rows.join(cuts, F.col("of").eqNullSafe(F.col("name"))).select("row", F.struct("size", "source_size", "target", copies).alias("mix"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """Each row of ``docs`` as often as the mix takes it; columns stay as they are."""
-    return with_copies(docs, **options).select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("mix.copies").cast("int"))).alias("mix")).drop("mix")
+    copies = F.col("mix.copies").cast("int")
+    return _counted(docs, **options).select(F.explode(F.array_repeat("row", copies)).alias("row")).select("row.*")

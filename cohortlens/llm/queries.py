@@ -13,7 +13,7 @@ from .manifest import folded, manifest, proof_hash, row_hash
 from .mixing import with_copies
 from .quality import quality
 from .secret_scan import secrets
-from .sharding import kd_shards
+from .sharding import kd_shards, text_size
 from .simhash import simhash_groups
 from .token_counts import token_counts
 from .toxicity import train, with_toxicity
@@ -38,7 +38,9 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def equal_byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in eight shards of near-equal bytes."""
-    shards = kd_shards(table(spark, tables_dir, "documents"), 8)
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, tables_dir, "documents").withColumns({"size": text_size(F.col("text")), "text_crc32": F.crc32(text.cast("binary"))})
+    shards = kd_shards(docs, 8, keep=("doc_id", "size", "text_crc32"))
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -1,137 +1,212 @@
-"""Shards of near-equal bytes that keep documents with similar metadata together."""
+"""Shards of near-equal bytes that keep documents with similar metadata together, and equal texts always."""
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
+from dataclasses import dataclass
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.ordering import numbered
 from .saving import saved
 
-CELLS = 4096
-ROUNDS = 2
+CELLS = 1 << 15
+# Medians are found to this part of their node's range: 2^-36.
+BITS = 36
 PIECES = 1024
 ROWS_PER_RUN = 20_000
+# A text with more than this part of a shard's bytes is placed by itself.
+LARGE = 1 / 50
+MOST_BROADCAST = 100_000
 
 
-def coordinate(df: DataFrame, name: str) -> Column:
-    """A column as a finite number that keeps its order: text by its first six bytes, null as 0."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.substring(F.hex(F.col(name)), 1, 12), 12, "0")
-        value = F.conv(head, 16, 10).cast("double")
-    else:
-        value = F.col(name).cast("double")
-    finite = F.when(~F.isnan(value) & (F.abs(value) < 1e300), value)
-    return F.coalesce(finite, F.lit(0.0))
-
+def text_size(text: Column) -> Column:
+    """UTF-8 bytes and one more; null counts as empty."""
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
-def _text_cells(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
-    """Bytes per text and piece of its copies, with the text's coordinates ``x`` and an order ``tie`` among equal ones.
 
-    All pieces of a text share both, so no split parts its copies; only texts
-    that hold over a fiftieth of a shard get an order of their own per piece.
-    """
-    alike = Window.partitionBy("text_hash")
-    cells = saved(rows.groupBy("text_hash", "piece").agg(F.sum("size").alias("size"), *(F.min(d).alias(d) for d in dimensions)))
-    most = (cells.agg(F.sum("size")).first()[0] or 0) / shards / 50
-    heavy = F.sum("size").over(alike) > most
-    unit = F.shiftrightunsigned(F.xxhash64("text_hash", F.when(heavy, F.col("piece"))), 11) * F.lit(2.0**-53)
-    return cells.select(
-        "text_hash", "piece", "size", F.array(*(F.min(d).over(alike) for d in dimensions)).alias("x"), unit.alias("tie"), F.lit(0).alias("shard"), F.lit(shards).alias("leaves")
-    )
+def _finite(value: Column) -> Column:
+    number = value.cast("double")
+    return F.coalesce(F.when(~F.isnan(number) & (F.abs(number) < 1e15), number), F.lit(0.0))
 
 
-def _closer(points: DataFrame, search: DataFrame, value: Column) -> DataFrame:
-    """Narrow each node's range ``lo`` to ``hi`` to the histogram cell in which its bytes reach ``goal``.
+def _text_cells(rows: DataFrame, names: list[str], worded: list[bool]) -> DataFrame:
+    """Bytes per text and piece of its copies, with the text's place ``x`` in every dimension.
 
-    ``search`` has one row per node, at most one per shard asked for, so it is
-    broadcast; the histograms are summed before they are shuffled.
+    All copies of a text share the place: that of its smallest values, plus a
+    fraction that orders texts alike. Words stand for their rank among all words of their dimension.
     """
-    cell = F.least(F.floor(F.try_divide(F.col("value") - F.col("lo"), F.col("hi") - F.col("lo")) * CELLS), F.lit(CELLS - 1))
-    found = (
-        points.join(F.broadcast(search), "shard")
-        .withColumn("value", value)
-        .where("inside AND value BETWEEN lo AND hi")
-        .groupBy("shard", F.coalesce(cell, F.lit(0)).alias("cell"))
-        .agg(F.sum("size").alias("held"), F.min("value").alias("new_lo"), F.max("value").alias("new_hi"))
-        .withColumn("upto", F.sum("held").over(Window.partitionBy("shard").orderBy("cell")))
-    )
-    return saved(
-        search.join(found, "shard")
-        .where("below + upto >= goal AND below + upto - held < goal")
-        .select(*(c for c in search.columns if c not in ("lo", "hi", "below")), F.col("new_lo").alias("lo"), F.col("new_hi").alias("hi"), (F.col("below") + F.col("upto") - F.col("held")).alias("below"))
-    )
-
-
-def _split(points: DataFrame, dimensions: int) -> DataFrame:
-    """Split every node that has several leaves at the weighted median of its widest dimension."""
-    ranges = [F.max(F.col("x")[i]) - F.min(F.col("x")[i]) for i in range(dimensions)]
-    everywhere = points.agg(*(r.alias(f"r{i}") for i, r in enumerate(ranges))).first()
-    widths = F.array(*(r / F.lit(everywhere[i] or 1.0) for i, r in enumerate(ranges)))
-    nodes = (
-        points.where("leaves > 1")
-        .groupBy("shard", "leaves")
-        .agg(
-            F.sum("size").alias("bytes"), widths.alias("widths"), F.array(*(F.min(F.col("x")[i]) for i in range(dimensions))).alias("mins"),
-            F.array(*(F.max(F.col("x")[i]) for i in range(dimensions))).alias("maxs"),
-        )
-        .withColumn("dim", F.array_position("widths", F.array_max("widths")).cast("int") - 1)
-        .withColumn("left", F.floor(F.col("leaves") / 2).cast("int"))
-        .select("shard", "left", "dim", (F.col("bytes") * F.col("left") / F.col("leaves")).alias("goal"), F.col("mins")[F.col("dim")].alias("lo"), F.col("maxs")[F.col("dim")].alias("hi"), F.lit(0).cast("long").alias("below"))
-    )
-    rows = points.select("shard", "size", "x", "tie")
-    search = nodes
-    for _ in range(ROUNDS):
-        search = _closer(rows.withColumn("inside", F.lit(True)), search, F.col("x")[F.col("dim")])
-    ties = search.select("shard", "left", "dim", "goal", F.col("lo").alias("x_lo"), F.col("hi").alias("x_hi"), F.lit(0.0).alias("lo"), F.lit(1.0).alias("hi"), "below")
-    at = F.col("x")[F.col("dim")]
-    for _ in range(ROUNDS):
-        within = rows.join(F.broadcast(ties.select("shard", "dim", "x_lo", "x_hi")), "shard").where(at.between(F.col("x_lo"), F.col("x_hi")))
-        ties = _closer(within.select("shard", "size", "tie", F.lit(True).alias("inside")), ties, F.col("tie"))
-    cut = ties.select("shard", "left", "dim", "x_lo", "x_hi", F.col("hi").alias("tie_at"))
-    goes_left = (at < F.col("x_lo")) | ((at <= F.col("x_hi")) & (F.col("tie") <= F.col("tie_at")))
-    split = points.join(F.broadcast(cut), "shard", "left").withColumn("goes_left", goes_left)
-    return saved(
-        split.select(
-            "text_hash", "piece", "size", "x", "tie",
-            F.when(~F.col("goes_left"), F.col("shard") + F.col("left")).otherwise(F.col("shard")).alias("shard"),
-            F.when(F.col("left").isNull(), F.col("leaves")).when(F.col("goes_left"), F.col("left")).otherwise(F.col("leaves") - F.col("left")).alias("leaves"),
-        )
-    )
-
-
-def kd_shards(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = ("source", "lang", "n_chars"), doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns ``doc_id``, ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot`` (gapless from 0 in its shard).
-
-    A k-d tree over the metadata: the node is split at the weighted median of
-    its widest dimension, weights being UTF-8 bytes plus one, until there is one
-    leaf per shard. Medians come from histograms that all tasks sum. Rows equal
-    in that dimension are split by a hash of their text, so sizes stay near
-    equal when one value holds most rows, and copies of a text share a shard
-    unless they fill more than a fiftieth of one.
-
-    Null texts have size 1 and no checksum of their own (that of empty text).
+    cells = saved(rows.groupBy("text_hash", "piece").agg(F.sum("size").alias("size"), *(F.min(n).alias(n) for n in names)))
+    alike = Window.partitionBy("text_hash")
+    cells = cells.select("text_hash", "piece", "size", *(F.min(n).over(alike).alias(n) for n in names))
+    words = [(i, n) for i, n in enumerate(names) if worded[i]]
+    if words:
+        held = cells.select(F.explode(F.array(*(F.struct(F.lit(i).alias("dim"), F.col(n).alias("word")) for i, n in words))).alias("v")).select("v.*").where("word IS NOT NULL").distinct()
+        ranks = saved(numbered(held, "dim", [F.col("word")]))
+        small = ranks.count() <= MOST_BROADCAST
+        for i, n in words:
+            rank = ranks.where(F.col("dim") == i).select(F.col("word").alias(n), (F.col("slot") + 1).alias(f"rank{i}"))
+            cells = cells.join(F.broadcast(rank) if small else rank, n, "left").withColumn(n, F.col(f"rank{i}")).drop(f"rank{i}")
+    fraction = F.shiftrightunsigned(F.xxhash64("text_hash"), 11) * F.lit(2.0**-53)
+    return saved(cells.select("text_hash", "piece", "size", F.array(*(_finite(F.col(n)) + fraction for n in names)).alias("x")))
+
+
+@dataclass
+class LargeText:
+    hash: int
+    size: int
+    x: list[float]
+    goes_left: bool = False
+
+
+@dataclass
+class Node:
+    """A part of the tree: its shards and large texts, and where it is split."""
+
+    shards: range
+    large: list[LargeText]
+    dim: int = 0
+    cut: float = float("inf")
+
+
+def _of_node(values: list) -> Column:
+    """The value that belongs to a row's ``node``."""
+    return F.get(F.lit(values), F.col("node"))
+
+
+def _descend(points: DataFrame, nodes: list[Node], first: list[int]) -> DataFrame:
+    """Move every row from its node to the child that holds it; ``first`` gives each node's left one."""
+    right = F.get("x", _of_node([n.dim for n in nodes])) > _of_node([n.cut for n in nodes])
+    return points.withColumn("node", _of_node(first) + right.cast("int"))
+
+
+def _place_large(node: Node, cells: list, goal: float) -> float:
+    """Put each of a node's large texts on the side where its middle lies; returns the bytes on the left."""
+    order = sorted([(r.lo, r.size, None) for r in cells] + [(t.x[node.dim], t.size, t) for t in node.large], key=lambda p: p[0])
+    before, left = 0, 0
+    for _, size, text in order:
+        if text is not None:
+            text.goes_left = before + size / 2 <= goal
+            left += size * text.goes_left
+        before += size
+    return left
+
+
+def _set_cuts(points: DataFrame, nodes: list[Node], widths: list[float]) -> None:
+    """Give every node with several shards the weighted median of its widest dimension as ``cut``.
+
+    Points are counted into cells of their node's range, and the cell in which the
+    left half's bytes are reached is divided again. Only cells reach the driver, some
+    ten thousand or 64 for each node.
+    """
+    dims = range(len(widths))
+    found = points.groupBy("node").agg(F.sum("size").alias("size"), *(f(F.col("x")[i]).alias(f"{n}{i}") for i in dims for n, f in (("lo", F.min), ("hi", F.max)))).collect()
+    spans = {r.node: r for r in found}
+    low, high, goal = ([0.0] * len(nodes) for _ in range(3))
+    for i, n in enumerate(nodes):
+        if i in spans and len(n.shards) > 1:
+            edges = [(spans[i][f"lo{d}"], spans[i][f"hi{d}"]) for d in dims]
+            n.dim = max(dims, key=lambda d: (edges[d][1] - edges[d][0]) / (widths[d] or 1.0))
+            low[i], high[i] = edges[n.dim]
+        goal[i] = ((spans[i].size if i in spans else 0) + sum(t.size for t in n.large)) * (len(n.shards) // 2) / len(n.shards)
+    per_node = max(64, CELLS // len(nodes))
+    at = F.get("x", _of_node([n.dim for n in nodes]))
+    split = points.where(_of_node([len(n.shards) > 1 for n in nodes])).withColumn("at", at)
+    for step in range(-(-BITS // (per_node.bit_length() - 1))):
+        lo, hi = _of_node(low), _of_node(high)
+        cell = F.coalesce(F.least(F.floor(F.try_divide(F.col("at") - lo, hi - lo) * per_node), F.lit(per_node - 1)), F.lit(0)).cast("int")
+        counted = defaultdict(list)
+        for r in split.where((F.col("at") >= lo) & (F.col("at") <= hi)).groupBy("node", cell.alias("cell")).agg(F.sum("size").alias("size"), F.min("at").alias("lo"), F.max("at").alias("hi")).collect():
+            counted[r.node].append(r)
+        for i, n in enumerate(nodes):
+            cells = sorted(counted[i], key=lambda r: r.cell)
+            if step == 0:
+                goal[i] -= _place_large(n, cells, goal[i])
+            reached = list(accumulate(r.size for r in cells))
+            if not cells or goal[i] <= 0:
+                low[i] = high[i] = low[i] - 1
+                continue
+            crossing = min(bisect_left(reached, goal[i]), len(cells) - 1)
+            goal[i] -= reached[crossing] - cells[crossing].size
+            low[i], high[i] = cells[crossing].lo, cells[crossing].hi
+    for i, n in enumerate(nodes):
+        if len(n.shards) > 1:
+            n.cut = high[i]
+
+
+def _placed(cells: DataFrame, dims: int, shards: int | None, target_bytes: int | None) -> tuple[DataFrame, int]:
+    """``text_hash``, ``piece`` and ``shard`` of every cell, and the number of shards."""
+    x = F.col("x")
+    total, *widths = cells.agg(F.coalesce(F.sum("size"), F.lit(0)), *((F.max(x[i]) - F.min(x[i])) for i in range(dims))).first()
+    shards = shards or max(1, round(total / target_bytes))
+    texts = cells.groupBy("text_hash").agg(F.sum("size").alias("size"), F.first("x").alias("x")).where(F.col("size") > total / shards * LARGE)
+    large = sorted((LargeText(r.text_hash, r.size, r.x) for r in texts.collect()), key=lambda t: (-t.size, t.hash))
+    home = {t.hash: None for t in large}
+    rest, free = total, shards
+    while large and free > 1 and large[0].size >= rest / free:
+        free -= 1
+        rest -= large[0].size
+        home[large.pop(0).hash] = free
+    # At most 1 / LARGE texts a shard are this large, so their places are broadcast.
+    spark = cells.sparkSession
+    points = cells.join(F.broadcast(spark.createDataFrame([(h,) for h in home], "text_hash long")), "text_hash", "left_anti") if home else cells
+    points = points.withColumn("node", F.lit(0))
+    nodes = [Node(range(free), large)]
+    while any(len(n.shards) > 1 for n in nodes):
+        _set_cuts(points, nodes, widths)
+        first, below = [], []
+        for n in nodes:
+            first.append(len(below))
+            half = len(n.shards) // 2
+            parts = [(n.shards[:half], True), (n.shards[half:], False)] if half else [(n.shards, None)]
+            below += [Node(held, [t for t in n.large if left in (None, t.goes_left)]) for held, left in parts]
+        points, nodes = _descend(points, nodes, first), below
+    for n in nodes:
+        home |= {t.hash: n.shards[0] for t in n.large}
+    placed = points.select("text_hash", "piece", _of_node([n.shards[0] for n in nodes]).cast("int").alias("shard"))
+    if home:
+        places = F.broadcast(spark.createDataFrame(list(home.items()), "text_hash long, shard int"))
+        placed = placed.unionByName(cells.join(places, "text_hash").select("text_hash", "piece", "shard"))
+    return placed, shards
+
+
+def kd_shards(
+    docs: DataFrame, shards: int | None = None, target_bytes: int | None = None, dimensions: tuple[str, ...] = ("source", "lang", "n_chars"),
+    keep: tuple[str, ...] | None = None, doc_id: str = "doc_id", text: str = "text",
+) -> DataFrame:
+    """``docs``, or their columns ``keep``, with ``shard`` (from 0) and ``slot`` (gapless from 0 in its shard).
+
+    A k-d tree over the metadata: a node is split at the weighted median of its widest
+    dimension, weights being UTF-8 bytes plus one, until there is a leaf for each of
+    ``shards``, or for each ``target_bytes`` that all documents fill.
+
+    Copies of a text always share a shard. One that fills more than a shard's share has
+    a shard of its own, which is then larger than the others. Null texts are empty.
+    Repeated rows have a slot each; input columns ``shard`` and ``slot`` are replaced.
     """
+    if (shards is None) == (target_bytes is None):
+        raise ValueError("give either shards or target_bytes")
+    columns = [c for c in (keep or docs.columns) if c not in ("shard", "slot")]
     value = F.coalesce(F.col(text), F.lit(""))
-    rows = saved(
-        docs.select(
-            F.col(doc_id).alias("doc_id"), (F.octet_length(value) + 1).cast("long").alias("size"), F.crc32(value.cast("binary")).alias("text_crc32"),
-            F.xxhash64(value).alias("text_hash"), F.pmod(F.xxhash64(F.col(doc_id)), F.lit(PIECES)).alias("piece"), *(coordinate(docs, d).alias(f"_{i}") for i, d in enumerate(dimensions)),
-        )
+    names = [f"_{i}" for i in range(len(dimensions))]
+    rows = docs.select(
+        F.struct(*columns).alias("row"), text_size(F.col(text)).alias("size"), F.xxhash64(value).alias("text_hash"), F.xxhash64(F.col(doc_id)).alias("id_hash"),
+        F.pmod(F.xxhash64(F.col(doc_id)), F.lit(PIECES)).alias("piece"), *(F.col(d).alias(n) for d, n in zip(dimensions, names)),
     )
-    points = _text_cells(rows, [f"_{i}" for i in range(len(dimensions))], shards)
-    leaves = shards
-    while leaves > 1:
-        points = _split(saved(points) if leaves == shards else points, len(dimensions))
-        leaves -= leaves // 2
-    placed = rows.join(points.select("text_hash", "piece", "shard"), ["text_hash", "piece"]).select("doc_id", "size", "text_crc32", "text_hash", "shard")
-    return with_slots(placed, max(1, rows.count() // shards // ROWS_PER_RUN))
+    worded = [isinstance(docs.schema[d].dataType, T.StringType) for d in dimensions]
+    cells, shards = _placed(_text_cells(rows.drop("row", "id_hash"), names, worded), len(dimensions), shards, target_bytes)
+    placed = rows.select("row", "text_hash", "piece", "id_hash").join(cells, ["text_hash", "piece"])
+    return with_slots(placed, max(1, docs.count() // shards // ROWS_PER_RUN)).select("row.*", "shard", "slot")
 
 
 def with_slots(placed: DataFrame, runs: int) -> DataFrame:
     """Number each shard's rows without gaps, run by run, so that no task orders a whole shard."""
-    placed = placed.withColumn("run", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(runs)))
+    placed = placed.withColumn("run", F.pmod(F.xxhash64("id_hash", "text_hash"), F.lit(runs)))
     order = Window.partitionBy("shard").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     starts = placed.groupBy("shard", "run").count().select("shard", "run", F.coalesce(F.sum("count").over(order), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("doc_id", "text_hash")) - 1
-    return placed.withColumn("place", place).join(starts, ["shard", "run"]).select("doc_id", "size", "text_crc32", "shard", (F.col("before") + F.col("place")).alias("slot"))
+    place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("id_hash", "text_hash")) - 1
+    return placed.withColumn("place", place).join(starts, ["shard", "run"]).withColumn("slot", F.col("before") + F.col("place"))

@@ -13,19 +13,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .decontamination import SEPARATORS
-from .text import Words, pieces, words
+from .saving import saved
+from .text import Words, mix, pieces, words
 
 WINDOW, STRIDE = 32, 16
 WORD_ROWS, CHAR_ROWS, DIM, HIDDEN = 1 << 13, 1 << 14, 8, 8
 CHAR_INPUTS = 3
 BATCH = 256
 WINDOWS_AT_ONCE = 4096
-TEXTS_AT_ONCE = 200
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -139,44 +138,69 @@ class Network:
         odds = [self.forward(inputs[at[i : i + WINDOWS_AT_ONCE]])[0] for i in range(0, len(at), WINDOWS_AT_ONCE)]
         return np.maximum.reduceat(np.concatenate(odds), first[:-1]) + self.shift
 
+    def scores(self, text: pa.Array) -> np.ndarray:
+        return sigmoid(self.text_odds(text)).astype(np.float64)
 
-def telling_windows(text: pa.Array, label: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+
+def one_sided_starts(texts: DataFrame) -> np.ndarray:
+    """For each hashed word beginning, the log-odds that a text holding it is toxic; each text counts once.
+
+    Tasks count their own texts; only the sums, two for each beginning, reach the driver.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                found = words(piece.column("text"), SEPARATORS)
+                toxic = piece.column("toxic").to_numpy().astype(np.int64)
+                held = np.unique(found.rows * CHAR_ROWS + word_inputs(found)[:-1, 1])
+                key, n = np.unique(toxic[held // CHAR_ROWS] * CHAR_ROWS + held % CHAR_ROWS, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], ["key", "n"])
+
+    held = np.zeros(2 * CHAR_ROWS)
+    for r in texts.select("text", "toxic").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).collect():
+        held[r.key] = r.n
+    there = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    clean, toxic = held[:CHAR_ROWS], held[CHAR_ROWS:]
+    return np.log((toxic + 0.5) / max(1, there.get(1, 0))) - np.log((clean + 2.0) / max(1, there.get(0, 0)))
+
+
+def telling_windows(texts: DataFrame, odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One window of each toxic text and two of each clean one, as network inputs, with their labels.
 
     In a toxic text most windows are clean. The one taken is that around the
-    word whose beginning occurs most one-sidedly in toxic texts, counted once per
-    text. Clean texts give their own most suspicious window and a random one.
+    word whose beginning speaks most for toxicity by ``odds``. Clean texts give their
+    own most suspicious window and a random one. Windows are cut where the texts
+    lie, so what reaches the driver does not grow with their length.
     """
-    inputs, counts = [], []
-    for i in range(0, len(text), TEXTS_AT_ONCE):  # a sample's words at once would take far more memory than its text
-        found = words(text[i : i + TEXTS_AT_ONCE], SEPARATORS)
-        inputs.append(word_inputs(found)[:-1])
-        counts.append(found.counts)
-    inputs, counts = np.concatenate([*inputs, np.zeros((1, 4), np.int32)]), np.concatenate(counts)
-    first, rows = np.concatenate([[0], np.cumsum(counts)]), np.repeat(np.arange(len(counts)), counts)
-    starts = inputs[:-1, 1]
-    seen = np.unique(rows.astype(np.int64) * CHAR_ROWS + starts)
-    toxic, clean = (np.bincount(seen[label[seen // CHAR_ROWS] == k] % CHAR_ROWS, minlength=CHAR_ROWS) for k in (1, 0))
-    odds = np.log((toxic + 0.5) / max(1, (label == 1).sum())) - np.log((clean + 2.0) / max(1, (label == 0).sum()))
-    full = np.flatnonzero(counts)
-    suspicious = np.lexsort((-odds[starts], rows))[first[full]]
-    rng = np.random.default_rng(seed)
-    anywhere = first[full] + (rng.random(len(full)) * counts[full]).astype(np.int64)
-    centre = np.concatenate([suspicious, anywhere[label[full] == 0]])
-    row, kind = rows[centre], np.concatenate([label[full], np.zeros((label[full] == 0).sum(), label.dtype)])
-    begin = np.maximum(first[row], centre - rng.integers(0, WINDOW, len(centre)))
-    at = begin[:, None] + np.arange(WINDOW)
-    return inputs[np.where(at < first[row + 1][:, None], at, len(inputs) - 1)], kind
-
+    held = texts.sparkSession.sparkContext.broadcast(odds)
 
-def fit(text: pa.Array, label: np.ndarray, epochs: int = 5, seed: int = 1) -> Network:
-    """Train on labelled texts by Adam, then set the level that divides them best."""
-    net = Network.fresh(seed)
-    if not len(label) or len(set(label.tolist())) < 2:
-        net.shift = -5.0 if not label.sum() else 5.0
-        return net
-    ids, kind = telling_windows(text, label, seed)
-    rng = np.random.default_rng(seed)
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                found = words(piece.column("text"), SEPARATORS)
+                inputs, first, label, draw = word_inputs(found), found.first, piece.column("toxic").to_numpy(), piece.column("draw").to_numpy().view(np.uint64)
+                full = np.flatnonzero(found.counts)
+                suspicious = np.lexsort((-held.value[inputs[:-1, 1]], found.rows))[first[full]]
+                plain = full[label[full] == 0]
+                anywhere = first[plain] + (mix(draw[plain]) % found.counts[plain].astype(np.uint64)).astype(np.int64)
+                row, centre = np.concatenate([full, plain]), np.concatenate([suspicious, anywhere])
+                salt = np.repeat(np.array([1, 2], np.uint64), [len(full), len(plain)])
+                begin = np.maximum(first[row], centre - (mix(draw[row] + salt) % np.uint64(WINDOW)).astype(np.int64))
+                at = begin[:, None] + np.arange(WINDOW)
+                ids = inputs[np.where(at < first[row + 1][:, None], at, len(inputs) - 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(mix(draw[row] + salt).view(np.int64)), pa.array(label[row].astype(np.int64)), pa.array([x.tobytes() for x in ids], pa.binary())], ["order", "toxic", "ids"]
+                )
+
+    cuts = texts.select("text", "toxic", "draw").mapInArrow(cut, "order long, toxic long, ids binary").toArrow().sort_by([("order", "ascending"), ("ids", "ascending")])
+    ids = np.frombuffer(b"".join(cuts.column("ids").to_pylist()), np.int32).reshape(-1, WINDOW, 1 + CHAR_INPUTS)
+    return ids, cuts.column("toxic").to_numpy()
+
+
+def fit(ids: np.ndarray, label: np.ndarray, epochs: int = 5, seed: int = 1) -> Network:
+    """Train on labelled windows by Adam."""
+    net, rng = Network.fresh(seed), np.random.default_rng(seed)
     mean, square = ({k: np.zeros_like(v) for k, v in net.p.items()} for _ in range(2))
     step = 0
     while step < epochs * max(40, len(ids) // BATCH):
@@ -184,37 +208,64 @@ def fit(text: pa.Array, label: np.ndarray, epochs: int = 5, seed: int = 1) -> Ne
         batch = ids[chosen].copy()
         batch[..., 0][rng.random(batch.shape[:2]) < 0.5] = WORD_ROWS - 1  # words go unrecognised half the time, so that letters are learned too
         step += 1
-        for k, g in net.gradients(batch, kind[chosen]).items():
+        for k, g in net.gradients(batch, label[chosen]).items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g * g - square[k])
             net.p[k] -= 0.01 * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)
-    odds = np.concatenate([net.text_odds(text[i : i + TEXTS_AT_ONCE]) for i in range(0, len(text), TEXTS_AT_ONCE)])
+    return net
+
+
+def dividing_shift(odds: np.ndarray, label: np.ndarray) -> float:
+    """What to add to log-odds so that 0 divides toxic from clean texts best, both kinds weighing alike."""
     order = np.argsort(odds)
-    wrong = np.concatenate([[0], np.cumsum(label[order] == 1)]) / (label == 1).sum() + (np.concatenate([np.cumsum((label[order] == 0)[::-1])[::-1], [0]])) / (label == 0).sum()
+    toxic, clean = label[order] == 1, label[order] == 0
+    wrong = np.concatenate([[0], np.cumsum(toxic)]) / toxic.sum() + np.concatenate([np.cumsum(clean[::-1])[::-1], [0]]) / clean.sum()
     edges = np.concatenate([[odds[order[0]] - 2], (odds[order][1:] + odds[order][:-1]) / 2, [odds[order[-1]] + 2]])
     best = np.flatnonzero(wrong == wrong.min())
-    net.shift = -float(edges[best[len(best) // 2]])
-    return net
+    return -float(edges[best[len(best) // 2]])
 
 
 def train(docs: DataFrame, labels: DataFrame, usable: Column, toxic_rows: int = 3000, clean_rows: int = 5000) -> Network:
-    """Fit on a bounded sample: about ``toxic_rows`` and ``clean_rows`` labelled rows where ``usable`` holds."""
+    """Fit on a bounded sample: about ``toxic_rows`` and ``clean_rows`` labelled rows where ``usable`` holds.
+
+    Without labels of both kinds every text gets the score of the kind there is, clean if there is none.
+    """
     known = labels.where(usable & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     there = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = {k: min(1.0, most / max(1, there.get(k, 0))) for k, most in ((1, toxic_rows), (0, clean_rows))}
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxic")), F.lit(1 << 30)) / float(1 << 30)
     chosen = known.where(draw < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])).limit(2 * (toxic_rows + clean_rows))
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id").combine_chunks()
-    return fit(pc.fill_null(sample.column("text").combine_chunks(), ""), sample.column("toxic").to_numpy().astype(np.int64))
+    texts = saved(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic", F.xxhash64("doc_id").alias("draw")))
+    kinds = {r.toxic for r in texts.select("toxic").distinct().collect()}
+    if len(kinds) < 2:
+        return Network(Network.fresh(1).p, 5.0 if kinds == {1} else -5.0)
+    net = fit(*telling_windows(texts, one_sided_starts(texts)))
+    scored = with_toxicity(texts, net).select("toxicity", "toxic").toArrow()
+    score = scored.column("toxicity").to_numpy()
+    net.shift = dividing_shift(np.log(score) - np.log1p(-score), scored.column("toxic").to_numpy())
+    return net
 
 
 def with_toxicity(docs: DataFrame, network: Network, name: str = "toxicity") -> DataFrame:
-    """Add column ``name``, from 0 to 1, to every row; null and empty texts score like a window without words."""
+    """Add column ``name``, from 0 to 1, to every row, replacing one of that name; null and empty texts score like a window without words."""
     held = docs.sparkSession.sparkContext.broadcast(network)
+    docs = docs.drop(name)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(sigmoid(held.value.text_odds(piece.column("text"))).astype(np.float64))], [*piece.schema.names, name])
+                yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(held.value.scores(piece.column("text")))], [*piece.schema.names, name])
 
     return docs.mapInArrow(run, docs.withColumn(name, F.lit(0.0)).schema)
+
+
+def without_toxic(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
+    """Drop the rows that score ``least`` or more; columns of any name stay as they are."""
+    held = docs.sparkSession.sparkContext.broadcast(network)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch):
+                yield piece.filter(pa.array(held.value.scores(piece.column("text")) < least))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -73,14 +74,36 @@ def test_mix_meets_capped_targets(docs):
     assert mixing.mixed(docs).columns == docs.columns
 
 
-def test_shards_are_even_and_slots_gapless(docs):
-    rows = sharding.kd_shards(docs, 4).collect()
-    assert sorted(r.doc_id for r in rows) == list(range(len(TEXTS)))
-    small = sharding.kd_shards(docs.where("doc_id > 7"), 4).groupBy("shard").agg(F.sum("size").alias("size")).collect()
-    assert max(r["size"] for r in small) - min(r["size"] for r in small) < 1500
-    for shard in {r.shard for r in rows}:
-        slots = sorted(r.slot for r in rows if r.shard == shard)
-        assert slots == list(range(len(slots)))
+def test_shards_are_even_keep_copies_together_and_have_gapless_slots(spark):
+    texts = [prose(RNG.randrange(5, 60)) for _ in range(3000)]
+    copied = [(prose(400), 1), (prose(200), 40), (texts[0], 30), (None, 9), ("", 9)]
+    rows = [(t, f"https://example.org/{RNG.randrange(7)}") for t in texts] + [(t, RNG.choice(["a", None])) for t, n in copied for _ in range(n)]
+    docs = spark.createDataFrame([(i, t, s, "en", float("nan" if i % 50 == 0 else i), "x") for i, (t, s) in enumerate(rows)], "doc_id long, text string, source string, lang string, n_chars double, shard string")
+    for options in ({"shards": 4}, {"target_bytes": 120_000}, {"shards": 5, "dimensions": ("source",)}):
+        got = sharding.kd_shards(docs, **options)
+        assert got.columns == ["doc_id", "text", "source", "lang", "n_chars", "shard", "slot"]
+        size, places, where = Counter(), {}, {}
+        got = got.collect()
+        assert sorted(r.doc_id for r in got) == list(range(len(rows)))
+        for r in got:
+            size[r.shard] += len((r.text or "").encode()) + 1
+            places.setdefault(r.shard, []).append(r.slot)
+            assert where.setdefault(r.text or "", r.shard) == r.shard
+        assert sorted(size) == list(range(options.get("shards") or round(size.total() / 120_000)))
+        assert max(size.values()) - min(size.values()) < 0.02 * size.total() / len(size)
+        assert all(sorted(slots) == list(range(len(slots))) for slots in places.values())
+
+
+def test_a_text_larger_than_a_shard_has_its_own(spark):
+    rows = [(i, "x " * 500, "a", "en", 1) for i in range(60)] + [(100 + i, prose(20), "a", "en", i) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long")
+    held = {}
+    for r in sharding.kd_shards(docs, 3).collect():
+        held.setdefault(r.shard, []).append(r)
+    assert [len(h) for k, h in sorted(held.items())][2] == 60 and {r.text for r in held[2]} == {"x " * 500}
+    assert abs(sum(len(r.text) for r in held[0]) - sum(len(r.text) for r in held[1])) < 600
+    assert sharding.kd_shards(docs.limit(0), 3).count() == 0
+    assert {(r.shard, r.slot) for r in sharding.kd_shards(docs.limit(1), 3).collect()} <= {(k, 0) for k in range(3)}
 
 
 def test_language_model_base_is_exact_and_slices_agree(docs):
@@ -220,13 +243,25 @@ def test_network_gradients_match_differences():
         assert math.isclose(gradient[at], (values[0] - values[1]) / 0.02, rel_tol=0.02, abs_tol=1e-5)
 
 
-def test_toxic_words_are_learned_from_their_letters():
+def test_toxic_words_are_learned_from_their_letters(spark):
     rng = random.Random(1)  # the "insults" are invented stems with random endings
     texts = [" ".join(rng.choice(WORDS) for _ in range(60)) for _ in range(600)]
-    label = np.array([i % 3 == 0 for i in range(600)], np.int64)
+    label = [int(i % 3 == 0) for i in range(600)]
     texts = [f"{t} zzqk{rng.choice(WORDS)} {prose(20)}" if y else t for t, y in zip(texts, label)]
-    net = toxicity.fit(pa.array(texts[:450]), label[:450])
-    assert np.mean((net.text_odds(pa.array(texts[450:])) > 0) == label[450:]) > 0.9
+    docs = spark.createDataFrame([(i, t, 1.0) for i, t in enumerate([*texts, None, ""])], "doc_id long, text string, toxicity double")
+    labels = spark.createDataFrame(list(enumerate([*label, 0, 0])), "doc_id long, toxic int")
+    net = toxicity.train(docs, labels, F.col("doc_id") % 4 != 1)
+    scores = {r.doc_id: r.toxicity for r in toxicity.with_toxicity(docs, net).where("doc_id % 4 = 1 OR doc_id >= 600").collect()}
+    assert np.mean([(scores[i] > 0.5) == label[i] for i in scores if i < 600]) > 0.9 and max(scores[600], scores[601]) < 0.5
+    kept = toxicity.without_toxic(docs, net)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.where("doc_id % 4 = 1").collect()} == {i for i, s in scores.items() if s < 0.5 and i % 4 == 1}
+
+
+@pytest.mark.parametrize("kinds", [(), (0,), (1,)])
+def test_labels_of_one_kind_give_all_texts_that_kind(docs, spark, kinds):
+    labels = spark.createDataFrame([(i, k) for i in range(20) for k in kinds], "doc_id long, toxic int")
+    scores = [r.toxicity for r in toxicity.with_toxicity(docs, toxicity.train(docs, labels, F.lit(True))).collect()]
+    assert len(scores) == len(TEXTS) and all((s > 0.5) == (kinds == (1,)) for s in scores)
 
 
 def test_quality_blames_texts_that_break_rules(spark):
