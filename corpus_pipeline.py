@@ -15,14 +15,14 @@ from cohortlens.llm.decontamination import without_contamination
 from cohortlens.llm.mixing import mixed
 from cohortlens.llm.sharding import kd_shards
 from cohortlens.llm.simhash import without_near_copies
-from cohortlens.llm.toxicity import train, with_toxicity
+from cohortlens.llm.toxicity import train, without_toxic
 from cohortlens.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the toxicity network, trained on the labelled ones, rejects."""
     network = train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), F.lit(True))
-    return with_toxicity(docs, network, "toxicity_score").where("toxicity_score < 0.5").select(*docs.columns)
+    return without_toxic(docs, network)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its place in one of eight shards of near-equal bytes."""
+    """Add to every row its place in one of eight shards of near-equal bytes."""
     return kd_shards(docs, 8)
 
 
