@@ -22,14 +22,23 @@ def strip_spaces(c: ColumnOrName) -> Column:
     return F.replace(_c(c), F.lit(" "), F.lit(""))
 
 
+def _without_digits(text: Column) -> Column:
+    return F.translate(text, "0123456789", "")
+
+
 def parse_compact_date(c: ColumnOrName) -> Column:
     """Read ``yyyyMMdd`` text as a date; anything but eight digits with a real month and day gives NULL."""
-    return F.when(_c(c).rlike(r"^[0-9]{8}\z"), F.try_to_date(_c(c), "yyyyMMdd"))
+    text = _c(c)
+    dashed = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when((F.length(text) == 8) & (_without_digits(text) == ""), dashed.try_cast("date"))
 
 
 def parse_iso_date(c: ColumnOrName) -> Column:
     """Read ``yyyy-MM-dd`` text as a date; anything else gives NULL."""
-    return F.when(_c(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(_c(c), "yyyy-MM-dd"))
+    text = _c(c)
+    # A cast also reads other forms, so the form is checked first, which costs less than a pattern.
+    dashed = (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-") & (_without_digits(text) == "--")
+    return F.when((F.length(text) == 10) & dashed, text.try_cast("date"))
 
 
 def parse_iso_date_prefix(c: ColumnOrName) -> Column:

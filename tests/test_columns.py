@@ -20,7 +20,7 @@ def test_parse_compact_date(spark):
 
 def test_signed_and_overlong_years_are_no_dates(spark):
     assert one(spark, parse_compact_date("s"), "s string", ["-20110327", "+120110327", "20110327\n"]) == [None] * 3
-    assert one(spark, parse_iso_date_prefix("s"), "s string", ["-201-03-27", "+2011-03-2"]) == [None] * 2
+    assert one(spark, parse_iso_date_prefix("s"), "s string", ["-201-03-27", "+2011-03-2", "2011-03-2 ", "2011-03-2T", "20111-03-2", "2011-3-027", "2011--0327"]) == [None] * 7
 
 
 def test_parse_iso_prefix(spark):
