@@ -23,11 +23,13 @@ from .text import Words, mix, pieces, row_sums, words
 END = mix(np.array([2], np.uint64))[0]
 LEVELS = np.unique(np.round(1.3 ** np.arange(120)).astype(np.int64))
 PROBES = 5
-BLOCK_BITS = 512
-BITS_PER_ENTRY = 10
+WORD_BITS = 64
+BITS_PER_ENTRY = 12
 CLASSES = 64
 GATHERED = 4 << 20
 WEIGHTS = np.linspace(0.0, 0.98, 50)
+# Gains are told apart in steps of an eighth of a power of two; the first of the bins is for a gain of 0.
+GAIN_STEPS, GAIN_BINS = 8, 1024
 
 
 @dataclass(frozen=True)
@@ -66,25 +68,24 @@ def summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[at], np.add.reduceat(counts, at) if len(at) else counts
 
 
-def bit_places(keys: np.ndarray, level: int, blocks: np.ndarray | int, offset: np.ndarray | int = 0) -> Iterator[np.ndarray]:
-    """The filter bits that stand for each key at a level; all lie in one block."""
+def places(keys: np.ndarray, level: int, words: np.ndarray | int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The filter word that stands for each key at a level, and the bits within it."""
     where = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
-    block = ((where >> np.uint64(32)) * np.asarray(blocks, np.uint64) >> np.uint64(32)).astype(np.int64) + offset
-    within = mix(where)
-    for i in range(PROBES):
-        yield block * BLOCK_BITS + ((within >> np.uint64(9 * i)) & np.uint64(BLOCK_BITS - 1)).astype(np.int64)
+    word = ((where >> np.uint64(32)) * np.asarray(words, np.uint64) >> np.uint64(32)).astype(np.int64)
+    return word, [(where * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(58 - 6 * i)) & np.uint64(WORD_BITS - 1) for i in range(PROBES)]
 
 
 def build_filter(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """A filter holding the level of each key's count."""
     level = np.searchsorted(LEVELS, counts, side="right")
-    blocks = max(1, -(-int(level.sum()) * BITS_PER_ENTRY // BLOCK_BITS))
-    bits = np.zeros(blocks * BLOCK_BITS, bool)
+    size = max(1, -(-int(level.sum()) * BITS_PER_ENTRY // WORD_BITS))
+    bits = np.zeros(size * WORD_BITS, bool)
     for q in range(1, int(level.max(initial=0)) + 1):
         keys = keys[level >= q]
         level = level[level >= q]
-        for place in bit_places(keys, q, blocks):
-            bits[place] = True
+        word, within = places(keys, q, size)
+        for bit in within:
+            bits[word * WORD_BITS + bit.astype(np.int64)] = True
     return np.packbits(bits, bitorder="little").tobytes()
 
 
@@ -97,7 +98,7 @@ class Slice:
     words: np.ndarray
     counts: np.ndarray
     filter: np.ndarray
-    blocks: np.ndarray
+    sizes: np.ndarray
     offsets: np.ndarray
 
     def word_counts(self, keys: np.ndarray) -> np.ndarray:
@@ -110,15 +111,17 @@ class Slice:
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
         out = np.zeros(len(keys), np.int64)
         part = part_of(keys, self.parts) - self.low
-        left = np.flatnonzero((part >= 0) & (part < len(self.blocks)))
+        left = np.flatnonzero((part >= 0) & (part < len(self.sizes)))
+        keys, sizes, offsets = keys[left], self.sizes[part[left]], self.offsets[part[left]]
         for q, count in enumerate(LEVELS, 1):
             if not len(left):
                 break
-            held = np.arange(len(left))
-            for place in bit_places(keys[left], q, self.blocks[part[left]], self.offsets[part[left]]):
-                place = place[held]
-                held = held[(self.filter[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1]
-            left = left[held]
+            word, within = places(keys, q, sizes)
+            mask = np.zeros(len(left), np.uint64)
+            for bit in within:
+                mask |= np.uint64(1) << bit
+            held = np.flatnonzero(self.filter[word + offsets] & mask == mask)
+            left, keys, sizes, offsets = left[held], keys[held], sizes[held], offsets[held]
             out[left] = count
         return out
 
@@ -190,16 +193,16 @@ def slice_ranges(counts: DataFrame, most: int) -> list[tuple[int, int]]:
 
 def load_slice(counts: DataFrame, parts: int, low: int, high: int) -> Slice:
     columns = ("words", "counts", "filter")
-    held = [[np.zeros(0, kind)] * (high - low + 1) for kind in (np.uint64, np.uint32, np.uint8)]
-    held[2] = [np.zeros(BLOCK_BITS // 8, np.uint8)] * (high - low + 1)
+    held = [[np.zeros(0, kind)] * (high - low + 1) for kind in (np.uint64, np.uint32, np.uint64)]
+    held[2] = [np.zeros(1, np.uint64)] * (high - low + 1)
     for row in counts.where(F.col("part").between(low, high)).select("part", *columns).toLocalIterator():
         for parts_held, name in zip(held, columns):
             parts_held[row.part - low] = np.frombuffer(row[name], parts_held[0].dtype)
-    blocks = np.array([len(x) * 8 // BLOCK_BITS for x in held[2]], np.int64)
+    sizes = np.array([len(x) for x in held[2]], np.int64)
     joined = []
     while held:
         joined.append(np.concatenate(held.pop(0)))
-    return Slice(parts, low, *joined, blocks, np.cumsum(blocks) - blocks)
+    return Slice(parts, low, *joined, sizes, np.cumsum(sizes) - sizes)
 
 
 @dataclass(frozen=True)
@@ -292,45 +295,49 @@ def context_class(context: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(context, 1)).astype(np.int64)
 
 
-def fit_weights(model: LanguageModel, sample: DataFrame) -> np.ndarray:
-    """For each class of contexts the weight under which the sample is likeliest.
+def fit_weights(model: LanguageModel, texts: DataFrame) -> np.ndarray:
+    """For each class of contexts the weight under which ``texts``, the whole corpus learned from, are likeliest.
 
-    The sample belongs to the corpus, so each token is scored with its own
-    occurrence taken out of the counts.
+    Each token is scored with its own occurrence taken out of the counts. What a
+    weight does to a token's likelihood depends only on its gain, the
+    probability after its context over that of the word alone, so one
+    histogram of gains per class stands for all tokens.
     """
     totals = model.tokens, model.distinct
 
-    def likelihoods(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
+    def gains(batch: pa.RecordBatch, found: Found) -> pa.RecordBatch:
         context = found.context - 1
-        known = context > 0
-        ratio = np.minimum(np.maximum(found.pair - 1, 0), context)[known] / context[known]
-        word = word_probability(np.maximum(found.word - 1, 0)[known], *totals)
-        kind = context_class(context[known])
-        sums = [np.bincount(kind, np.log10(w * ratio + (1 - w) * word), CLASSES) for w in WEIGHTS]
-        columns = [np.tile(np.arange(CLASSES), len(WEIGHTS)), np.repeat(np.arange(len(WEIGHTS)), CLASSES), np.concatenate(sums)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "weight", "likelihood"])
-
-    found = model.apply(sample, likelihoods, "kind long, weight long, likelihood double").groupBy("kind", "weight").agg(F.sum("likelihood").alias("likelihood"))
-    best = np.zeros(CLASSES)
-    for r in found.groupBy("kind").agg(F.max_by("weight", F.struct("likelihood", -F.col("weight"))).alias("weight")).collect():
-        best[r.kind] = WEIGHTS[r.weight]
-    return best
-
-
-def train(texts: DataFrame, part_bytes: int = 8 << 20, slice_bytes: int = 512 << 20, sample_rows: int = 4000) -> LanguageModel:
-    """Count all tokens and pairs of ``texts`` (columns ``id``, ``held_out``, ``text``) and fit the smoothing.
+        known = np.flatnonzero(context > 0)
+        context = context[known]
+        ratio = np.clip(found.pair[known] - 1, 0, context) / context
+        gain = ratio / word_probability(np.maximum(found.word[known] - 1, 0), *totals)
+        step = np.rint(GAIN_STEPS * np.log2(np.maximum(gain, 1e-18))).astype(np.int64) + GAIN_BINS // 2
+        step = np.where(gain > 0, np.clip(step, 1, GAIN_BINS - 1), 0)
+        n = np.bincount(context_class(context) * GAIN_BINS + step)
+        cell = np.flatnonzero(n)
+        return pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n[cell])], ["cell", "n"])
+
+    seen = np.zeros(CLASSES * GAIN_BINS)
+    for r in model.apply(texts, gains, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        seen[r.cell] = r.n
+    gain = np.exp2((np.arange(GAIN_BINS) - GAIN_BINS // 2) / GAIN_STEPS)
+    gain[0] = 0
+    likelihood = seen.reshape(CLASSES, GAIN_BINS) @ np.log1p(WEIGHTS * (gain[:, None] - 1))
+    return WEIGHTS[likelihood.argmax(axis=1)]
+
+
+def train(texts: DataFrame, part_bytes: int = 8 << 20, slice_bytes: int = 512 << 20) -> LanguageModel:
+    """Count all tokens and pairs of ``texts`` (columns ``id``, ``held_out``, ``text``) and fit the smoothing to them.
 
     ``part_bytes`` of text go to each of the parts that are counted side by
-    side, ``slice_bytes`` bounds what is broadcast at once, and ``sample_rows``
-    is about how many texts the interpolation weights are fitted on.
+    side, and ``slice_bytes`` bounds what is broadcast at once.
     """
-    size = texts.agg(F.sum(F.octet_length("text")).alias("bytes"), F.count("*").alias("rows")).first()
-    parts = max(1, -(-(size.bytes or 0) // part_bytes))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    parts = max(1, -(-(size or 0) // part_bytes))
     counts = saved(count_parts(texts, parts))
     total = counts.agg(F.sum("tokens").alias("tokens"), F.sum("distinct").alias("distinct")).first()
     model = LanguageModel(counts, parts, slice_ranges(counts, slice_bytes), {}, total.tokens or 0, total.distinct or 0)
-    chosen = F.pmod(F.xxhash64("id", F.lit("smoothing")), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_rows / max(1, size.rows)))
-    return replace(model, weight=fit_weights(model, texts.where(chosen)))
+    return replace(model, weight=fit_weights(model, texts))
 
 
 def score_texts(model: LanguageModel, texts: DataFrame) -> DataFrame:

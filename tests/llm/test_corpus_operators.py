@@ -120,6 +120,26 @@ def test_language_model_base_is_exact_and_slices_agree(docs):
         assert math.isclose(a[i].score, b[i].score) and a[i].n_known == sum(w in seen for w in ws)
     assert a[5].score > a[5].base_score  # held out, but a copy of a text learned from
 
+    pairs, words = Counter(), Counter(seen)
+    for i, ws in tokens.items():
+        pairs.update(zip([None, *ws], ws) if i % 5 else ())
+    levels = language_model.LEVELS
+
+    def score(ws, weight, own=0):
+        total = 0.0
+        for before, w in zip([None, *ws], ws):
+            context, pair = words[before] - own, max(0, levels[levels <= pairs[before, w]].max(initial=0) - own)
+            share = weight[int(math.log2(context))] if context else 0
+            total += math.log10(share * min(pair, context) / max(context, 1) + (1 - share) * (words[w] - own + 1) / (n + v + 1))
+        return total
+
+    # A false positive of the filter can only make a pair likelier.
+    exact = {i: score(ws, whole.weight) for i, ws in tokens.items()}
+    assert all(a[i].score >= exact[i] - 1e-6 for i in tokens) and math.isclose(sum(r.score for r in a.values()), sum(exact.values()), rel_tol=0.01)
+    fitted = sum(score(ws, whole.weight, 1) for i, ws in tokens.items() if i % 5)
+    for other in (0.1, 0.5, 0.9):  # the weights are fitted on counts that hold a few false positives
+        assert fitted > 1.0002 * sum(score(ws, [other] * 64, 1) for i, ws in tokens.items() if i % 5)
+
 
 def test_token_counts_are_greedy(docs):
     vocabulary = [bytes([b]) for b in range(256)] + [w.encode()[:4] for w in WORDS] + [b" " + w.encode() for w in WORDS[:100]]
