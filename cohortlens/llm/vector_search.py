@@ -2,8 +2,9 @@
 
 Vectors are projected onto a few random Gaussian directions and dealt into
 the leaves of a k-d tree over the projections. The squared ratio of a projected to a
-true distance follows a chi-square law, so a query can stop as soon as a
-vector in the nearest unread leaf is very unlikely to beat what it has.
+true distance follows a chi-square law. A query therefore reads vectors in the
+order of their projected distance and stops, within a leaf and between leaves,
+as soon as the next one is very unlikely to beat what it has.
 An added coordinate makes the nearest vector that of the largest inner product.
 """
 
@@ -20,11 +21,12 @@ from pyspark.sql import functions as F
 
 from .saving import saved
 
-PROJECTED = 8
+PROJECTED = 24
 LEAF_ROWS = 4096
 SAMPLE_ROWS = 20_000
 FIRST_LEAVES = 1
-CERTAINTY = 0.995
+# Chance that a vector as near as the best so far is read; the share of true neighbours found is a little higher.
+CERTAINTY = 0.95
 
 
 def chi_square(x: np.ndarray) -> np.ndarray:
@@ -46,6 +48,11 @@ class Tree:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0))
         return np.concatenate([vectors, rest[:, None]], axis=1) @ self.directions
 
+    def reach(self, queries: np.ndarray, least: np.ndarray) -> np.ndarray:
+        """Squared distance from each query to vectors whose inner product is ``least``; copies stay within it."""
+        most = (queries**2).sum(axis=1) + self.longest**2
+        return np.maximum(most - 2 * least, 1e-9 * most)
+
     def distances(self, points: np.ndarray) -> np.ndarray:
         """Squared distance from each point to each leaf's box; 0 inside."""
         out = np.zeros((len(points), len(self.low)))
@@ -77,7 +84,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return np.array(column.to_pylist(), np.float64) if len(column) else np.zeros((0, 1))
 
 
-def packed(rows: DataFrame, tree: Tree, query: bool, blocks: int = 1) -> DataFrame:
+def packed(rows: DataFrame, tree: Tree, query: bool) -> DataFrame:
     """Vectors packed by leaf into rows of ``leaf``, ``ids`` and ``vectors``, a batch at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,12 +95,11 @@ def packed(rows: DataFrame, tree: Tree, query: bool, blocks: int = 1) -> DataFra
             near = tree.distances(tree.project(vectors, query))
             if query:
                 best = batch.column("least").to_numpy()
-                reach = (vectors**2).sum(axis=1) + tree.longest**2 - 2 * best
+                reach = tree.reach(vectors, best)
                 order = np.argsort(near, axis=1, kind="stable")
                 rank = np.argsort(order, axis=1)
                 first = ~np.isfinite(best)[:, None]
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    open_ = chi_square(near / np.maximum(reach, 1e-12)[:, None]) < CERTAINTY
+                open_ = chi_square(near / reach[:, None]) < CERTAINTY
                 wanted = np.where(first, rank < FIRST_LEAVES, open_ & (rank >= FIRST_LEAVES))
             else:
                 best = np.zeros(len(ids))
@@ -107,7 +113,28 @@ def packed(rows: DataFrame, tree: Tree, query: bool, blocks: int = 1) -> DataFra
     return rows.mapInArrow(run, "leaf long, ids binary, vectors binary, least binary")
 
 
-def best_in_leaves(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
+def search(tree: Tree, query: np.ndarray, query_id: int, least: float, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Ids and inner products of up to ``k`` vectors of a leaf that reach ``least``, and how many vectors were read.
+
+    ``distances`` are squared and projected. Ever longer runs of vectors are
+    read, nearest first, until the next fails the chi-square test.
+    """
+    order = np.argsort(distances, kind="stable")
+    best_ids, best, at, step = ids[:0], np.zeros(0), 0, 4 * k
+    while at < len(order) and chi_square(distances[order[at]] / tree.reach(query[None], least)[0]) < CERTAINTY:
+        some = order[at : at + step]
+        score = np.einsum("ij,j->i", vectors[some], query)
+        good = (score >= least) & (ids[some] != query_id)
+        best_ids, best = np.append(best_ids, ids[some][good]), np.append(best, score[good])
+        top = np.lexsort((best_ids, -best))[:k]
+        best_ids, best = best_ids[top], best[top]
+        least = best[-1] if len(best) == k else least
+        at += len(some)
+        step *= 2
+    return best_ids, best, at
+
+
+def best_in_leaves(queries: DataFrame, index: DataFrame, tree: Tree, k: int) -> DataFrame:
     """Up to ``k`` rows (``query_id``, ``vec_id``, ``score``) for each query and packed row of its leaves."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +142,10 @@ def best_in_leaves(queries: DataFrame, index: DataFrame, k: int) -> DataFrame:
             for q_ids, q, least, ids, x in zip(*(batch.column(c).to_pylist() for c in ("q_ids", "q_vectors", "least", "ids", "vectors"))):
                 q_ids, ids, least = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64), np.frombuffer(least)
                 q, x = np.frombuffer(q).reshape(len(q_ids), -1), np.frombuffer(x).reshape(len(ids), -1)
-                out = []
+                out, points, asked = [], tree.project(x, False), tree.project(q, True)
                 for i in range(len(q_ids)):
-                    score = x @ q[i]
-                    good = np.flatnonzero((score >= least[i]) & (ids != q_ids[i]))
-                    top = good[np.lexsort((ids[good], -score[good]))[:k]]
-                    out.append((np.full(len(top), q_ids[i]), ids[top], score[top]))
+                    found, score, _ = search(tree, q[i], q_ids[i], least[i], ids, x, ((points - asked[i]) ** 2).sum(axis=1), k)
+                    out.append((np.full(len(found), q_ids[i]), found, score))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
 
     sides = queries.select("leaf", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "least").join(index.drop("least"), "leaf")
@@ -132,13 +157,14 @@ def top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
-def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", leaf_rows: int = LEAF_ROWS) -> DataFrame:
     """Columns ``query_id``, ``rank``, ``vec_id`` and ``score``: the ``k`` largest inner products of each query row.
 
     Null and zero vectors and those with null or non-finite parts take no part;
     the others must have one length. The tree is fitted on about ``SAMPLE_ROWS``
-    rows and every row is indexed. Each query first reads its nearest leaf,
-    then all leaves that the chi-square test leaves open.
+    rows and every row is indexed, about ``leaf_rows`` to a leaf. Each query first
+    searches its nearest leaf, then all leaves that the chi-square test leaves open.
+    Equal scores go to the smaller id.
     """
     usable = F.col("vector").isNotNull() & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks")).where(usable & F.col("vec_id").isNotNull())
@@ -147,11 +173,11 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "ve
     share = min(1.0, SAMPLE_ROWS / max(1, size.rows))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").limit(2 * SAMPLE_ROWS).toArrow()
     points = _matrix(sample.column("vector"))
-    tree = grow(points, size.longest or 0.0, min(max(1, size.rows // LEAF_ROWS), max(1, len(points) // 16)))
+    tree = grow(points, size.longest or 0.0, min(max(1, size.rows // leaf_rows), max(1, len(points) // 16)))
     index = saved(packed(rows, tree, False))
     asking = rows.where("asks").select("vec_id", "vector")
-    first = saved(top(best_in_leaves(packed(asking.withColumn("least", F.lit(float("-inf"))), tree, True), index, k), k))
+    first = saved(top(best_in_leaves(packed(asking.withColumn("least", F.lit(float("-inf"))), tree, True), index, tree, k), k))
     least = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
     wider = asking.join(least, asking.vec_id == least.query_id, "left").select("vec_id", "vector", F.when(F.col("n") == k, F.col("least")).otherwise(-1e300).alias("least"))
-    found = best_in_leaves(packed(wider, tree, True), index, k).unionByName(first.select("query_id", "vec_id", "score"))
+    found = best_in_leaves(packed(wider, tree, True), index, tree, k).unionByName(first.select("query_id", "vec_id", "score"))
     return top(found, k).select("query_id", "rank", "vec_id", "score")

@@ -229,10 +229,35 @@ def test_a_run_is_deleted_whole_when_its_start_occurs_earlier_with_another_end(s
     assert got == {1: rows[0][1], 2: end, 3: ""}
 
 
-def test_nearest_vectors_match_brute_force(spark):
+def test_the_search_stops_early_and_finds_most_neighbours():
+    rng = np.random.default_rng(6)
+    x = rng.standard_normal((40, 48))[rng.integers(0, 40, 6000)] + 0.8 * rng.standard_normal((6000, 48))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tree = vector_search.grow(x, 1.0, 30)
+    points, ids = tree.project(x, False), np.arange(len(x))
+    leaf = tree.distances(points).argmin(axis=1)
+    assert len(set(leaf)) == 30
+    hits = read = 0
+    for q in range(0, 6000, 60):
+        asked = tree.project(x[q : q + 1], True)
+        found, score = ids[:0], np.zeros(0)
+        for at in np.argsort(tree.distances(asked)[0], kind="stable"):
+            held = np.flatnonzero(leaf == at)
+            least = score[-1] if len(score) == 10 else -np.inf
+            more, values, n = vector_search.search(tree, x[q], q, least, held, x[held], ((points[held] - asked) ** 2).sum(axis=1), 10)
+            found, score, read = np.append(found, more), np.append(score, values), read + n
+            best = np.lexsort((found, -score))[:10]
+            found, score = found[best], score[best]
+        every = np.where(ids == q, -np.inf, x @ x[q])
+        hits += len(set(found) & set(np.argsort(-every)[:10]))
+    assert hits >= 0.9 * 1000 and read <= 0.6 * 100 * len(x)
+
+
+@pytest.mark.parametrize("leaf_rows", [4096, 40])
+def test_nearest_vectors_match_brute_force(spark, leaf_rows):
     x = np.random.default_rng(2).standard_normal((600, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(600, None), (601, [0.0] * 16), (602, [float("nan")] * 16), (603, x[0].tolist())]
-    got = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10).collect()
+    got = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 10, leaf_rows=leaf_rows).collect()
     every = np.vstack([x, x[:1]])
     ids = np.array([*range(600), 603])
     hits = 0
