@@ -42,21 +42,21 @@ def grams(found: Words) -> tuple[np.ndarray, np.ndarray]:
     return out, hashes
 
 
-def item_grams(items: DataFrame) -> DataFrame:
-    """Columns ``item_id``, ``gram`` and the item's ``words`` for every word triple."""
+def hashed_items(items: DataFrame) -> DataFrame:
+    """Columns ``item_id``, ``words`` (their hashes), ``grams`` (the distinct word triples) and ``item``, which tells items apart."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = words(batch.column("text"), SEPARATORS)
-            keys, hashes = grams(found)
-            held = np.flatnonzero(keys)
-            rows = found.rows[held]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("item_id").take(pa.array(rows)), pa.array(keys[held].view(np.int64)), pa.array([hashes[found.first[r] : found.first[r + 1]].tobytes() for r in rows], pa.binary())],
-                ["item_id", "gram", "words"],
-            )
+            for piece in pieces(batch):
+                found = words(piece.column("text"), SEPARATORS)
+                keys, hashes = grams(found)
+                spans = list(zip(found.first, found.first[1:]))
+                held = [np.unique(keys[a:b][keys[a:b] != 0]).view(np.int64) for a, b in spans]
+                columns = [piece.column("item_id"), pa.array([hashes[a:b].tobytes() for a, b in spans], pa.binary()), pa.array(held, pa.list_(pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, ["item_id", "words", "grams"])
 
-    return items.mapInArrow(run, f"item_id {items.schema['item_id'].dataType.simpleString()}, gram long, words binary").distinct()
+    hashed = items.mapInArrow(run, f"item_id {items.schema['item_id'].dataType.simpleString()}, words binary, grams array<long>")
+    return hashed.withColumn("item", F.xxhash64("item_id", "words")).dropDuplicates(["item"])
 
 
 def sieve(keys: DataFrame) -> Broadcast:
@@ -100,15 +100,15 @@ def seeded_passages(docs: DataFrame, seeds: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, start long, grams array<long>, passage binary")
 
 
-def seeded_pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+def seeded_pairs(passages: DataFrame, items: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each passage with every item that shares a seed with it.
 
-    The seeds are looked up without the passages' words, so a triple that is
-    frequent in the documents moves narrow rows only.
+    The seeds are looked up without any words, so a triple that is frequent in
+    the documents or an item with many triples moves narrow rows only.
     """
     passages = passages.withColumn("place", F.xxhash64("doc_id", "start", "passage"))
-    met = passages.select("place", F.explode("grams").alias("gram")).join(seeds, "gram").select("place", "item_id", "words")
-    return met.repartition("place").distinct().join(passages.drop("grams"), "place")
+    met = passages.select("place", F.explode("grams").alias("gram")).join(seeds, "gram").select("place", "item").distinct()
+    return met.join(items.select("item", "item_id", "words"), "item").join(passages.drop("grams"), "place")
 
 
 def smith_waterman(passages: list[np.ndarray], items: list[np.ndarray]) -> np.ndarray:
@@ -128,23 +128,30 @@ def smith_waterman(passages: list[np.ndarray], items: list[np.ndarray]) -> np.nd
     return best
 
 
-def aligned(pairs: DataFrame) -> DataFrame:
-    """``pairs`` with ``score``: the alignment's share of the score of a perfect copy of the item."""
+def aligned(pairs: DataFrame, least: float) -> DataFrame:
+    """``pairs`` with ``score``: the alignment's share of the score of a perfect copy of the item.
+
+    A score cannot exceed the share of the item's words that stand in the
+    passage, so pairs where that is below ``least`` are left out unaligned.
+    """
     kinds = {c: pairs.schema[c].dataType.simpleString() for c in ("doc_id", "item_id")}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passages, items = ([np.frombuffer(x, np.uint64) for x in batch.column(c).to_pylist()] for c in ("passage", "words"))
-            order = np.argsort([len(x) for x in passages], kind="stable")
-            score, at = np.zeros(len(order)), 0
+            longer = np.array([max(len(x), len(y)) for x, y in zip(passages, items)], np.int64)
+            near = np.array([np.isin(y, x).sum() >= least * len(y) for x, y in zip(passages, items)], bool)
+            order = np.flatnonzero(near)[np.argsort(longer[near], kind="stable")]
+            score, at = np.zeros(len(passages)), 0
             while at < len(order):
                 n = 1
-                while at + n < len(order) and (n + 1) * len(passages[order[at + n]]) <= BATCH_CELLS:
+                while at + n < len(order) and (n + 1) * longer[order[at + n]] <= BATCH_CELLS:
                     n += 1
                 some = order[at : at + n]
                 score[some] = smith_waterman([passages[i] for i in some], [items[i] for i in some]) / [MATCH * len(items[i]) for i in some]
                 at += n
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), batch.column("start"), pa.array(score)], ["doc_id", "item_id", "start", "score"])
+            found = pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), batch.column("start"), pa.array(score)], ["doc_id", "item_id", "start", "score"])
+            yield found.filter(pa.array(near & (score >= least)))
 
     return pairs.select("doc_id", "item_id", "start", "passage", "words").mapInArrow(run, f"doc_id {kinds['doc_id']}, item_id {kinds['item_id']}, start long, score double")
 
@@ -155,14 +162,16 @@ def contaminated(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataF
     ``score`` is 1 for a whole copy and falls with every word changed, added or
     missing; pairs below ``least`` are left out, and so are copies that keep no
     three words in a row. Upper and lower case are alike in every alphabet.
-    ``start`` is the word at which the best passage begins. Items of fewer than
+    ``start`` is the word at which the best passage begins, the first of equals. Items of fewer than
     three words and null or empty texts match nothing; repeated items and
     documents are found under each id.
     """
     docs = docs.select("doc_id", F.lower("text").alias("text"))
-    seeds = saved(item_grams(items.select("item_id", F.lower("text").alias("text"))))
-    pairs = seeded_pairs(saved(seeded_passages(docs, seeds)), seeds)
-    return aligned(pairs).where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(F.max_by("start", "score").alias("start"), F.max("score").alias("score"))
+    items = saved(hashed_items(items.select("item_id", F.lower("text").alias("text"))))
+    seeds = items.select("item", F.explode("grams").alias("gram"))
+    pairs = seeded_pairs(saved(seeded_passages(docs, seeds)), items, seeds)
+    best = F.max_by("start", F.struct("score", -F.col("start")))
+    return aligned(pairs, least).groupBy("doc_id", "item_id").agg(best.alias("start"), F.max("score").alias("score"))
 
 
 def without_contamination(docs: DataFrame, items: DataFrame, least: float = 0.5) -> DataFrame:

@@ -165,6 +165,15 @@ def test_edited_benchmark_items_are_found(spark, docs):
     assert set(found) == {100, 101} and found[101] == 1.0 and 0.9 < found[100] < 1.0
 
 
+def test_very_long_items_and_equal_passages(spark):
+    item, short = prose(20_000), prose(30)
+    docs = spark.createDataFrame([(1, f"{prose(50)} {item}"), (2, f"{short} {prose(500)} {short}"), (3, prose(300))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, short), (2, short)], "item_id long, text string")
+    found = decontamination.contaminated(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.score) for r in found} == {(1, 1, 1.0), (2, 2, 1.0)}
+    assert [r.start for r in found if r.doc_id == 2] == [0]
+
+
 def test_copies_in_capitals_are_found_whole(spark):
     item = "el niño comió además un plátano según explicó ayer la señora núñez"
     docs = spark.createDataFrame([(1, item.upper()), (2, item.title())], "doc_id long, text string")
