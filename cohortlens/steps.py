@@ -180,9 +180,13 @@ def normalise_key(spark, tables_dir):
 
 
 def parse_dates(spark, tables_dir):
-    """Death and registration dates of every registration, as text and as dates (NULL when unreadable)."""
+    """Death and registration dates of every registration, as text and as dates (NULL when unreadable).
+
+    The dates are ``death_date`` and ``registration_date``: a table can't be
+    saved with columns whose names differ only by case.
+    """
     d = _t(spark, tables_dir).deaths()
-    return d.select("NHSNO", "DOD", parse_compact_date("DOD").alias("dod"), "DOR", parse_compact_date("DOR").alias("dor"))
+    return d.select("NHSNO", "DOD", parse_compact_date("DOD").alias("death_date"), "DOR", parse_compact_date("DOR").alias("registration_date"))
 
 
 def anchor_date_step(spark, tables_dir):
@@ -232,9 +236,9 @@ NORMALISE_KEY_SQL = "SELECT pcdr, replace(pcdr, ' ', '') AS pcd FROM death_regis
 
 PARSE_DATES_SQL = """
 SELECT NHSNO, DOD,
-       CASE WHEN regexp_full_match(DOD, '[0-9]{8}') THEN CAST(try_strptime(DOD, '%Y%m%d') AS DATE) END AS dod,
+       CASE WHEN regexp_full_match(DOD, '[0-9]{8}') THEN CAST(try_strptime(DOD, '%Y%m%d') AS DATE) END AS death_date,
        DOR,
-       CASE WHEN regexp_full_match(DOR, '[0-9]{8}') THEN CAST(try_strptime(DOR, '%Y%m%d') AS DATE) END AS dor
+       CASE WHEN regexp_full_match(DOR, '[0-9]{8}') THEN CAST(try_strptime(DOR, '%Y%m%d') AS DATE) END AS registration_date
 FROM death_registrations"""
 
 ALIVE_AT_SQL = f"""

@@ -4,11 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from cohortlens import jobs
+from cohortlens import jobs, steps
 from cohortlens.plans import extracts, reports
 from cohortlens.sources.sinks import write_csv
 from cohortlens.sources.tables import ESTIMATES_SCHEMA, CohortTables, read_csv_table
 from tests.conftest import data_dir
+from tests.tables import write_tables
 from tests.util import bag
 
 
@@ -192,3 +193,11 @@ def test_finished_runs_start_afresh_and_see_new_inputs(spark, tmp_path):
     rows = {r.output: r for r in jobs.cohort_profile_run(spark, str(tables)).collect()}
     flow = spark.read.parquet(rows["sample_flow"].path)
     assert bag(flow.collect()) == bag(jobs.sample_flow(spark, str(tables)).collect()) and not rows["sample_flow"].reused
+
+
+def test_parsed_dates_can_be_saved_beside_their_text(spark, tmp_path):
+    registrations = [{"NHSNO": "A1", "DOD": "20150228", "DOR": "20150230"}]
+    tables = write_tables(spark, str(tmp_path / "tables"), {"death_registrations": registrations})
+    steps.parse_dates(spark, tables).write.parquet(str(tmp_path / "dates"))
+    saved = spark.read.parquet(str(tmp_path / "dates")).first()
+    assert tuple(saved) == ("A1", "20150228", dt.date(2015, 2, 28), "20150230", None)
