@@ -6,6 +6,9 @@ true distance follows a chi-square law. A query therefore reads vectors in the
 order of their projected distance and stops, within a leaf and between leaves,
 as soon as the next one is very unlikely to beat what it has.
 An added coordinate makes the nearest vector that of the largest inner product.
+
+All queries that a leaf is open for meet its vectors at once, so that most of
+the work is matrix products. Where the test leaves few vectors open, only those are read.
 """
 
 from __future__ import annotations
@@ -13,9 +16,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from math import factorial
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +29,13 @@ from .saving import saved
 PROJECTED = 24
 LEAF_ROWS = 4096
 SAMPLE_ROWS = 20_000
-FIRST_LEAVES = 1
+# Queries that meet a leaf in one task, and those of them in one matrix product.
+QUERY_ROWS = 65_536
+TILE_ROWS = 64
+# Picking single vectors costs about ten times as much as reading them in a matrix product.
+FEW_OPEN = 0.1
+# Finite, unlike what a query starts with, for those that found too few vectors in their first leaves.
+NOTHING_YET = -1e300
 # Chance that a vector as near as the best so far is read; the share of true neighbours found is a little higher.
 CERTAINTY = 0.95
 
@@ -35,14 +46,20 @@ def chi_square(x: np.ndarray) -> np.ndarray:
     return 1 - np.exp(-half) * sum(half**i / factorial(i) for i in range(PROJECTED // 2))
 
 
+# Largest ratio of a squared projected to a squared true distance that passes the test.
+_RATIOS = np.linspace(0, 10 * PROJECTED, 1_000_001)
+FARTHEST = float(_RATIOS[np.searchsorted(chi_square(_RATIOS), CERTAINTY)])
+
+
 @dataclass(frozen=True)
 class Tree:
-    """Directions of the projection and the box of each leaf."""
+    """Directions of the projection, and the box of each leaf and its share of the sample."""
 
     directions: np.ndarray
     longest: float
     low: np.ndarray
     high: np.ndarray
+    share: np.ndarray
 
     def project(self, vectors: np.ndarray, query: bool) -> np.ndarray:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest**2 - (vectors**2).sum(axis=1), 0))
@@ -64,7 +81,7 @@ class Tree:
 
 def grow(sample: np.ndarray, longest: float, leaves: int, seed: int = 7) -> Tree:
     """Halve the sample's projections at the median of their widest direction until there are enough leaves."""
-    tree = Tree(np.random.default_rng(seed).standard_normal((sample.shape[1] + 1, PROJECTED)), longest, np.zeros((0, PROJECTED)), np.zeros((0, PROJECTED)))
+    tree = Tree(np.random.default_rng(seed).standard_normal((sample.shape[1] + 1, PROJECTED)), longest, np.zeros((0, PROJECTED)), np.zeros((0, PROJECTED)), np.zeros(0))
     todo, done = [(tree.project(sample, False), np.full(PROJECTED, -np.inf), np.full(PROJECTED, np.inf))], []
     while todo:
         points, low, high = todo.pop(0)
@@ -72,20 +89,25 @@ def grow(sample: np.ndarray, longest: float, leaves: int, seed: int = 7) -> Tree
         middle = np.median(points[:, wide]) if len(points) else 0.0
         left = points[:, wide] < middle
         if len(todo) + len(done) + 1 >= leaves or not left.any():
-            done.append((low, high))
+            done.append((low, high, len(points) / max(1, len(sample))))
             continue
         upper, lower = high.copy(), low.copy()
         upper[wide] = lower[wide] = middle
         todo += [(points[left], low, upper), (points[~left], lower, high)]
-    return Tree(tree.directions, longest, np.array([x[0] for x in done]), np.array([x[1] for x in done]))
+    return Tree(tree.directions, longest, *(np.array(x) for x in zip(*done)))
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.float64) if len(column) else np.zeros((0, 1))
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.asarray(pc.list_flatten(column), np.float64).reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def packed(rows: DataFrame, tree: Tree, query: bool) -> DataFrame:
-    """Vectors packed by leaf into rows of ``leaf``, ``ids`` and ``vectors``, a batch at a time."""
+def packed(rows: DataFrame, tree: Tree, parts: np.ndarray, query: bool) -> DataFrame:
+    """Vectors packed by leaf into rows of ``ids`` and ``vectors``, a batch at a time.
+
+    A leaf with very many vectors, such as copies of one, has several ``parts``:
+    a pack of vectors goes to one of them, a pack of queries to each.
+    """
+    first_leaves = round(len(parts) ** 0.5)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,22 +117,32 @@ def packed(rows: DataFrame, tree: Tree, query: bool) -> DataFrame:
             near = tree.distances(tree.project(vectors, query))
             if query:
                 best = batch.column("least").to_numpy()
-                reach = tree.reach(vectors, best)
                 order = np.argsort(near, axis=1, kind="stable")
                 rank = np.argsort(order, axis=1)
                 first = ~np.isfinite(best)[:, None]
-                open_ = chi_square(near / reach[:, None]) < CERTAINTY
-                wanted = np.where(first, rank < FIRST_LEAVES, open_ & (rank >= FIRST_LEAVES))
+                open_ = near < FARTHEST * tree.reach(vectors, best)[:, None]
+                wanted = np.where(first, rank < first_leaves, open_ & (rank >= first_leaves))
             else:
                 best = np.zeros(len(ids))
                 wanted = np.zeros(near.shape, bool)
                 wanted[np.arange(len(ids)), near.argmin(axis=1)] = True
-            leaves = np.flatnonzero(wanted.any(axis=0))
-            held = [np.flatnonzero(wanted[:, leaf]) for leaf in leaves]
-            columns = [pa.array(leaves), *(pa.array([x[h].tobytes() for h in held], pa.binary()) for x in (ids, vectors, best))]
-            yield pa.RecordBatch.from_arrays(columns, ["leaf", "ids", "vectors", "least"])
+            packs = []
+            for leaf in np.flatnonzero(wanted.any(axis=0)):
+                held = np.flatnonzero(wanted[:, leaf])
+                pack = [x[held].tobytes() for x in (ids, vectors, best)]
+                code = crc32(pack[0])
+                packs += [(leaf, part, code, *pack) for part in (range(parts[leaf]) if query else [code % parts[leaf]])]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*packs)], ["leaf", "part", "code", "ids", "vectors", "least"]) if packs else pa.RecordBatch.from_pylist([], PACKS)
+
+    return rows.mapInArrow(run, "leaf long, part long, code long, ids binary, vectors binary, least binary")
+
 
-    return rows.mapInArrow(run, "leaf long, ids binary, vectors binary, least binary")
+PACKS = pa.schema([*((c, pa.int64()) for c in ("leaf", "part", "code")), *((c, pa.binary()) for c in ("ids", "vectors", "least"))])
+
+
+def _products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products row by row, the same for copies wherever they stand."""
+    return np.einsum("ij,ij->i", vectors, np.broadcast_to(queries, vectors.shape))
 
 
 def search(tree: Tree, query: np.ndarray, query_id: int, least: float, ids: np.ndarray, vectors: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -121,9 +153,9 @@ def search(tree: Tree, query: np.ndarray, query_id: int, least: float, ids: np.n
     """
     order = np.argsort(distances, kind="stable")
     best_ids, best, at, step = ids[:0], np.zeros(0), 0, 4 * k
-    while at < len(order) and chi_square(distances[order[at]] / tree.reach(query[None], least)[0]) < CERTAINTY:
+    while at < len(order) and distances[order[at]] < FARTHEST * tree.reach(query[None], least)[0]:
         some = order[at : at + step]
-        score = np.einsum("ij,j->i", vectors[some], query)
+        score = _products(vectors[some], query)
         good = (score >= least) & (ids[some] != query_id)
         best_ids, best = np.append(best_ids, ids[some][good]), np.append(best, score[good])
         top = np.lexsort((best_ids, -best))[:k]
@@ -134,22 +166,53 @@ def search(tree: Tree, query: np.ndarray, query_id: int, least: float, ids: np.n
     return best_ids, best, at
 
 
-def best_in_leaves(queries: DataFrame, index: DataFrame, tree: Tree, k: int) -> DataFrame:
-    """Up to ``k`` rows (``query_id``, ``vec_id``, ``score``) for each query and packed row of its leaves."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for q_ids, q, least, ids, x in zip(*(batch.column(c).to_pylist() for c in ("q_ids", "q_vectors", "least", "ids", "vectors"))):
-                q_ids, ids, least = np.frombuffer(q_ids, np.int64), np.frombuffer(ids, np.int64), np.frombuffer(least)
-                q, x = np.frombuffer(q).reshape(len(q_ids), -1), np.frombuffer(x).reshape(len(ids), -1)
-                out, points, asked = [], tree.project(x, False), tree.project(q, True)
-                for i in range(len(q_ids)):
-                    found, score, _ = search(tree, q[i], q_ids[i], least[i], ids, x, ((points - asked[i]) ** 2).sum(axis=1), k)
-                    out.append((np.full(len(found), q_ids[i]), found, score))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["query_id", "vec_id", "score"])
-
-    sides = queries.select("leaf", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), "least").join(index.drop("least"), "leaf")
-    return sides.mapInArrow(run, "query_id long, vec_id long, score double")
+def search_together(tree: Tree, queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query ids, vector ids and inner products: for each query up to ``k`` vectors of a leaf that pass the test and reach its ``least``."""
+    points, asked, reach = tree.project(vectors, False), tree.project(queries, True), tree.reach(queries, least)
+    lengths, slack = (points**2).sum(axis=1), 1e-12 * tree.longest * np.sqrt((queries**2).sum(axis=1))
+    out = [(query_ids[:0], ids[:0], np.zeros(0))]
+    for at in range(0, len(queries), TILE_ROWS):
+        some = slice(at, at + TILE_ROWS)
+        q, q_ids, enough = queries[some], query_ids[some], least[some]
+        distances = lengths + (asked[some] ** 2).sum(axis=1)[:, None] - 2 * (asked[some] @ points.T)
+        open_ = distances < FARTHEST * reach[some, None]
+        if open_.mean() < FEW_OPEN:
+            for i in np.flatnonzero(open_.any(axis=1)):
+                found, score, _ = search(tree, q[i], q_ids[i], enough[i], ids, vectors, distances[i], k)
+                out.append((np.full(len(found), q_ids[i]), found, score))
+            continue
+        near, bound = q @ vectors.T, enough
+        if len(ids) > k + 1 and (enough <= NOTHING_YET).any():
+            # One more than k, as the query itself may be among them.
+            bound = np.maximum(enough, np.partition(near, -k - 1, axis=1)[:, -k - 1])
+        row, column = np.divmod(np.flatnonzero(open_ & (near >= (bound - slack[some])[:, None])), len(ids))
+        score = _products(vectors[column], q[row])
+        good = (score >= enough[row]) & (ids[column] != q_ids[row])
+        row, found, score = row[good], ids[column[good]], score[good]
+        order = np.lexsort((found, -score, row))
+        order = order[np.arange(len(order)) - np.searchsorted(row[order], row[order]) < k]
+        out.append((q_ids[row[order]], found[order], score[order]))
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def best_in_leaves(queries: DataFrame, index: DataFrame, tree: Tree, k: int, query_parts: int) -> DataFrame:
+    """Up to ``k`` rows (``query_id``, ``vec_id``, ``score``) for each query and part of its leaves."""
+
+    def run(asking: pa.Table, held: pa.Table) -> pa.Table:
+        def joined(packs: pa.Table, column: str, kind: type = np.float64) -> np.ndarray:
+            return np.frombuffer(b"".join(packs.column(column).to_pylist()), kind)
+
+        q_ids, ids = joined(asking, "ids", np.int64), joined(held, "ids", np.int64)
+        found = [q_ids[:0], ids[:0], np.zeros(0)]
+        if len(q_ids) and len(ids):
+            q, x = joined(asking, "vectors").reshape(len(q_ids), -1), joined(held, "vectors").reshape(len(ids), -1)
+            found = search_together(tree, q, q_ids, joined(asking, "least"), ids, x, k)
+        return pa.table([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
+
+    keys = ["leaf", "part", "query_part"]
+    asking = queries.withColumn("query_part", F.col("code") % query_parts)
+    held = index.withColumn("query_part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(query_parts - 1).cast("long"))))
+    return asking.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInArrow(run, "query_id long, vec_id long, score double")
 
 
 def top(found: DataFrame, k: int) -> DataFrame:
@@ -163,21 +226,23 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "ve
     Null and zero vectors and those with null or non-finite parts take no part;
     the others must have one length. The tree is fitted on about ``SAMPLE_ROWS``
     rows and every row is indexed, about ``leaf_rows`` to a leaf. Each query first
-    searches its nearest leaf, then all leaves that the chi-square test leaves open.
+    searches its nearest leaves, as many as the square root of their number, then all others that the chi-square test leaves open.
     Equal scores go to the smaller id.
     """
     usable = F.col("vector").isNotNull() & F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("asks")).where(usable & F.col("vec_id").isNotNull())
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v * v))
-    size = rows.agg(F.count("*").alias("rows"), F.max(norm).alias("longest")).first()
+    size = rows.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries"), F.max(norm).alias("longest")).first()
     share = min(1.0, SAMPLE_ROWS / max(1, size.rows))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < int(share * (1 << 30))).select("vector").limit(2 * SAMPLE_ROWS).toArrow()
     points = _matrix(sample.column("vector"))
     tree = grow(points, size.longest or 0.0, min(max(1, size.rows // leaf_rows), max(1, len(points) // 16)))
-    index = saved(packed(rows, tree, False))
+    parts = np.maximum(1, tree.share * size.rows / (2 * leaf_rows)).astype(int)
+    query_parts = 1 + size.queries // QUERY_ROWS
+    index = saved(packed(rows, tree, parts, False))
     asking = rows.where("asks").select("vec_id", "vector")
-    first = saved(top(best_in_leaves(packed(asking.withColumn("least", F.lit(float("-inf"))), tree, True), index, tree, k), k))
+    first = saved(top(best_in_leaves(packed(asking.withColumn("least", F.lit(float("-inf"))), tree, parts, True), index, tree, k, query_parts), k))
     least = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
-    wider = asking.join(least, asking.vec_id == least.query_id, "left").select("vec_id", "vector", F.when(F.col("n") == k, F.col("least")).otherwise(-1e300).alias("least"))
-    found = best_in_leaves(packed(wider, tree, True), index, tree, k).unionByName(first.select("query_id", "vec_id", "score"))
+    wider = asking.join(least, asking.vec_id == least.query_id, "left").select("vec_id", "vector", F.when(F.col("n") == k, F.col("least")).otherwise(NOTHING_YET).alias("least"))
+    found = best_in_leaves(packed(wider, tree, parts, True), index, tree, k, query_parts).unionByName(first.select("query_id", "vec_id", "score"))
     return top(found, k).select("query_id", "rank", "vec_id", "score")

@@ -277,6 +277,19 @@ def test_nearest_vectors_match_brute_force(spark, leaf_rows):
     assert hits >= 0.9 * 300 and {r.query_id for r in got} == set(range(0, 600, 20))
 
 
+def test_a_leaf_meets_its_queries_once_however_its_vectors_are_dealt(spark):
+    x = np.random.default_rng(4).standard_normal((600, 16))
+    x[300:] = x[7]
+    tree, parts = vector_search.grow(x, 10.0, 1), np.array([1])
+    rows = spark.createDataFrame([(i, v.tolist(), float("-inf")) for i, v in enumerate(x)], "vec_id long, vector array<double>, least double").repartition(12)
+    index, asking = (vector_search.packed(some, tree, parts, query) for some, query in ((rows, False), (rows.where("vec_id IN (7, 8)"), True)))
+    found = vector_search.best_in_leaves(asking, index, tree, 10, 1).collect()
+    assert len(found) == 20
+    assert {r.vec_id for r in found if r.query_id == 7} == set(range(300, 310))
+    score = np.einsum("ij,j->i", x, x[8])
+    assert {r.vec_id for r in found if r.query_id == 8} == set([i for i in np.lexsort((np.arange(600), -score)) if i != 8][:10])
+
+
 def test_network_gradients_match_differences():
     net = toxicity.Network.fresh(3)
     net.p = {k: v.astype(np.float64) for k, v in net.p.items()}
