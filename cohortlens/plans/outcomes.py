@@ -76,14 +76,13 @@ def hospital_mortality(episodes: DataFrame, registrations: DataFrame, cfg: Study
     number = F.nullif(F.upper(F.trim("newnhsno_hes")), F.lit(""))
     contacts = episodes.where(in_table_family(cfg)).select(number.alias("number"), "type", parse_iso_date_prefix("admidate_hes").alias("day")).where("number IS NOT NULL AND day IS NOT NULL").distinct()
     died = latest_registrations(clean_registrations(registrations)).where("nhsno IS NOT NULL").select(F.col("nhsno").alias("number"), "dod")
-    yearly = contacts.join(died, "number", "left").groupBy("number", "type", F.year("day").alias("year"), "dod").agg(
-        F.count(F.lit(1)).alias("contacts"), F.max(F.when(F.col("day") <= F.col("dod"), F.col("day"))).alias("last")
-    )
-    last = F.max("last").over(Window.partitionBy("number", "type"))
-    followed = (F.col("last") == F.col("final")) & (days_between("dod", "last") <= within_days)
+    # Only the dead are followed; everyone else's contacts are just counted, which needs no join and no order.
+    seen = contacts.groupBy("type", F.year("day").alias("year")).agg(F.count(F.lit(1)).alias("contacts"), F.lit(0).cast("long").alias("deaths"))
+    last = contacts.join(died, "number").where("day <= dod").groupBy("number", "type", "dod").agg(F.max("day").alias("day"))
+    followed = last.where(days_between("dod", "day") <= within_days).groupBy("type", F.year("day").alias("year")).agg(F.lit(0).cast("long").alias("contacts"), F.count(F.lit(1)).alias("deaths"))
     return (
-        yearly.withColumn("final", last).groupBy("type", "year")
-        .agg(F.sum("contacts").alias("contacts"), F.count_if(F.coalesce(followed, F.lit(False))).alias("deaths"))
+        seen.unionByName(followed).groupBy("type", "year")
+        .agg(F.sum("contacts").alias("contacts"), F.sum("deaths").alias("deaths"))
         .withColumn("rate", ratio("deaths", "contacts"))
     )
 

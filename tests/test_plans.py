@@ -5,6 +5,7 @@ import io
 
 from cohortlens import jobs
 from tests.conftest import data_dir
+from tests.tables import write_tables
 
 
 def plan(df) -> str:
@@ -56,3 +57,8 @@ def test_death_scan_prunes_and_pushes_window(spark):
 def test_figures_read_each_source_once(spark):
     p = plan(jobs.figure_series(spark, data_dir("sf0.001")))
     assert count_scans(p, "death_registrations") == count_scans(p, "person_linkage") == count_scans(p, "population_estimates") == 1
+
+
+def test_hospital_mortality_puts_only_the_dead_in_order(spark, tmp_path):
+    text = plan(jobs.hospital_mortality(spark, write_tables(spark, str(tmp_path), {})))
+    assert "Inner" in text and "LeftOuter" not in text and "Window" not in text
